@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from kohort.functions.distributions import chi2_sf, normal_two_sided
 
@@ -111,18 +111,92 @@ def _moment_aggs(p: int) -> list[Column]:
     return aggs
 
 
-def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> pd.DataFrame:
-    """One aggregate pass: per (model, stratum, time) weighted moments at the given coefficients."""
+SQL_MAX_TERMS = 5
+
+
+def _layout(p: int) -> list[str]:
+    names = ["s0", "d", "d0", "e_eta"]
+    for j in range(p):
+        names += [f"s1_{j}", f"d1_{j}", f"x1_{j}"]
+    for j in range(p):
+        for k in range(j, p):
+            names += [f"s2_{j}_{k}", f"d2_{j}_{k}"]
+    return names
+
+
+def _day_sums_sql(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
+    """Per-day moments with JVM-side expressions (few terms)."""
     d = design.withColumn("__eta", _eta_expr(betas, means, p))
     centred = {}
     for j in range(p):
         expr = None
         for key, m in means.items():
             cond = F.col("__model") == F.lit(key)
-            expr = F.when(cond, F.col(f"__x{j}") - F.lit(float(m[j]))) if expr is None else expr.when(cond, F.col(f"__x{j}") - F.lit(float(m[j])))
+            val = F.col(f"__x{j}") - F.lit(float(m[j]))
+            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
         centred[f"__xc{j}"] = expr
     d = d.withColumns(centred).withColumn("__r", F.exp("__eta"))
-    agg = d.groupBy("__model", "__stratum", "__time").agg(*_moment_aggs(p))
+    return d.groupBy("__model", "__stratum", "__time").agg(*_moment_aggs(p))
+
+
+def _day_sums_arrow(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
+    """Per-day moments for many terms: each partition reduces its rows with NumPy, partials are summed per day.
+
+    Keeps the plan flat (no p-squared expression trees) and never forms a
+    row-by-p-squared array: the second moments are one ``X' diag(v) X``
+    product per day within the partition.
+    """
+    names = _layout(p)
+    keys = sorted(betas)
+    b_mat = {k: np.asarray(betas[k], float) for k in keys}
+    m_mat = {k: np.asarray(means[k], float) for k in keys}
+    xcols = [f"__x{j}" for j in range(p)]
+    iu = np.triu_indices(p)
+
+    def partial(batches):
+        frames = [b for b in batches]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        out_keys, out_vecs = [], []
+        for (mk, st, tm), g in pdf.groupby(["__model", "__stratum", "__time"], sort=False):
+            x = g[xcols].to_numpy(float) - m_mat[mk]
+            eta = x @ b_mat[mk]
+            w = g["__w"].to_numpy(float)
+            e = g["__event"].to_numpy(float)
+            r = np.exp(eta)
+            wr, we = w * r, w * e
+            wer = we * r
+            s1, d1, x1 = x.T @ wr, x.T @ wer, x.T @ we
+            s2 = (x * wr[:, None]).T @ x
+            d2 = (x * wer[:, None]).T @ x
+            vec = [wr.sum(), we.sum(), wer.sum(), float(we @ eta)]
+            for j in range(p):
+                vec += [s1[j], d1[j], x1[j]]
+            for j, k in zip(*iu):
+                vec += [s2[j, k], d2[j, k]]
+            out_keys.append((mk, st, tm))
+            out_vecs.append(np.asarray(vec, float))
+        yield pd.DataFrame(
+            {"__model": [k[0] for k in out_keys], "__stratum": [k[1] for k in out_keys], "__time": [k[2] for k in out_keys], "v": out_vecs}
+        )
+
+    schema = StructType(
+        [design.schema["__model"], design.schema["__stratum"], design.schema["__time"], StructField("v", ArrayType(DoubleType()))]
+    )
+    parts = design.mapInPandas(partial, schema)
+
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
+        return pd.DataFrame({"__model": [pdf["__model"].iloc[0]], "__stratum": [pdf["__stratum"].iloc[0]], "__time": [pdf["__time"].iloc[0]], "v": [total]})
+
+    summed = parts.groupBy("__model", "__stratum", "__time").applyInPandas(combine, schema)
+    return summed.select("__model", "__stratum", "__time", *[F.col("v")[i].alias(n) for i, n in enumerate(names)])
+
+
+def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> pd.DataFrame:
+    """One pass: per (model, stratum, time) weighted moments at the given coefficients."""
+    agg = (_day_sums_sql if p <= SQL_MAX_TERMS else _day_sums_arrow)(design, betas, means, p)
     rows = agg.limit(MAX_DAY_ROWS + 1).toPandas()
     if len(rows) > MAX_DAY_ROWS:
         raise CoxError("too many distinct (model, stratum, time) cells; coarsen the time scale")

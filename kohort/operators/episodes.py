@@ -164,3 +164,56 @@ def repeat_episodes(admissions: DataFrame, patients: DataFrame, min_count: int =
             (F.col("stay_count") > review_above).cast("int").alias("review"),
         )
     )
+
+
+def resolve_episode_pairs(admissions: DataFrame, patients: DataFrame, death_gap_days: int = 30) -> DataFrame:
+    """Resolve the two stays of patients admitted exactly twice by ordered case rules.
+
+    With the stays ordered by admission (then discharge, then key), first
+    match wins:
+
+    * ``5``: same admission and discharge days: both dropped;
+    * ``4_b``: same admission day, different discharge, different hospitals: the longer stay kept;
+    * ``1``: second admission on the first discharge day in another hospital (a transfer): both dropped;
+      in the same hospital nothing changes;
+    * ``2_a``: readmitted 0 or 1 day after the first admission in the same hospital: merged into
+      one stay running from the first admission to the second discharge;
+    * ``2_b``: the same in another hospital: both dropped;
+    * ``X``: death more than ``death_gap_days`` after the first discharge: the death is cleared
+      on the first stay;
+    * ``none``: both kept.
+
+    Single stays pass through (``single``); patients with three or more stays
+    pass through unchanged for manual review (``review``).
+    """
+    a = typed_admissions(admissions).select("stay_id", "patient_id", "center", "admission_date", "discharge_date", "icu", "icu_days")
+    p = typed_patients(patients).select("patient_id", "death_date")
+    key = F.struct(F.col("admission_date").alias("a"), F.col("discharge_date").alias("d"), F.col("stay_id").alias("s"), F.col("center").alias("c"))
+    summary = a.groupBy("patient_id").agg(F.count(F.lit(1)).alias("__n"), F.min(key).alias("__f"), F.max(key).alias("__l"))
+    j = a.join(summary, "patient_id").join(p, "patient_id", "left")
+    f, l_ = F.col("__f"), F.col("__l")
+    same_h = f["c"] == l_["c"]
+    gap_adm = F.datediff(l_["a"], f["a"])
+    first_death_gap = F.datediff(F.col("death_date"), f["d"])
+    case = (
+        F.when(F.col("__n") == 1, "single")
+        .when(F.col("__n") > 2, "review")
+        .when((gap_adm == 0) & (f["d"] == l_["d"]), "5")
+        .when((gap_adm == 0) & (f["d"] != l_["d"]) & ~same_h, "4_b")
+        .when(l_["a"] == f["d"], F.when(~same_h, "1").otherwise("none"))
+        .when(gap_adm.isin(0, 1), F.when(same_h, "2_a").otherwise("2_b"))
+        .when(F.col("death_date").isNotNull() & (first_death_gap > death_gap_days), "X")
+        .otherwise("none")
+    )
+    j = j.withColumn("case", case)
+    is_first = F.col("stay_id") == f["s"]
+    shorter = F.col("discharge_date") == F.least(f["d"], l_["d"])
+    drop = (
+        F.col("case").isin("5", "1", "2_b")
+        | ((F.col("case") == "4_b") & shorter)
+        | ((F.col("case") == "2_a") & is_first)
+    )
+    out = j.filter(~drop)
+    out = out.withColumn("admission_date", F.when(F.col("case") == "2_a", f["a"]).otherwise(F.col("admission_date")))
+    out = out.withColumn("death_date", F.when((F.col("case") == "X") & is_first, F.lit(None).cast("date")).otherwise(F.col("death_date")))
+    return out.select("patient_id", "stay_id", "center", "admission_date", "discharge_date", "icu", "icu_days", "death_date", "case")

@@ -106,3 +106,37 @@ def ks_normality_test(df: DataFrame, cols: Sequence[str], alpha: float = 0.05, s
         F.col("variable").alias("column_name"), F.col("n").cast("long").alias("n"), "d", "p_value",
         (F.col("p_value") > alpha).cast("int").alias("normal"),
     )
+
+
+def chi_square_rc(df: DataFrame, col: str, by: str) -> DataFrame:
+    """Pearson chi-square of an r-by-c table (Yates-corrected when it is 2 by 2).
+
+    Only observed cells are materialised.  An empty cell contributes its
+    expected count ``E`` (since ``(0 - E)^2 / E = E``), and the expected counts
+    of all cells add up to ``n``, so the empty cells need no grid.  For 2 by 2
+    tables every cell has the same ``|O - E|`` and the sum of ``1/E`` factorises
+    over the margins, which gives the Yates statistic the same way.
+    """
+    d = df.select(F.col(col).cast("string").alias("v"), F.col(by).cast("string").alias("g")).dropna()
+    cells = d.groupBy("v", "g").agg(F.count(F.lit(1)).cast("double").alias("o"))
+    rv, cg = Window.partitionBy("v"), Window.partitionBy("g")
+    full = (
+        cells.withColumn("rt", F.sum("o").over(rv)).withColumn("kv", F.count(F.lit(1)).over(rv))
+        .withColumn("ct", F.sum("o").over(cg)).withColumn("kg", F.count(F.lit(1)).over(cg))
+        .withColumn("n", F.sum("o").over(Window.partitionBy(F.lit(0))))
+        .withColumn("e", F.col("rt") * F.col("ct") / F.col("n"))
+    )
+    s = full.agg(
+        F.countDistinct("v").alias("r"), F.countDistinct("g").alias("c"), F.first("n").alias("n"),
+        F.sum((F.col("o") - F.col("e")) * (F.col("o") - F.col("e")) / F.col("e")).alias("obs_part"),
+        F.sum("e").alias("obs_e"),
+        F.max(F.abs(F.col("o") - F.col("e"))).alias("dev"),
+        F.sum(F.lit(1.0) / F.col("rt") / F.col("kv")).alias("inv_r"),
+        F.sum(F.lit(1.0) / F.col("ct") / F.col("kg")).alias("inv_c"),
+    )
+    dof = (F.col("r") - 1) * (F.col("c") - 1)
+    pearson = F.col("obs_part") + (F.col("n") - F.col("obs_e"))
+    yates = F.pow(F.greatest(F.col("dev") - 0.5, F.lit(0.0)), 2) * F.col("n") * F.col("inv_r") * F.col("inv_c")
+    stat = F.when(dof == 1, yates).otherwise(pearson)
+    out = s.select(F.lit(col).alias("variable"), stat.alias("statistic"), dof.cast("int").alias("dof"))
+    return out.withColumn("p_value", F.when(F.col("dof") > 0, chi2_sf_udf(F.col("statistic"), F.col("dof").cast("double"))))
