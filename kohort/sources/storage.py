@@ -13,7 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+import pandas as pd
+from pyspark.sql.types import StringType, StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -72,40 +73,53 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/kohort-exports/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _quote(col: str):
-    c = F.col(col).cast("string")
-    return F.when(c.isNotNull(), F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"')))
+EMPTY_TEXT = "\u0000"
+NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint", "double", "float"}
+
+
+def _field(value, numeric: bool) -> str:
+    if value is None or (isinstance(value, float) and value != value and not numeric):
+        return ""
+    if numeric:
+        if isinstance(value, float):
+            if value != value:
+                return "NaN"
+            if value in (float("inf"), float("-inf")):
+                return "Inf" if value > 0 else "-Inf"
+            return repr(value)
+        return str(value)
+    text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+    return '"' + text.replace('"', '""') + '"'
 
 
 def export_table(df: DataFrame, path: str, sep: str = ",", quote_text: bool = True) -> None:
     """Write delimited text with a header, quoting every non-numeric field.
 
-    Text fields are quoted (inner quotes doubled) before writing and the
-    writer's own quoting is switched off, so numbers stay bare and any
-    character, delimiter or line break inside text survives a read back with
-    :func:`read_exported`.  NULL is written as an empty unquoted field.
+    Each task formats its own rows: text (and dates) in double quotes with
+    inner quotes doubled, numbers bare, NULL as an empty unquoted field.  Every
+    output file starts with the header, so any file can be read on its own,
+    and :func:`read_exported` gives back the same values, delimiters, quotes
+    and line breaks inside text included.
     """
-    numeric = {"int", "bigint", "smallint", "tinyint", "double", "float"}
-    cols = []
-    for name, dtype in df.dtypes:
-        if quote_text and not (dtype in numeric or dtype.startswith("decimal")):
-            cols.append(_quote(name).alias(name))
-        else:
-            cols.append(F.col(name))
-    (
-        df.select(*cols)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("sep", sep)
-        .option("quote", "\u0000")
-        .option("escapeQuotes", False)
-        .option("nullValue", "")
-        .csv(path)
-    )
+    numeric = [(not quote_text) or (t in NUMERIC_TYPES or t.startswith("decimal")) for _, t in df.dtypes]
+    names = df.columns
+    header = sep.join(names)
+
+    def lines(batches):
+        yield pd.DataFrame({"value": [header]})
+        for b in batches:
+            cols = [b[c].astype(object).where(b[c].notna(), None).tolist() for c in names]
+            out = [sep.join(_field(v, n) for v, n in zip(row, numeric)) for row in zip(*cols)]
+            yield pd.DataFrame({"value": out})
+
+    df.mapInPandas(lines, "value string").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_exported(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Read a table written by :func:`export_table` back with its declared schema."""
+    """Read a table written by :func:`export_table` back with its declared schema.
+
+    An empty quoted field is an empty string and an empty unquoted one is NULL.
+    """
     df = (
         spark.read.schema(schema)
         .option("header", True)
@@ -114,7 +128,9 @@ def read_exported(spark: SparkSession, path: str, schema: StructType, sep: str =
         .option("escape", '"')
         .option("multiLine", True)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_TEXT)
+        .option("mode", "FAILFAST")
         .csv(path)
     )
-    return df
+    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, F.lit("")).otherwise(F.col(c)) for c in text}) if text else df
