@@ -8,3 +8,17 @@ DataFrames; only small aggregates ever reach the Spark driver.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so executors need not have it installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -142,6 +142,9 @@ def _day_sums_sql(design: DataFrame, betas: dict, means: dict, p: int) -> DataFr
 def _day_sums_arrow(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
     """Per-day moments for many terms: each partition reduces its rows with NumPy, partials are summed per day.
 
+    The partials leave the tasks in long form (day, moment index, value) and
+    are added up by an ordinary JVM aggregate.
+
     Keeps the plan flat (no p-squared expression trees) and never forms a
     row-by-p-squared array: the second moments are one ``X' diag(v) X``
     product per day within the partition.
@@ -177,27 +180,36 @@ def _day_sums_arrow(design: DataFrame, betas: dict, means: dict, p: int) -> Data
                 vec += [s2[j, k], d2[j, k]]
             out_keys.append((mk, st, tm))
             out_vecs.append(np.asarray(vec, float))
+        if not out_keys:
+            return
+        vecs = np.stack(out_vecs)
+        reps = vecs.shape[1]
         yield pd.DataFrame(
-            {"__model": [k[0] for k in out_keys], "__stratum": [k[1] for k in out_keys], "__time": [k[2] for k in out_keys], "v": out_vecs}
+            {
+                "__model": np.repeat([k[0] for k in out_keys], reps),
+                "__stratum": np.repeat([k[1] for k in out_keys], reps),
+                "__time": np.repeat([k[2] for k in out_keys], reps),
+                "i": np.tile(np.arange(reps, dtype=np.int32), len(out_keys)),
+                "v": vecs.ravel(),
+            }
         )
 
     schema = StructType(
-        [design.schema["__model"], design.schema["__stratum"], design.schema["__time"], StructField("v", ArrayType(DoubleType()))]
+        [design.schema["__model"], design.schema["__stratum"], design.schema["__time"], StructField("i", IntegerType()), StructField("v", DoubleType())]
     )
-    parts = design.mapInPandas(partial, schema)
-
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
-        return pd.DataFrame({"__model": [pdf["__model"].iloc[0]], "__stratum": [pdf["__stratum"].iloc[0]], "__time": [pdf["__time"].iloc[0]], "v": [total]})
-
-    summed = parts.groupBy("__model", "__stratum", "__time").applyInPandas(combine, schema)
-    return summed.select("__model", "__stratum", "__time", *[F.col("v")[i].alias(n) for i, n in enumerate(names)])
+    long = design.mapInPandas(partial, schema).groupBy("__model", "__stratum", "__time", "i").agg(F.sum("v").alias("v"))
+    return long, names
 
 
 def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> pd.DataFrame:
     """One pass: per (model, stratum, time) weighted moments at the given coefficients."""
-    agg = (_day_sums_sql if p <= SQL_MAX_TERMS else _day_sums_arrow)(design, betas, means, p)
-    rows = agg.limit(MAX_DAY_ROWS + 1).toPandas()
+    if p <= SQL_MAX_TERMS:
+        rows = _day_sums_sql(design, betas, means, p).limit(MAX_DAY_ROWS + 1).toPandas()
+    else:
+        long, names = _day_sums_arrow(design, betas, means, p)
+        flat = long.limit(MAX_DAY_ROWS * len(names) + 1).toPandas()
+        rows = flat.pivot_table(index=["__model", "__stratum", "__time"], columns="i", values="v", aggfunc="sum").reset_index()
+        rows.columns = ["__model", "__stratum", "__time", *[names[int(c)] for c in rows.columns[3:]]]
     if len(rows) > MAX_DAY_ROWS:
         raise CoxError("too many distinct (model, stratum, time) cells; coarsen the time scale")
     return rows

@@ -24,11 +24,26 @@ def collect_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> li
     return rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> DataFrame:
-    """Hint a broadcast for a side proven to hold at most ``max_rows`` rows.
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-    Beyond the bound the DataFrame is returned unhinted, so the planner (and
-    AQE at run time) picks a shuffle join instead.
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of the optimised plan (from file sizes for a scan), without running a job."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def maybe_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> DataFrame:
+    """Hint a broadcast for a side whose size is checked against a bound.
+
+    The planner's size estimate decides; only when no estimate is available is
+    the side counted.  Beyond the bound the DataFrame is returned unhinted, so
+    the planner (and AQE at run time) picks a shuffle join instead.
     """
+    size = estimated_bytes(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

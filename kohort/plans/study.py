@@ -8,6 +8,7 @@ on it.  All jobs have the signature ``job(spark, root) -> DataFrame``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +48,11 @@ def cohort(t: Tables, with_labs: bool = False, max_missing_pct: float = COVERAGE
     ``hospital_type_losses``).  With ``with_labs`` the admission labs are added
     wide, clipped to their central 95% and imputed.
     """
-    patients = t.patients.distinct()
+    # the deduplicated extracts and the index stays feed several branches: keep them once
+    patients = t.patients.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     admissions = t.admissions.distinct()
-    conditions = t.chronic_conditions.distinct()
-    idx = lk.map_province(ep.index_stays(admissions, patients), t.hospitals)
+    conditions = t.chronic_conditions.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    idx = lk.map_province(ep.index_stays(admissions, patients), t.hospitals).persist(StorageLevel.MEMORY_AND_DISK)
     coverage = qa.coverage_by_group(idx.select("patient_id", "center", "province"), conditions, "center", max_missing_pct)
     poorly_covered = maybe_broadcast(coverage.filter(F.col("dropped") == 1).select("center"))
     idx = idx.join(poorly_covered, "center", "left_anti")
@@ -110,7 +112,7 @@ def build_cohort_with_labs(spark: SparkSession, root: str) -> DataFrame:
 
 def survival_table(cohort_df: DataFrame, tail_pct: float = 99.5, tail_days: int = 30) -> DataFrame:
     """Cohort to analysis table: waves 3 onwards, vaccinated flag, follow-up, upper tail trimmed."""
-    f = cohort_df.filter(~F.col("wave").isin(*PRE_VACCINE_WAVES) & (F.col("wave") != "Unknown"))
+    f = cohort_df.filter(~F.col("wave").isin(*PRE_VACCINE_WAVES) & (F.col("wave") != "Unknown")).persist()
     f = f.drop(*[f"wave_{w}" for w in PRE_VACCINE_WAVES])
     died = F.col("hospital_outcome") == 1
     f = f.withColumn("vaccinated", (F.col("num_shots") > 0).cast("int"))
@@ -120,6 +122,11 @@ def survival_table(cohort_df: DataFrame, tail_pct: float = 99.5, tail_days: int
     return kept
 
 
+def analysis_table(spark: SparkSession, root: str) -> DataFrame:
+    """The trimmed analysis table, kept in memory (and recomputable) for jobs that read it several times."""
+    return survival_table(build_cohort(spark, root)).persist()
+
+
 def prepare_survival_frame(spark: SparkSession, root: str) -> DataFrame:
     """Build, trim and write the analysis table; returns the table as written."""
     frame = survival_table(build_cohort(spark, root))
@@ -140,13 +147,13 @@ def protection_frame(t: Tables, frame: DataFrame) -> DataFrame:
     status = lk.protection_status(frame.select("patient_id", "admission_date"), t.vaccinations).select("patient_id", "status")
     f = frame.join(status, "patient_id")
     f, _ = treatment_contrasts(f, "status", PROTECTION_LEVELS)
-    return f
+    return f.persist()
 
 
 def protection_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Hazard ratios of Protected and Incomplete against Unprotected, adjusted for the study covariates."""
     t = Tables(spark, root)
-    f = protection_frame(t, survival_table(build_cohort(spark, root)))
+    f = protection_frame(t, analysis_table(spark, root))
     exposure = [c for c in f.columns if c.startswith("status_")]
     f, terms = model_covariates(f, exposure)
     models = cx.cox(f, "followup_days", "hospital_outcome", terms)
@@ -156,7 +163,7 @@ def protection_analysis(spark: SparkSession, root: str) -> DataFrame:
 def protection_survival_curves(spark: SparkSession, root: str, horizon: int = 90) -> DataFrame:
     """Adjusted survival per protection level: a model stratified by level, averaged over the cohort."""
     t = Tables(spark, root)
-    f = protection_frame(t, survival_table(build_cohort(spark, root)))
+    f = protection_frame(t, analysis_table(spark, root))
     f, terms = model_covariates(f, [])
     m = cx.cox(f, "followup_days", "hospital_outcome", terms, strata="status")[0]
     h = cx.baseline_hazard(f, m, "followup_days", "hospital_outcome", terms, strata="status")
@@ -165,7 +172,7 @@ def protection_survival_curves(spark: SparkSession, root: str, horizon: int = 90
 
 def subgroup_survival_study(spark: SparkSession, root: str) -> DataFrame:
     """Vaccination hazard ratios refitted within each age and eligibility-date subgroup (one pass per step)."""
-    frame = survival_table(build_cohort(spark, root))
+    frame = analysis_table(spark, root)
     f = eligibility_membership(frame, ELIGIBILITY_GROUPS)
     f, terms = model_covariates(f, ["vaccinated"])
     models = cx.cox(f, "followup_days", "hospital_outcome", terms, model="min_age")
@@ -199,7 +206,7 @@ def cox_refine(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame
 
 def table_one(spark: SparkSession, root: str) -> DataFrame:
     """Baseline characteristics by outcome: n, missing, overall and per-group cells with p-values."""
-    frame = survival_table(build_cohort(spark, root))
+    frame = analysis_table(spark, root)
     binary = ["sex", "icu", "vaccinated", *sorted(c for c in frame.columns if c.startswith("pmhx_"))]
     categorical = ["type_center", "wave"]
     nonnormal = ["age", "followup_days"]

@@ -77,42 +77,31 @@ EMPTY_TEXT = "\u0000"
 NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint", "double", "float"}
 
 
-def _field(value, numeric: bool) -> str:
-    if value is None or (isinstance(value, float) and value != value and not numeric):
-        return ""
+def _text_field(name: str, numeric: bool):
+    c = F.col(name)
     if numeric:
-        if isinstance(value, float):
-            if value != value:
-                return "NaN"
-            if value in (float("inf"), float("-inf")):
-                return "Inf" if value > 0 else "-Inf"
-            return repr(value)
-        return str(value)
-    text = value.isoformat() if hasattr(value, "isoformat") else str(value)
-    return '"' + text.replace('"', '""') + '"'
+        return F.coalesce(c.cast("string"), F.lit(""))
+    return F.coalesce(F.concat(F.lit('"'), F.regexp_replace(c.cast("string"), '"', '""'), F.lit('"')), F.lit(""))
 
 
 def export_table(df: DataFrame, path: str, sep: str = ",", quote_text: bool = True) -> None:
     """Write delimited text with a header, quoting every non-numeric field.
 
-    Each task formats its own rows: text (and dates) in double quotes with
-    inner quotes doubled, numbers bare, NULL as an empty unquoted field.  Every
-    output file starts with the header, so any file can be read on its own,
-    and :func:`read_exported` gives back the same values, delimiters, quotes
-    and line breaks inside text included.
+    Lines are built by JVM expressions: text (and dates) in double quotes with
+    inner quotes doubled, numbers bare, NULL as an empty unquoted field.  Each
+    task then puts the header in front of its own lines, so every output file
+    reads on its own, and :func:`read_exported` gives back the same values,
+    delimiters, quotes and line breaks inside text included.
     """
     numeric = [(not quote_text) or (t in NUMERIC_TYPES or t.startswith("decimal")) for _, t in df.dtypes]
-    names = df.columns
-    header = sep.join(names)
+    line = F.concat_ws(sep, *[_text_field(c, n) for c, n in zip(df.columns, numeric)]).alias("value")
+    header = sep.join(df.columns)
 
-    def lines(batches):
+    def with_header(batches):
         yield pd.DataFrame({"value": [header]})
-        for b in batches:
-            cols = [b[c].astype(object).where(b[c].notna(), None).tolist() for c in names]
-            out = [sep.join(_field(v, n) for v, n in zip(row, numeric)) for row in zip(*cols)]
-            yield pd.DataFrame({"value": out})
+        yield from batches
 
-    df.mapInPandas(lines, "value string").write.mode("errorifexists").option("lineSep", "\n").text(path)
+    df.select(line).mapInPandas(with_header, "value string").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_exported(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
