@@ -125,17 +125,24 @@ def _layout(p: int) -> list[str]:
 
 
 def _day_sums_sql(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
-    """Per-day moments with JVM-side expressions (few terms)."""
-    d = design.withColumn("__eta", _eta_expr(betas, means, p))
-    centred = {}
+    """Per-day moments with JVM-side expressions (few terms).
+
+    Coefficients and means arrive through a broadcast table with one row per
+    model, so every Newton pass runs the same generated code.
+    """
+    spark = design.sparkSession
+    key_type = design.schema["__model"].dataType.simpleString()
+    fields = ", ".join([f"__model {key_type}"] + [f"__b{j} double" for j in range(p)] + [f"__m{j} double" for j in range(p)])
+    coef = spark.createDataFrame(
+        [(k, *[float(v) for v in betas[k]], *[float(v) for v in means[k]]) for k in betas], fields
+    )
+    d = design.join(F.broadcast(coef), "__model")
+    centred = {f"__xc{j}": F.col(f"__x{j}") - F.col(f"__m{j}") for j in range(p)}
+    d = d.withColumns(centred)
+    eta = F.lit(0.0)
     for j in range(p):
-        expr = None
-        for key, m in means.items():
-            cond = F.col("__model") == F.lit(key)
-            val = F.col(f"__x{j}") - F.lit(float(m[j]))
-            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-        centred[f"__xc{j}"] = expr
-    d = d.withColumns(centred).withColumn("__r", F.exp("__eta"))
+        eta = eta + F.col(f"__b{j}") * F.col(f"__xc{j}")
+    d = d.withColumn("__eta", eta).withColumn("__r", F.exp("__eta"))
     return d.groupBy("__model", "__stratum", "__time").agg(*_moment_aggs(p))
 
 
@@ -207,7 +214,7 @@ def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> pd.DataFra
         rows = _day_sums_sql(design, betas, means, p).limit(MAX_DAY_ROWS + 1).toPandas()
     else:
         long, names = _day_sums_arrow(design, betas, means, p)
-        flat = long.limit(MAX_DAY_ROWS * len(names) + 1).toPandas()
+        flat = long.limit(min(MAX_DAY_ROWS * len(names) + 1, 2**31 - 1)).toPandas()
         rows = flat.pivot_table(index=["__model", "__stratum", "__time"], columns="i", values="v", aggfunc="sum").reset_index()
         rows.columns = ["__model", "__stratum", "__time", *[names[int(c)] for c in rows.columns[3:]]]
     if len(rows) > MAX_DAY_ROWS:
@@ -258,7 +265,6 @@ def fit_cox(
     ties: str = "efron",
     max_iter: int = 20,
     eps: float = 1e-9,
-    max_halvings: int = 20,
 ) -> dict:
     """Newton-Raphson fit of every model in a compressed design; returns ``{model key: CoxModel}``.
 
@@ -292,44 +298,55 @@ def fit_cox(
         start = dict(state)
         iters = {k: 0 for k in betas}
         done = {k: False for k in betas}
+        failed: set = set()
+        proposal = {}
+        halving = {k: False for k in betas}
+        # every pass over the data (a Newton step or a halved step) counts as one iteration
         for _ in range(max_iter):
             active = [k for k in betas if not done[k]]
-            if not active:
-                break
-            proposal = dict(betas)
             for k in active:
+                if halving[k]:
+                    proposal[k] = (proposal[k] + betas[k]) / 2.0
+                    continue
                 _, U, info = state[k]
                 try:
-                    step = np.linalg.solve(info, U)
-                except np.linalg.LinAlgError as exc:
-                    raise CoxError(f"singular information matrix for model {k!r}") from exc
-                proposal[k] = betas[k] + step
-            new_state = evaluate(proposal)
-            for _h in range(max_halvings):
-                worse = [k for k in active if not np.isfinite(new_state[k][0]) or new_state[k][0] < state[k][0]]
-                if not worse:
-                    break
-                for k in worse:
-                    proposal[k] = (proposal[k] + betas[k]) / 2.0
-                new_state = evaluate(proposal)
+                    proposal[k] = betas[k] + np.linalg.solve(info, U)
+                except np.linalg.LinAlgError:
+                    # a singular information matrix (a constant or separating term in this model):
+                    # stop this model where it is; its errors are reported as NaN
+                    done[k] = True
+                    failed.add(k)
+            active = [k for k in active if not done[k]]
+            if not active:
+                break
+            trial = {k: (proposal[k] if k in active else betas[k]) for k in betas}
+            new_state = evaluate(trial)
             for k in active:
-                old_l, new_l = state[k][0], new_state[k][0]
                 iters[k] += 1
-                if new_l != 0 and abs(1.0 - old_l / new_l) <= eps:
+                old_l, new_l = state[k][0], new_state[k][0]
+                if not np.isfinite(new_l) or new_l < old_l:
+                    halving[k] = True
+                    continue
+                halving[k] = False
+                converged = new_l != 0 and abs(1.0 - old_l / new_l) <= eps
+                betas[k], state[k] = proposal[k], new_state[k]
+                if converged:
                     done[k] = True
-            betas, state = proposal, new_state
         models = {}
         for k in betas:
             l0, u0, i0 = start[k]
             lk, _, ik = state[k]
             try:
                 var = np.linalg.inv(ik)
+            except np.linalg.LinAlgError:
+                var = np.full((p, p), np.nan)
+            try:
                 score = float(u0 @ np.linalg.solve(i0, u0)) if p else 0.0
-            except np.linalg.LinAlgError as exc:
-                raise CoxError(f"singular information matrix for model {k!r}") from exc
+            except np.linalg.LinAlgError:
+                score = float("nan")
             models[k] = CoxModel(
                 key=k, terms=list(terms), coef=betas[k], var=var, n=counts[k][0], events=counts[k][1],
-                loglik0=l0, loglik=lk, score=score, iterations=iters[k], converged=done[k], info=ik,
+                loglik0=l0, loglik=lk, score=score, iterations=iters[k], converged=done[k] and k not in failed, info=ik,
             )
         return models
     finally:
@@ -369,8 +386,20 @@ REPORT_SCHEMA = StructType(
 )
 
 
+def _safe_exp(x: float) -> float:
+    """exp that gives inf on overflow and NaN for NaN (diverging or singular fits)."""
+    if x != x:
+        return float("nan")
+    try:
+        return math.exp(x)
+    except OverflowError:
+        return float("inf")
+
+
 def classify_effect(lower: float, upper: float) -> str:
     """Adverse when the whole interval is above 1, Protective when below, else Inconclusive."""
+    if lower != lower or upper != upper:
+        return "Inconclusive"
     if lower > 1:
         return "Adverse"
     if upper < 1:
@@ -387,9 +416,9 @@ def hazard_ratio_report(spark: SparkSession, models: dict, z: float = Z95, label
         zs = m.coef / se
         ps = normal_two_sided(zs)
         for j, term in enumerate(m.terms):
-            lo, hi = math.exp(m.coef[j] - z * se[j]), math.exp(m.coef[j] + z * se[j])
+            lo, hi = _safe_exp(m.coef[j] - z * se[j]), _safe_exp(m.coef[j] + z * se[j])
             rows.append(
-                (str(key), labels.get(term, term), int(round(m.n)), int(round(m.events)), float(m.coef[j]), math.exp(m.coef[j]),
+                (str(key), labels.get(term, term), int(round(m.n)), int(round(m.events)), float(m.coef[j]), _safe_exp(m.coef[j]),
                  float(se[j]), float(zs[j]), float(ps[j]), lo, hi, classify_effect(lo, hi))
             )
     return spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -493,7 +522,7 @@ def adjusted_survival(
     sums = parts.groupBy("point").agg((F.sum("s") / F.sum("n")).alias("surv"))
     spark = df.sparkSession
     lookup = spark.createDataFrame(
-        pd.DataFrame({"point": np.arange(len(pts), dtype=np.int32), "stratum": pts["stratum"].astype(int).to_numpy(), "time": pts["time"].astype(int).to_numpy()}),
-        StructType([StructField("point", IntegerType()), StructField("stratum", IntegerType()), StructField("time", IntegerType())]),
+        [(i, s, int(t)) for i, (s, t) in enumerate(zip(pts["stratum"].tolist(), pts["time"].tolist()))],
+        StructType([StructField("point", IntegerType()), StructField("stratum", hazard.schema["stratum"].dataType), StructField("time", IntegerType())]),
     )
     return F.broadcast(lookup).join(sums, "point").select("stratum", "time", "surv")

@@ -78,19 +78,26 @@ def _stay_order() -> list:
     ]
 
 
-def index_stays(admissions: DataFrame, patients: DataFrame, recurrence_days: int = 50) -> DataFrame:
+INDEX_PAYLOAD = ("stay_id", "center", "center_name", "admission_date", "discharge_date", "icu", "icu_days")
+INDEX_KEYS = ("stay_id", "admission_date", "discharge_date")
+
+
+def index_stays(admissions: DataFrame, patients: DataFrame, recurrence_days: int = 50, payload=INDEX_PAYLOAD) -> DataFrame:
     """Each patient's last stay (the index stay) with per-patient episode facts.
 
     Only patients present in ``patients`` and stays with an admission date
     count.  Besides the index stay's own columns it carries ``stays`` (stays
     with an admission date), ``first_admission``, ``icu_days_last`` (ICU days of
     the latest stay that has a value) and ``recurrent`` (last minus first
-    admission at least ``recurrence_days``).
+    admission at least ``recurrence_days``).  ``payload`` narrows the stay
+    columns carried (``INDEX_KEYS`` for jobs that need only keys and dates),
+    so the scan reads no more columns than the job uses.
     """
     a = typed_admissions(admissions).filter(F.col("admission_date").isNotNull())
     a = a.join(patients.select("patient_id"), "patient_id", "left_semi")
     order = _stay_order()
-    payload = [F.col(c).alias(c) for c in ("stay_id", "center", "center_name", "admission_date", "discharge_date", "icu", "icu_days")]
+    names = list(payload)
+    payload = [F.col(c).alias(c) for c in names]
     agg = a.groupBy("patient_id").agg(
         F.max(F.struct(*order, *payload)).alias("last"),
         F.count(F.lit(1)).alias("stays"),
@@ -99,7 +106,7 @@ def index_stays(admissions: DataFrame, patients: DataFrame, recurrence_days: int
     )
     return agg.select(
         "patient_id",
-        *[F.col(f"last.{c}").alias(c) for c in ("stay_id", "center", "center_name", "admission_date", "discharge_date", "icu", "icu_days")],
+        *[F.col(f"last.{c}").alias(c) for c in names],
         "stays",
         "first_admission",
         F.col("icu_last.v").alias("icu_days_last"),

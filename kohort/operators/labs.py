@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,11 @@ def nearest_draws(candidates: DataFrame) -> DataFrame:
 
     Nearest is the smallest absolute gap, ties to the later draw, then the
     larger lab name, then the larger raw value, then the later extraction.
+    The per-patient summary is an aggregate (map-side combined, so a patient
+    with a huge share of draws is not one task's whole group) joined back on
+    the patient key; the candidates are kept once for both uses.
     """
+    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     best_key = F.struct(
         (-F.abs(F.col("gap"))).alias("k0"), F.col("gap").alias("k1"), F.col("lab_name").alias("k2"),
         F.col("value_text").alias("k3"), F.col("extracted_at").alias("k4"),

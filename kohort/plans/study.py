@@ -253,7 +253,7 @@ def baseline_table(frame: DataFrame, by: str, binary: list[str], categorical: li
 
 
 def _index_and_labs(t: Tables):
-    idx = ep.index_stays(t.admissions, t.patients).select("patient_id", "stay_id", "admission_date")
+    idx = ep.index_stays(t.admissions, t.patients, payload=ep.INDEX_KEYS).select("patient_id", "stay_id", "admission_date")
     return idx, typed_labs(t.lab_results, t.analytes)
 
 
