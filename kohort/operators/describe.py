@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kohort.operators.lookups import maybe_broadcast
+
 OVERALL = "Overall"
 
 
@@ -102,7 +104,7 @@ def stratified_histogram(df: DataFrame, col: str, by: str, bins: int = 30) -> Da
         F.when(F.col("__lo") == F.col("__hi"), F.col("__lo") - 0.5).otherwise(F.col("__lo")).alias("lo"),
         F.when(F.col("__lo") == F.col("__hi"), F.col("__hi") + 0.5).otherwise(F.col("__hi")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    binned = df.select(by, x.alias("__x")).join(F.broadcast(ranges), by)
+    binned = df.select(by, x.alias("__x")).join(maybe_broadcast(ranges), by)
     k = F.least(F.floor((F.col("__x") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins))
     counts = binned.groupBy(by, k.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))

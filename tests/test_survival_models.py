@@ -163,3 +163,27 @@ def test_ks_distance_matches_numpy(spark, sf001):
     d = max((np.arange(1, n + 1) / n - phi).max(), (phi - np.arange(n) / n).max())
     r = {x.column_name: x for x in aj.ks_normality_test(spark, sf001).collect()}
     assert math.isclose(r["time"].d, d, rel_tol=1e-9) and r["time"].normal == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    base = spark.createDataFrame(
+        [(t, e, x, s) for t, e, x, s in zip(range(1, 61), [1, 0, 1, 1, 0] * 12, [float(i % 7) for i in range(60)], [i % 2 for i in range(60)])],
+        "time int, event int, x double, s int",
+    )
+    a = cx.cox(base, "time", "event", ["x"], strata="s")[0].coef
+    b = cx.cox(base.repartition(7), "time", "event", ["x"], strata="s")[0].coef
+    assert np.allclose(a, b, rtol=1e-10)
+    ka = sorted(sv.kaplan_meier(base, "time", "event", "s").collect())
+    kb = sorted(sv.kaplan_meier(base.repartition(5), "time", "event", "s").collect())
+    assert [r.surv for r in ka] == pytest.approx([r.surv for r in kb])
+
+
+def test_session_conf_scales_with_input(spark, sf001):
+    from kohort.session import input_bytes, recommended_conf
+
+    n = input_bytes(spark, sf001)
+    assert n > 0
+    small = recommended_conf(n, 8)
+    big = recommended_conf(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600 and big["spark.sql.adaptive.skewJoin.enabled"] == "true"
