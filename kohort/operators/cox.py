@@ -526,3 +526,84 @@ def adjusted_survival(
         StructType([StructField("point", IntegerType()), StructField("stratum", hazard.schema["stratum"].dataType), StructField("time", IntegerType())]),
     )
     return F.broadcast(lookup).join(sums, "point").select("stratum", "time", "surv")
+
+
+def short_report(report: DataFrame) -> DataFrame:
+    """The compact form of a hazard-ratio report: term, HR and its interval."""
+    return report.select("term", F.col("hr").alias("HR"), "lower", "upper")
+
+
+def _coefficient_table(spark: SparkSession, models: dict, key_type: str, p: int) -> DataFrame:
+    """One row per model with its coefficients (bounded by the models already held by the driver)."""
+    fields = ", ".join([f"__model {key_type}"] + [f"__b{j} double" for j in range(p)])
+    return spark.createDataFrame([(k, *[float(v) for v in m.coef]) for k, m in models.items()], fields)
+
+
+def baseline_hazard_by_model(df: DataFrame, models: dict, time: str, event: str, covariates: Sequence[str], strata: str, model: str) -> DataFrame:
+    """Cumulative baseline hazard per (model, stratum, death time) for many models fitted together.
+
+    Each row carries its model's coefficients through a broadcast join, so all
+    models are served by one aggregate and one window over per-day sums.
+    """
+    from pyspark.sql import Window
+
+    p = len(covariates)
+    d = df.dropna(subset=[time, event, strata, model, *covariates])
+    coef = _coefficient_table(df.sparkSession, models, d.schema[model].dataType.simpleString(), p)
+    d = d.join(F.broadcast(coef), F.col(model) == F.col("__model"))
+    lin = F.lit(0.0)
+    for j, c in enumerate(covariates):
+        lin = lin + F.col(f"__b{j}") * F.col(c).cast("double")
+    r = F.exp(lin)
+    per = d.groupBy(F.col(model).alias("model"), F.col(strata).alias("stratum"), F.col(time).cast("int").alias("time")).agg(
+        F.sum(r).alias("s0"), F.sum(F.when(F.col(event) == 1, r).otherwise(0.0)).alias("d0"),
+        F.sum(F.when(F.col(event) == 1, 1).otherwise(0)).cast("double").alias("d"),
+    )
+    later = Window.partitionBy("model", "stratum").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("model", "stratum").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    per = per.withColumn("risk", F.sum("s0").over(later)).filter(F.col("d") > 0)
+    return per.withColumn("increment", _efron_increment(F.col("risk"), F.col("d0"), F.col("d"))).withColumn(
+        "cum_hazard", F.sum("increment").over(upto)
+    ).select("model", "stratum", "time", "cum_hazard")
+
+
+def adjusted_survival_by_model(
+    df: DataFrame, models: dict, hazard: DataFrame, covariates: Sequence[str], model: str, horizon: int | None = 90, max_curve_points: int = 1_000_000
+) -> DataFrame:
+    """Direct-adjusted curves of many models: each model's curves averaged over that model's own rows."""
+    d = df.dropna(subset=[model, *covariates])
+    p = len(covariates)
+    coef = _coefficient_table(df.sparkSession, models, d.schema[model].dataType.simpleString(), p)
+    d = d.join(F.broadcast(coef), F.col(model) == F.col("__model"))
+    lin = F.lit(0.0)
+    for j, c in enumerate(covariates):
+        lin = lin + F.col(f"__b{j}") * F.col(c).cast("double")
+    etas = d.groupBy(F.col(model).alias("model"), lin.alias("eta")).agg(F.count(F.lit(1)).cast("double").alias("cnt"))
+    h = hazard if horizon is None else hazard.filter(F.col("time") <= horizon)
+    pts = h.limit(max_curve_points + 1).toPandas()
+    if len(pts) > max_curve_points:
+        raise CoxError("too many curve points for adjusted survival")
+    by_model = {k: (g.index.to_numpy(), g["cum_hazard"].to_numpy(float)) for k, g in pts.groupby("model")}
+
+    def partial(batches):
+        acc = np.zeros(len(pts))
+        n = {}
+        for b in batches:
+            for k, g in b.groupby("model"):
+                if k not in by_model:
+                    continue
+                idx, hs = by_model[k]
+                acc[idx] += np.exp(-np.outer(hs, np.exp(g["eta"].to_numpy(float)))) @ g["cnt"].to_numpy(float)
+                n[k] = n.get(k, 0.0) + float(g["cnt"].sum())
+        model_of = pts["model"].to_numpy()
+        yield pd.DataFrame({"point": np.arange(len(pts), dtype=np.int32), "s": acc, "n": [n.get(k, 0.0) for k in model_of]})
+
+    sums = etas.mapInPandas(partial, "point int, s double, n double").groupBy("point").agg((F.sum("s") / F.sum("n")).alias("surv"))
+    lookup = df.sparkSession.createDataFrame(
+        [(i, m, s, int(t)) for i, (m, s, t) in enumerate(zip(pts["model"].tolist(), pts["stratum"].tolist(), pts["time"].tolist()))],
+        StructType(
+            [StructField("point", IntegerType()), StructField("model", hazard.schema["model"].dataType),
+             StructField("stratum", hazard.schema["stratum"].dataType), StructField("time", IntegerType())]
+        ),
+    )
+    return F.broadcast(lookup).join(sums, "point").select("model", "stratum", "time", "surv")

@@ -158,3 +158,13 @@ def profile_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.col("variable").alias("column_name"), "missing", "distinct_values", "mode", "mean", "sd",
         F.when(F.col("__m2") > 0, F.col("__sk")).alias("skewness"),
     )
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns, in one aggregate (pairwise complete rows)."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, r double")
+    row = df.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in pairs])
+    stack = ", ".join(f"'{a}', '{b}', `{a}__{b}`" for a, b in pairs)
+    return row.selectExpr(f"stack({len(pairs)}, {stack}) as (column_a, column_b, r)")

@@ -214,3 +214,38 @@ def key_differences(patients: DataFrame, admissions: DataFrame, key: str = "pati
     left_only = ids.join(stays, key, "left_anti").select(key, F.lit("patients_only").alias("side"), F.lit(0).cast("long").alias("stays"))
     right_only = stays.join(ids, key, "left_anti").select(key, F.lit("admissions_only").alias("side"), "stays")
     return left_only.unionByName(right_only)
+
+
+def collapse_flags(df: DataFrame, cols: list[str], out: str = "wave", strip_prefix: str = "wave_", label_prefix: str = "") -> DataFrame:
+    """Name of the first 0/1 column holding the row maximum, as a label (``wave_3`` gives ``3``).
+
+    A row with every flag 0 (outside every wave) gets NULL rather than the
+    first column's label.
+    """
+    top = F.greatest(*[F.col(c) for c in cols])
+    expr = None
+    for c in cols:
+        label = F.lit(label_prefix + c[len(strip_prefix):] if c.startswith(strip_prefix) else label_prefix + c)
+        cond = (F.col(c) == top) & (top > 0)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return df.withColumn(out, expr)
+
+
+def align_annex(annex: DataFrame, cohort: DataFrame, key: str = "patient_id") -> DataFrame:
+    """Rows of a side table (geography, hospital) for patients still in the cohort."""
+    return annex.join(cohort.select(key), key, "left_semi")
+
+
+def comorbidity_flags_as_of(index: DataFrame, chronic_conditions: DataFrame, groups: DataFrame, date_col: str = "admission_date", group_names: list[str] | None = None) -> DataFrame:
+    """Like :func:`comorbidity_flags`, counting only conditions whose onset is on or before the index date.
+
+    A condition recorded after admission then no longer counts as a
+    pre-existing one.
+    """
+    names = group_names or sorted({r.group_name for r in collect_lookup(groups.select("group_name"))})
+    g = maybe_broadcast(groups.select("condition_desc", "group_name"))
+    conds = chronic_conditions.select("patient_id", "condition_desc", ymd_date("onset_date").alias("__onset")).join(g, "condition_desc")
+    dated = conds.join(index.select("patient_id", F.col(date_col).alias("__at")), "patient_id").filter(F.col("__onset") <= F.col("__at"))
+    pairs = dated.select("patient_id", "group_name").distinct()
+    wide = pairs.groupBy("patient_id").agg(*[F.max((F.col("group_name") == n).cast("int")).alias(n) for n in names])
+    return index.select("patient_id").distinct().join(wide, "patient_id", "left").fillna(0, subset=names)

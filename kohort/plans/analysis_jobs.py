@@ -230,3 +230,8 @@ def export_analysis_frame(spark: SparkSession, root: str) -> DataFrame:
     path = storage.new_output_path(spark, "analysis-frame")
     storage.export_table(f, path)
     return storage.read_exported(spark, path, EXPORT_SCHEMA)
+
+
+def column_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of the frame's numeric fields (pairwise complete rows)."""
+    return ds.correlation_matrix(frame(spark, root), ["time", "event", "age", "icu_flag", "sex_code"])

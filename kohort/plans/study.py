@@ -326,3 +326,15 @@ def stage_extracts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumnRenamed("n", "rows_staged")
+
+
+def subgroup_adjusted_curves(spark: SparkSession, root: str, horizon: int = 90) -> DataFrame:
+    """Adjusted survival by vaccination status within each eligibility subgroup, all subgroups fitted together."""
+    frame = analysis_table(spark, root)
+    f = eligibility_membership(frame, ELIGIBILITY_GROUPS)
+    f, terms = model_covariates(f, [])
+    f = f.persist()
+    models = cx.cox(f, "followup_days", "hospital_outcome", terms, strata="vaccinated", model="min_age")
+    h = cx.baseline_hazard_by_model(f, models, "followup_days", "hospital_outcome", terms, strata="vaccinated", model="min_age")
+    curves = cx.adjusted_survival_by_model(f, models, h, terms, model="min_age", horizon=horizon)
+    return curves.select(F.col("model").cast("int").alias("min_age"), F.col("stratum").alias("vaccinated"), "time", "surv")

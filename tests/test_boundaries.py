@@ -129,3 +129,24 @@ def test_partitioning_does_not_change_index_stays(spark, sf001):
     a = sorted(ep.index_stays(t.admissions, t.patients).collect())
     b = sorted(ep.index_stays(t.admissions.repartition(3, "stay_id"), t.patients.repartition(5)).collect())
     assert a == b
+
+
+def test_collapse_flags_leaves_no_wave_null(spark):
+    df = spark.createDataFrame([(0, 1, 0), (0, 0, 0), (1, 0, 0)], "wave_3 int, wave_4 int, wave_5 int")
+    assert [r.wave for r in lk.collapse_flags(df, ["wave_3", "wave_4", "wave_5"]).collect()] == ["4", None, "3"]
+
+
+def test_conditions_after_admission_do_not_count_as_of(spark):
+    idx = spark.createDataFrame([("A", dt.date(2021, 1, 10))], "patient_id string, admission_date date")
+    cc = spark.createDataFrame([("A", "c1", "Asma", 20210101, -1), ("A", "c2", "EPOC", 20210301, -1)], "patient_id string, condition_code string, condition_desc string, onset_date int, end_date int")
+    groups = spark.createDataFrame([("Asma", "pmhx_asthma"), ("EPOC", "pmhx_copd")], "condition_desc string, group_name string")
+    r = lk.comorbidity_flags_as_of(idx, cc, groups).first()
+    assert (r.pmhx_asthma, r.pmhx_copd) == (1, 0)
+
+
+def test_correlation_matrix(spark):
+    from kohort.operators.describe import correlation_matrix
+
+    df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 3.0), (3.0, 6.0, 1.0)], "a double, b double, c double")
+    got = {(r.column_a, r.column_b): r.r for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert got[("a", "b")] == pytest.approx(1.0) and got[("a", "c")] == pytest.approx(-1.0)

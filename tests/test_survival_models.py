@@ -187,3 +187,18 @@ def test_session_conf_scales_with_input(spark, sf001):
     big = recommended_conf(100 * 1024**4, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 409600 and big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_many_models_curves_equal_single_model_curves(spark, sf001):
+    f = aj._model_frame(spark, sf001)
+    g = f.withColumn("grp", (F.col("age") >= 60).cast("int"))
+    terms = ["icu_flag", "age"]
+    many = cx.cox(g, "time", "event", terms, strata="sex_code", model="grp")
+    h = cx.baseline_hazard_by_model(g, many, "time", "event", terms, strata="sex_code", model="grp")
+    curves = {(r.model, r.stratum, r.time): r.surv for r in cx.adjusted_survival_by_model(g, many, h, terms, model="grp").collect()}
+    one = g.filter("grp = 1")
+    m = cx.cox(one, "time", "event", terms, strata="sex_code")[0]
+    assert np.allclose(m.coef, many[1].coef, rtol=1e-8)
+    h1 = cx.baseline_hazard(one, m, "time", "event", terms, strata="sex_code")
+    single = {(1, r.stratum, r.time): r.surv for r in cx.adjusted_survival(one, m, h1, terms).collect()}
+    assert single and all(math.isclose(curves[k], v, rel_tol=1e-8) for k, v in single.items())
