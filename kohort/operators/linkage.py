@@ -147,16 +147,18 @@ def prior_doses(keys: DataFrame, doses: DataFrame, lag_days: int = 14, date_col:
     Keys and doses are reduced to distinct (patient, date) pairs first, so the
     per-patient join is bounded by the calendar (days with a stay times days
     with a dose), whatever the number of raw rows of one patient.  Returns
-    patient_id, the date, ``num_shots`` and ``last_dose``.
+    patient_id, the date, ``num_shots``, ``last_dose`` and ``dose_records``
+    (dose records of the patient at all, dated or not).
     """
     k = keys.select("patient_id", F.col(date_col).alias("__at")).distinct()
-    j = k.join(doses, "patient_id", "left")
+    j = k.join(doses.withColumn("__rec", F.lit(1)), "patient_id", "left")
     counted = F.col("dose_date").isNotNull() & F.col("__at").isNotNull() & (F.date_add("dose_date", lag_days) < F.col("__at"))
     return (
         j.groupBy("patient_id", "__at")
         .agg(
             F.count(F.when(counted, 1)).alias("num_shots"),
             F.max(F.when(counted, F.col("dose_date"))).alias("last_dose"),
+            F.count("__rec").alias("dose_records"),
         )
         .withColumnRenamed("__at", date_col)
     )
@@ -166,7 +168,7 @@ def count_prior_doses(stays: DataFrame, vaccinations: DataFrame, lag_days: int =
     """Per stay: doses more than ``lag_days`` before admission and a vaccinated flag."""
     counts = prior_doses(stays, distinct_doses(vaccinations), lag_days)
     return (
-        stays.join(counts, ["patient_id", "admission_date"], "left")
+        stays.join(counts.drop("dose_records"), ["patient_id", "admission_date"], "left")
         .withColumn("num_shots", F.coalesce(F.col("num_shots"), F.lit(0)).cast("long"))
         .withColumn("vaccinated", (F.col("num_shots") > 0).cast("int"))
     )
@@ -187,20 +189,18 @@ def protection_status(
     """
     doses = distinct_doses(vaccinations)
     counts = prior_doses(index, doses, lag_days)
-    has_record = vaccinations.select("patient_id").distinct().withColumn("__rec", F.lit(1))
     gap = F.datediff(F.col("admission_date"), F.col("last_dose"))
     status = (
-        F.when(F.col("__rec").isNull(), "Unprotected")
+        F.when(F.coalesce(F.col("dose_records"), F.lit(0)) == 0, "Unprotected")
         .when((F.col("num_shots") >= min_doses) & (gap <= recent_days), "Protected")
         .when((F.col("num_shots") >= 1) & (F.col("num_shots") < min_doses) & (gap > recent_days), "Incomplete")
     )
     return (
         index.join(counts, ["patient_id", "admission_date"], "left")
-        .join(has_record, "patient_id", "left")
         .withColumn("num_shots", F.coalesce(F.col("num_shots"), F.lit(0)).cast("long"))
         .withColumn("status", status)
         .filter(F.col("status").isNotNull())
-        .drop("__rec")
+        .drop("dose_records")
     )
 
 
