@@ -1,4 +1,4 @@
-"""Tail probabilities of the reference distributions used by the tests.
+"""Tail probabilities of the chi-square, normal, Kolmogorov and hypergeometric distributions.
 
 They are evaluated on a handful of aggregated rows (one per variable or per
 model), never per patient, through Arrow-batched pandas UDFs so that the

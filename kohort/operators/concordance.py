@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kohort.operators.ranks import prefix_counts
+
 
 def concordance_index(df: DataFrame, time: str, event: str, risk: str) -> DataFrame:
     """comparable, concordant, discordant, tied and c for a risk score (higher = earlier death expected)."""
@@ -20,8 +22,10 @@ def concordance_index(df: DataFrame, time: str, event: str, risk: str) -> DataFr
     cells = d.groupBy("t", "v").agg(
         F.count(F.lit(1)).alias("n"), F.sum("e").cast("long").alias("nd")
     ).withColumn("nc", F.col("n") - F.col("nd"))
-    # dense rank of the distinct scores (a window over distinct scores only)
-    ranks = cells.select("v").distinct().withColumn("r", (F.dense_rank().over(Window.orderBy("v")) - 1).cast("long"))
+    # dense rank of the distinct scores: the number of smaller distinct scores
+    ranks = prefix_counts(cells.select("v").distinct().withColumn("__one", F.lit(1)), "v", "__one").select(
+        "v", F.col("below").cast("long").alias("r")
+    )
     cells = cells.join(ranks, "v")
     levels = ranks.agg(F.max("r").alias("m")).first()["m"]
     nlev = max(1, int(levels).bit_length()) if levels is not None else 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kohort.functions.distributions import chi2_sf_udf, fisher_exact_udf, kolmogorov_sf_udf, normal_cdf_udf
 from kohort.operators.describe import to_long
+from kohort.operators.ranks import prefix_counts
 
 
 def chi_square_test(df: DataFrame, cols: Sequence[str], by: str, levels=(0, 1), by_levels=(0, 1), min_expected: float = 5.0) -> DataFrame:
@@ -53,16 +54,13 @@ def chi_square_test(df: DataFrame, cols: Sequence[str], by: str, levels=(0, 1),
 def kruskal_wallis_test(df: DataFrame, col: str, by: str) -> DataFrame:
     """Kruskal-Wallis H with tie correction, from counts per (value, group).
 
-    Mid-ranks come from a running count over the distinct values, so the
-    window holds distinct values, not rows.
+    Mid-ranks come from running counts over the distinct values
+    (:func:`kohort.operators.ranks.prefix_counts`), never over rows.
     """
     d = df.select(F.col(col).cast("double").alias("v"), F.col(by).alias("g")).filter(F.col("v").isNotNull())
     cg = d.groupBy("v", "g").agg(F.count(F.lit(1)).alias("c"))
     cv = cg.groupBy("v").agg(F.sum("c").alias("t"))
-    w = Window.partitionBy(F.lit(0)).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = cv.withColumn("below", F.coalesce(F.sum("t").over(w), F.lit(0))).withColumn(
-        "midrank", F.col("below") + (F.col("t") + 1) / 2.0
-    )
+    ranks = prefix_counts(cv, "v", "t").withColumn("midrank", F.col("below") + (F.col("t") + 1) / 2.0)
     # sum over groups of c * (t^2 - 1) equals t^3 - t for each distinct value
     per_group = cg.join(ranks.select("v", "midrank", "t"), "v").groupBy("g").agg(
         F.sum("c").alias("n_g"),
@@ -95,9 +93,9 @@ def ks_normality_test(df: DataFrame, cols: Sequence[str], alpha: float = 0.05, s
         m = Window.partitionBy("variable")
         long = long.withColumn("value", (F.col("value") - F.avg("value").over(m)) / F.stddev_samp("value").over(m))
     counts = long.groupBy("variable", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("variable").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     tot = Window.partitionBy("variable")
-    e = counts.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(tot))
+    e = prefix_counts(counts, "value", "c", group="variable").withColumn("cum", F.col("below") + F.col("c"))
+    e = e.withColumn("n", F.sum("c").over(tot))
     e = e.withColumn("phi", normal_cdf_udf(F.col("value")))
     gap = F.greatest(F.col("cum") / F.col("n") - F.col("phi"), F.col("phi") - (F.col("cum") - F.col("c")) / F.col("n"))
     out = e.groupBy("variable").agg(F.first("n").alias("n"), F.max(gap).alias("d"))

@@ -150,3 +150,16 @@ def test_correlation_matrix(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 3.0), (3.0, 6.0, 1.0)], "a double, b double, c double")
     got = {(r.column_a, r.column_b): r.r for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert got[("a", "b")] == pytest.approx(1.0) and got[("a", "c")] == pytest.approx(-1.0)
+
+
+def test_prefix_counts_with_several_buckets(spark):
+    from kohort.operators.ranks import prefix_counts
+
+    df = spark.createDataFrame([(float(v), (v % 3) + 1) for v in range(200)], "v double, c int")
+    one = {r.v: r.below for r in prefix_counts(df, "v", "c").collect()}
+    many = {r.v: r.below for r in prefix_counts(df, "v", "c", rows_per_bucket=17).collect()}
+    expect, acc = {}, 0
+    for v in range(200):
+        expect[float(v)] = acc
+        acc += (v % 3) + 1
+    assert one == expect and many == expect
