@@ -9,7 +9,7 @@ on it.  All jobs have the signature ``job(spark, root) -> DataFrame``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kohort.operators import cox as cx
@@ -36,7 +36,7 @@ COVERAGE_MAX_MISSING_PCT = 50.0
 # ----------------------------------------------------------------------------- cohort
 
 
-def cohort(t: Tables, with_labs: bool = False, max_missing_pct: float = COVERAGE_MAX_MISSING_PCT) -> DataFrame:
+def cohort(t: Tables, with_labs: bool = False, max_missing_pct: float = COVERAGE_MAX_MISSING_PCT, stages: dict | None = None) -> DataFrame:
     """Raw extracts to one row per eligible patient's index stay.
 
     Steps: distinct extracts; last stay per patient with the readmission flag;
@@ -46,28 +46,37 @@ def cohort(t: Tables, with_labs: bool = False, max_missing_pct: float = COVERAGE
     stay, admission and outcome present); prior doses; alias-normalised
     hospital type (stays of unknown hospitals are lost, as reported by
     ``hospital_type_losses``).  With ``with_labs`` the admission labs are added
-    wide, clipped to their central 95% and imputed.
+    wide, clipped to their central 95% and imputed.  When ``stages`` is given,
+    the table after each step is recorded in it under the step's name.
     """
+    stages = {} if stages is None else stages
     # the deduplicated extracts and the index stays feed several branches: keep them once
     patients = t.patients.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     admissions = t.admissions.distinct()
     conditions = t.chronic_conditions.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    stages["linked_stays"] = ep.typed_admissions(admissions).join(patients.select("patient_id"), "patient_id")
     idx = lk.map_province(ep.index_stays(admissions, patients), t.hospitals).persist(StorageLevel.MEMORY_AND_DISK)
+    stages["last_stay_per_patient"] = idx
     coverage = qa.coverage_by_group(idx.select("patient_id", "center", "province"), conditions, "center", max_missing_pct)
     poorly_covered = maybe_broadcast(coverage.filter(F.col("dropped") == 1).select("center"))
     idx = idx.join(poorly_covered, "center", "left_anti")
+    stages["hospitals_with_condition_records"] = idx
     idx = ep.with_patient_facts(idx, patients)
     flags = lk.comorbidity_flags(patients, conditions, t.condition_groups)
     idx = idx.join(flags, "patient_id", "left")
     idx = lk.assign_wave(idx, t.waves)
     idx = ep.length_of_stay(ep.outcome_window(idx))
-    eligible = (
-        (F.col("age") >= 18) & (F.col("inpatient_days") >= 0) & F.col("admission_date").isNotNull() & F.col("hospital_outcome").isNotNull()
-    )
-    idx = idx.filter(F.coalesce(eligible, F.lit(False)))
+    stages["death_window"] = idx
+    idx = idx.filter(F.coalesce(F.col("age") >= 18, F.lit(False)))
+    stages["adult"] = idx
+    idx = idx.filter(F.coalesce(F.col("inpatient_days") >= 0, F.lit(False)))
+    stages["stay_nonnegative"] = idx
+    idx = idx.filter(F.col("admission_date").isNotNull() & F.col("hospital_outcome").isNotNull())
+    stages["admission_and_outcome_present"] = idx
     idx = lk.count_prior_doses(idx, t.vaccinations)
     idx = lk.canonical_center(idx, t.hospital_aliases)
     idx = lk.attach_facility(idx, t.hospitals).withColumnRenamed("center_type", "type_center")
+    stages["known_hospital_type"] = idx
     if with_labs:
         panel = _admission_panel(t, idx)
         idx = idx.join(panel, ["patient_id", "stay_id"], "left")
@@ -338,3 +347,19 @@ def subgroup_adjusted_curves(spark: SparkSession, root: str, horizon: int = 90)
     h = cx.baseline_hazard_by_model(f, models, "followup_days", "hospital_outcome", terms, strata="vaccinated", model="min_age")
     curves = cx.adjusted_survival_by_model(f, models, h, terms, model="min_age", horizon=horizon)
     return curves.select(F.col("model").cast("int").alias("min_age"), F.col("stratum").alias("vaccinated"), "time", "surv")
+
+
+def cohort_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Rows left after each step from linked stays to the trimmed analysis table: the numbers behind the flow chart."""
+    t = Tables(spark, root)
+    stages: dict = {}
+    c = _cohort_columns(cohort(t, stages=stages))
+    post = c.filter(~F.col("wave").isin(*PRE_VACCINE_WAVES) & (F.col("wave") != "Unknown"))
+    stages["post_vaccine_waves"] = post
+    stages["followup_tail_trimmed"] = survival_table(c)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("step"), F.lit(name).alias("stage"), "rows") for i, (name, df) in enumerate(stages.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    prev = F.lag("rows").over(Window.partitionBy(F.lit(0)).orderBy("step"))
+    return out.withColumn("removed", F.coalesce(prev - F.col("rows"), F.lit(0)).cast("long")).select("step", "stage", "removed", "rows")
