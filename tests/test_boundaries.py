@@ -163,3 +163,19 @@ def test_prefix_counts_with_several_buckets(spark):
         expect[float(v)] = acc
         acc += (v % 3) + 1
     assert one == expect and many == expect
+
+
+def test_generic_column_operators(spark):
+    from kohort.operators.columns import coerce_types, conform_columns, frequency_table, recode_values
+
+    df = spark.createDataFrame([("a", " 1,5", "x", 1, 0), ("b", ".", "y", 0, 1)], "id string, v string, h string, pmhx_b int, pmhx_a int")
+    c = conform_columns(df, rename={"h": "center"}, drop=["v"], order=["center", "id", "missing"], prefixes=["pmhx_"])
+    assert c.columns == ["center", "id", "pmhx_a", "pmhx_b"]
+    t = coerce_types(df.withColumn("v", F.regexp_replace("v", ",", ".")), {"v": "double"})
+    assert [r.v for r in t.collect()] == [1.5, None]
+    names = spark.createDataFrame([(" H1 ",), ("H2",), ("H3",)], "c string")
+    keep = [r.c for r in recode_values(names, "c", {"H1": "Hospital one", "H2": "Hospital two"}).collect()]
+    strict = [r.c for r in recode_values(names, "c", {"H1": "Hospital one"}, keep_unmatched=False).collect()]
+    assert keep == ["Hospital one", "Hospital two", "H3"] and strict == ["Hospital one", None, None]
+    f = frequency_table(spark.createDataFrame([("x",), ("y",), ("y",), ("z",)], "c string"), "c", limit=2).collect()
+    assert [(r.c, r.patients, r.rank) for r in f] == [("y", 2, 1), ("x", 1, 2)]
