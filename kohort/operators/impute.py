@@ -61,6 +61,20 @@ def _apply(pdf: pd.DataFrame, updates: list, min_value) -> pd.DataFrame:
     return pdf
 
 
+def _apply_together(pdf: pd.DataFrame, updates: list, min_value) -> pd.DataFrame:
+    """Apply every update from the same starting values (no update sees another's result)."""
+    start = pdf.copy()
+    for target, b0, coef, predictors in updates:
+        pred = b0 + start[list(predictors)].to_numpy(float) @ coef
+        if min_value is not None:
+            pred = np.maximum(pred, min_value)
+        miss = ~start[f"__obs_{target}"].to_numpy(bool)
+        col = start[target].to_numpy(float).copy()
+        col[miss] = pred[miss]
+        pdf[target] = col
+    return pdf
+
+
 def _moments(df: DataFrame, target: str, predictors: Sequence[str], updates: list, min_value):
     """Centred Gram matrix of (predictors, target) over rows where the target is observed.
 
@@ -97,6 +111,43 @@ def _moments(df: DataFrame, target: str, predictors: Sequence[str], updates: lis
     return centred[:p, :p], centred[:p, p], centred[p, p], m[:p], m[p], n
 
 
+def _all_moments(df: DataFrame, targets: Sequence[str], cols: Sequence[str], extra: Sequence[str]) -> dict:
+    """Gram matrices of every target on its predictors in one pass (rows where the target is observed)."""
+    allc = list(dict.fromkeys([*cols, *extra]))
+    k = len(allc)
+    idx = {c: i for i, c in enumerate(allc)}
+    needed = [*allc, *[f"__obs_{t}" for t in targets]]
+
+    def partial(batches):
+        acc = np.zeros((len(targets), 1 + k + k * k))
+        for pdf in batches:
+            z = pdf[allc].to_numpy(float)
+            for ti, t in enumerate(targets):
+                zz = z[pdf[f"__obs_{t}"].to_numpy(bool)]
+                acc[ti, 0] += len(zz)
+                acc[ti, 1 : 1 + k] += zz.sum(axis=0)
+                acc[ti, 1 + k :] += (zz.T @ zz).ravel()
+        flat = acc.ravel()
+        yield pd.DataFrame({"i": np.arange(len(flat), dtype=np.int32), "v": flat})
+
+    tot = df.select(*needed).mapInPandas(partial, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    arr = tot.sort_values("i")["v"].to_numpy().reshape(len(targets), 1 + k + k * k)
+    out = {}
+    for ti, t in enumerate(targets):
+        n = arr[ti, 0]
+        preds = [x for x in cols if x != t] + list(extra)
+        sel = [idx[c] for c in preds] + [idx[t]]
+        if n == 0:
+            out[t] = (np.zeros((len(preds), len(preds))), np.zeros(len(preds)), 0.0, np.zeros(len(preds)), 0.0, 0.0, preds)
+            continue
+        m = arr[ti, 1 : 1 + k] / n
+        cross = arr[ti, 1 + k :].reshape(k, k)
+        c = (cross - n * np.outer(m, m))[np.ix_(sel, sel)]
+        p = len(preds)
+        out[t] = (c[:p, :p], c[:p, p], c[p, p], m[sel[:p]], m[sel[p]], n, preds)
+    return out
+
+
 def iterative_impute(
     df: DataFrame,
     cols: Sequence[str],
@@ -105,9 +156,15 @@ def iterative_impute(
     tol: float = 1e-3,
     min_value: float | None = 0.0,
     decimals: int | None = 2,
+    sequential: bool = True,
 ) -> DataFrame:
     """Fill NULLs of ``cols`` by rounds of Bayesian ridge regressions, fewest-missing column first.
 
+    ``sequential=False`` fits every column of a round from the round's
+    starting values in a single pass and applies them together (two passes per
+    round instead of one per column), for very large tables; its values are
+    close to, not equal to, the chained ones.
+
     Starts from the column means; observed values never change.  Within a
     round each regression sees the values imputed by the previous ones (the
     updates are replayed inside the tasks, so the plan stays flat), and the
@@ -132,17 +189,24 @@ def iterative_impute(
     schema = work.schema
     for _ in range(max_iter if gaps else 0):
         updates = []
-        for c in gaps:
-            predictors = [x for x in cols if x != c] + list(extra_predictors)
-            xtx, xty, yty, xm, ym, n = _moments(work, c, predictors, updates, min_value)
-            b0, b = bayesian_ridge_from_moments(xtx, xty, yty, xm, ym, n)
-            updates.append((c, b0, np.asarray(b, float), tuple(predictors)))
+        if sequential:
+            for c in gaps:
+                predictors = [x for x in cols if x != c] + list(extra_predictors)
+                xtx, xty, yty, xm, ym, n = _moments(work, c, predictors, updates, min_value)
+                b0, b = bayesian_ridge_from_moments(xtx, xty, yty, xm, ym, n)
+                updates.append((c, b0, np.asarray(b, float), tuple(predictors)))
+        else:
+            grams = _all_moments(work, gaps, cols, extra_predictors)
+            for c in gaps:
+                xtx, xty, yty, xm, ym, n, predictors = grams[c]
+                b0, b = bayesian_ridge_from_moments(xtx, xty, yty, xm, ym, n)
+                updates.append((c, b0, np.asarray(b, float), tuple(predictors)))
         frozen = list(updates)
 
-        def step(batches, frozen=frozen):
+        def step(batches, frozen=frozen, together=not sequential):
             for pdf in batches:
                 before = pdf[gaps].to_numpy(float).copy()
-                out = _apply(pdf, frozen, min_value)
+                out = _apply_together(pdf, frozen, min_value) if together else _apply(pdf, frozen, min_value)
                 out["__change"] = np.abs(out[gaps].to_numpy(float) - before).max(axis=1) if len(out) else []
                 yield out
 

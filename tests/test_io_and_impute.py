@@ -81,3 +81,18 @@ def test_imputation_keeps_observed_values(spark):
         assert out[k].a is not None and out[k].b is not None and out[k].a >= 0
     filled = [(out[k].a, out[k].b) for k, va, vb in rows if va is None and vb is not None]
     assert all(abs(fa - fb / 2) < 0.5 for fa, fb in filled)
+
+
+def test_one_pass_rounds_land_near_the_chained_result(spark):
+    rng = np.random.default_rng(2)
+    a = rng.normal(10, 2, 300)
+    b = 2 * a + rng.normal(0, 0.1, 300)
+    c = a - b / 4 + rng.normal(0, 0.1, 300)
+    rows = [(i, float(a[i]) if i % 7 else None, float(b[i]) if i % 5 else None, float(c[i]) if i % 3 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "k int, a double, b double, c double")
+    seq = {r.k: r for r in iterative_impute(df, ["a", "b", "c"], max_iter=10).collect()}
+    one = {r.k: r for r in iterative_impute(df, ["a", "b", "c"], max_iter=10, sequential=False).collect()}
+    # on average an imputed cell moves by less than a tenth of its column's spread
+    for col, spread in (("a", a.std()), ("b", b.std()), ("c", c.std())):
+        diffs = [abs(getattr(seq[k], col) - getattr(one[k], col)) for k, *vals in rows if vals["abc".index(col)] is None]
+        assert np.mean(diffs) < 0.1 * spread
