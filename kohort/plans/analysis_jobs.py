@@ -235,3 +235,10 @@ def export_analysis_frame(spark: SparkSession, root: str) -> DataFrame:
 def column_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of the frame's numeric fields (pairwise complete rows)."""
     return ds.correlation_matrix(frame(spark, root), ["time", "event", "age", "icu_flag", "sex_code"])
+
+
+def subgroup_sanity(spark: SparkSession, root: str) -> DataFrame:
+    """Per eligibility subgroup of the frame: rows, first and last admission, missing dates and hospitals."""
+    f = eligibility_membership(frame(spark, root).filter(F.col("age").isNotNull()), ELIGIBILITY_GROUPS)
+    out = qa.cohort_sanity(f.withColumn("min_age", F.col("min_age").cast("string")), "min_age", "admission_date", "discharge_date", "center")
+    return out

@@ -48,3 +48,13 @@ def test_broadcast_only_below_the_bound(spark):
     big = spark.range(10**9)
     assert maybe_broadcast(big, max_bytes=1024) is big
     assert maybe_broadcast(small, max_bytes=10**9) is not small
+
+
+def test_subgroup_sanity_counts_members(spark, sf001):
+    rows = {r.min_age: r for r in aj.subgroup_sanity(spark, sf001).collect()}
+    from kohort.plans.cohort_jobs import eligibility_membership
+
+    members = eligibility_membership(aj.frame(spark, sf001).filter(F.col("age").isNotNull())).groupBy("min_age").count().collect()
+    for m in members:
+        assert rows[str(m.min_age)].rows == m["count"]
+    assert rows["All"].rows == sum(m["count"] for m in members)
