@@ -168,3 +168,14 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     row = df.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in pairs])
     stack = ", ".join(f"'{a}', '{b}', `{a}__{b}`" for a, b in pairs)
     return row.selectExpr(f"stack({len(pairs)}, {stack}) as (column_a, column_b, r)")
+
+
+def categorical_from_counts(cells: DataFrame, groups: Sequence[str] = ("0", "1"), decimals: int = 1) -> DataFrame:
+    """:func:`categorical_summary` from counts (variable, value, grp, n) already reduced."""
+    overall = cells.groupBy("variable", "value").agg(F.sum("n").alias("n")).withColumn("grp", F.lit(OVERALL))
+    both = cells.select("variable", "value", "grp", "n").unionByName(overall.select("variable", "value", "grp", "n"))
+    grid = cells.select("variable", "value").distinct().withColumn("grp", F.explode(F.array(*[F.lit(g) for g in (*groups, OVERALL)])))
+    full = grid.join(both, ["variable", "value", "grp"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
+    den = F.sum("n").over(Window.partitionBy("variable", "grp"))
+    pct = F.round(F.lit(100.0) * F.col("n") / F.when(den > 0, den), decimals)
+    return full.select("variable", F.col("value").alias("level"), "grp", "n", pct.alias("pct"))

@@ -138,3 +138,55 @@ def chi_square_rc(df: DataFrame, col: str, by: str) -> DataFrame:
     stat = F.when(dof == 1, yates).otherwise(pearson)
     out = s.select(F.lit(col).alias("variable"), stat.alias("statistic"), dof.cast("int").alias("dof"))
     return out.withColumn("p_value", F.when(F.col("dof") > 0, chi2_sf_udf(F.col("statistic"), F.col("dof").cast("double"))))
+
+
+def chi_square_from_counts(cells: DataFrame, levels=("0", "1"), groups=("0", "1"), min_expected: float = 5.0) -> DataFrame:
+    """The 2x2 test of :func:`chi_square_test` from counts (variable, value, grp, n) already reduced."""
+    v0, v1 = levels
+    g0, g1 = groups
+
+    def cell(v, g):
+        return F.sum(F.when((F.col("value") == v) & (F.col("grp") == g), F.col("n")).otherwise(0)).cast("double")
+
+    t = cells.groupBy("variable").agg(cell(v0, g0).alias("a"), cell(v0, g1).alias("b"), cell(v1, g0).alias("c"), cell(v1, g1).alias("d"))
+    a, b, c, d = (F.col(x) for x in "abcd")
+    n = a + b + c + d
+    r0, r1, c0, c1 = a + b, c + d, a + c, b + d
+    small = None
+    stat = F.lit(0.0)
+    for o, e in [(a, r0 * c0 / n), (b, r0 * c1 / n), (c, r1 * c0 / n), (d, r1 * c1 / n)]:
+        small = (e < min_expected) if small is None else small | (e < min_expected)
+        dev = F.greatest(F.abs(o - e) - 0.5, F.lit(0.0))
+        stat = stat + dev * dev / e
+    t = t.withColumn("__small", small).withColumn("__stat", stat)
+    return t.select(
+        "variable",
+        F.when(F.col("__small"), F.lit("fisher")).otherwise(F.lit("chi2_yates")).alias("test"),
+        F.when(F.col("__small"), F.lit(None).cast("double")).otherwise(F.col("__stat")).alias("statistic"),
+        F.when(F.col("__small"), fisher_exact_udf(a, b, c, d)).otherwise(chi2_sf_udf(F.col("__stat"), F.lit(1.0))).alias("p_value"),
+    )
+
+
+def chi_square_rc_from_counts(cells: DataFrame) -> DataFrame:
+    """The r-by-c test of :func:`chi_square_rc` for every variable of a count table (variable, value, grp, n)."""
+    rv, cg = Window.partitionBy("variable", "value"), Window.partitionBy("variable", "grp")
+    full = (
+        cells.withColumn("o", F.col("n").cast("double"))
+        .withColumn("rt", F.sum("o").over(rv)).withColumn("kv", F.count(F.lit(1)).over(rv))
+        .withColumn("ct", F.sum("o").over(cg)).withColumn("kg", F.count(F.lit(1)).over(cg))
+        .withColumn("nn", F.sum("o").over(Window.partitionBy("variable")))
+        .withColumn("e", F.col("rt") * F.col("ct") / F.col("nn"))
+    )
+    s = full.groupBy("variable").agg(
+        F.countDistinct("value").alias("r"), F.countDistinct("grp").alias("c"), F.first("nn").alias("nn"),
+        F.sum((F.col("o") - F.col("e")) * (F.col("o") - F.col("e")) / F.col("e")).alias("obs_part"),
+        F.sum("e").alias("obs_e"),
+        F.max(F.abs(F.col("o") - F.col("e"))).alias("dev"),
+        F.sum(F.lit(1.0) / F.col("rt") / F.col("kv")).alias("inv_r"),
+        F.sum(F.lit(1.0) / F.col("ct") / F.col("kg")).alias("inv_c"),
+    )
+    dof = (F.col("r") - 1) * (F.col("c") - 1)
+    pearson = F.col("obs_part") + (F.col("nn") - F.col("obs_e"))
+    yates = F.pow(F.greatest(F.col("dev") - 0.5, F.lit(0.0)), 2) * F.col("nn") * F.col("inv_r") * F.col("inv_c")
+    out = s.select("variable", F.when(dof == 1, yates).otherwise(pearson).alias("statistic"), dof.cast("int").alias("dof"))
+    return out.withColumn("p_value", F.when(F.col("dof") > 0, chi2_sf_udf(F.col("statistic"), F.col("dof").cast("double"))))

@@ -228,7 +228,14 @@ def _fmt_p(col):
 
 def baseline_table(frame: DataFrame, by: str, binary: list[str], categorical: list[str], nonnormal: list[str], groups=("0", "1")) -> DataFrame:
     """The formatted table: binary flags show the "1" level only, p from chi-square (Fisher when small) or Kruskal-Wallis."""
-    cat = ds.categorical_summary(frame, binary + categorical, by, groups=groups)
+    # one pass reduces every categorical variable to counts; cells and tests all read that small table
+    counts = (
+        ds.to_long(frame, binary + categorical, by, value_type="string")
+        .filter(F.col("value").isNotNull() & F.col("grp").isNotNull())
+        .groupBy("variable", "value", "grp").agg(F.count(F.lit(1)).alias("n"))
+        .persist()
+    )
+    cat = ds.categorical_from_counts(counts, groups=groups)
     cat = cat.filter(~F.col("variable").isin(*binary) | (F.col("level") == "1"))
     cat = cat.withColumn("cell", F.concat(F.col("n").cast("string"), F.lit(" ("), F.format_string("%.1f", F.col("pct")), F.lit(")")))
     cont = ds.continuous_summary(frame, nonnormal, by).withColumn("level", F.lit(""))
@@ -237,9 +244,8 @@ def baseline_table(frame: DataFrame, by: str, binary: list[str], categorical: li
     )
     cells = cat.select("variable", "level", "grp", "cell").unionByName(cont.select("variable", "level", "grp", "cell"))
     wide = cells.groupBy("variable", "level").pivot("grp", [*groups, ds.OVERALL]).agg(F.first("cell"))
-    pv = sg.chi_square_test(frame, binary, by).select("variable", "p_value")
-    for c in categorical:
-        pv = pv.unionByName(sg.chi_square_rc(frame, c, by).select("variable", "p_value"))
+    pv = sg.chi_square_from_counts(counts.filter(F.col("variable").isin(*binary)), groups=groups).select("variable", "p_value")
+    pv = pv.unionByName(sg.chi_square_rc_from_counts(counts.filter(F.col("variable").isin(*categorical))).select("variable", "p_value"))
     for c in nonnormal:
         pv = pv.unionByName(sg.kruskal_wallis_test(frame, c, by).select("variable", "p_value"))
     counts = frame.groupBy(F.col(by).cast("string").alias("grp")).agg(F.count(F.lit(1)).cast("string").alias("cell"))

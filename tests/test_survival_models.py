@@ -202,3 +202,24 @@ def test_many_models_curves_equal_single_model_curves(spark, sf001):
     h1 = cx.baseline_hazard(one, m, "time", "event", terms, strata="sex_code")
     single = {(1, r.stratum, r.time): r.surv for r in cx.adjusted_survival(one, m, h1, terms).collect()}
     assert single and all(math.isclose(curves[k], v, rel_tol=1e-8) for k, v in single.items())
+
+
+def test_count_based_tests_equal_row_based_ones(spark, sf001):
+    from kohort.operators import describe as ds
+
+    f = aj.frame(spark, sf001).withColumn("band", (F.col("age") / 20).cast("int"))
+    counts = (
+        ds.to_long(f, ["sex_code", "icu_flag", "band"], "event", value_type="string")
+        .filter(F.col("value").isNotNull())
+        .groupBy("variable", "value", "grp").agg(F.count(F.lit(1)).alias("n"))
+    )
+    a = {r.variable: r for r in sg.chi_square_test(f, ["sex_code", "icu_flag"], "event").collect()}
+    b = {r.variable: r for r in sg.chi_square_from_counts(counts.filter("variable <> 'band'")).collect()}
+    for v in a:
+        assert a[v].test == b[v].test and math.isclose(a[v].p_value, b[v].p_value, rel_tol=1e-12)
+    rc = sg.chi_square_rc(f, "band", "event").first()
+    rc2 = {r.variable: r for r in sg.chi_square_rc_from_counts(counts).collect()}["band"]
+    assert rc.dof == rc2.dof and math.isclose(rc.statistic, rc2.statistic, rel_tol=1e-12)
+    cat = sorted(ds.categorical_summary(f, ["sex_code", "icu_flag"], "event").collect())
+    cat2 = sorted(ds.categorical_from_counts(counts.filter("variable <> 'band'")).collect())
+    assert cat == cat2
