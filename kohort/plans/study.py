@@ -369,3 +369,10 @@ def cohort_flow(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(p)
     prev = F.lag("rows").over(Window.partitionBy(F.lit(0)).orderBy("step"))
     return out.withColumn("removed", F.coalesce(prev - F.col("rows"), F.lit(0)).cast("long")).select("step", "stage", "removed", "rows")
+
+
+def winsorized_lab_panel(spark: SparkSession, root: str, coverage: float = 0.95) -> DataFrame:
+    """The admission lab panel with each analyte clipped to its central ``coverage`` share, before imputation."""
+    panel = lab_panel_wide(spark, root)
+    labs = [c for c in panel.columns if c.startswith("lab_")]
+    return winsorize(panel, clip_limits(panel, labs, coverage))

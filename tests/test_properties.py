@@ -58,3 +58,15 @@ def test_subgroup_sanity_counts_members(spark, sf001):
     for m in members:
         assert rows[str(m.min_age)].rows == m["count"]
     assert rows["All"].rows == sum(m["count"] for m in members)
+
+
+def test_winsorized_panel_stays_within_clip_limits(spark, sf001):
+    limits = {r.lab_name: (r.lower, r.upper) for r in study.lab_clip_limits(spark, sf001).collect()}
+    raw = {r.patient_id: r for r in study.lab_panel_wide(spark, sf001).collect()}
+    for r in study.winsorized_lab_panel(spark, sf001).collect():
+        for lab, (lo, hi) in limits.items():
+            v, orig = getattr(r, lab), getattr(raw[r.patient_id], lab)
+            assert (v is None) == (orig is None)
+            if v is not None:
+                assert lo - 1e-9 <= v <= hi + 1e-9
+                assert v == orig or (orig < lo and v == lo) or (orig > hi and v == hi)
