@@ -376,3 +376,11 @@ def winsorized_lab_panel(spark: SparkSession, root: str, coverage: float = 0.95)
     panel = lab_panel_wide(spark, root)
     labs = [c for c in panel.columns if c.startswith("lab_")]
     return winsorize(panel, clip_limits(panel, labs, coverage))
+
+
+def vaccination_hazard_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """The study model of death on vaccination, sex, age, ICU, hospital type and history flags: hazard ratios,
+    intervals and effect labels, the numbers behind the forest plot."""
+    f, terms = model_covariates(analysis_table(spark, root), ["vaccinated"])
+    models = cx.cox(f, "followup_days", "hospital_outcome", terms)
+    return cx.hazard_ratio_report(spark, models).drop("model")

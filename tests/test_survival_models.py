@@ -223,3 +223,15 @@ def test_count_based_tests_equal_row_based_ones(spark, sf001):
     cat = sorted(ds.categorical_summary(f, ["sex_code", "icu_flag"], "event").collect())
     cat2 = sorted(ds.categorical_from_counts(counts.filter("variable <> 'band'")).collect())
     assert cat == cat2
+
+
+def test_vaccination_model_matches_numpy(spark, sf001):
+    from kohort.plans import study
+
+    rep = {r.term: r for r in study.vaccination_hazard_ratios(spark, sf001).collect()}
+    f, terms = study.model_covariates(study.analysis_table(spark, sf001), ["vaccinated"])
+    pdf = f.select("followup_days", "hospital_outcome", *terms).dropna().toPandas()
+    beta = nm.fit(pdf[terms].to_numpy(float), pdf["followup_days"].to_numpy(), pdf["hospital_outcome"].to_numpy())
+    for t, b in zip(terms, beta):
+        assert math.isclose(rep[t].coef, b, rel_tol=1e-5, abs_tol=1e-8)
+    assert {r.effect for r in rep.values()} <= {"Adverse", "Protective", "Inconclusive"}
