@@ -10,8 +10,9 @@ suffixes that can have such a neighbour get that far:
    runs of windows named by the same gram are segments.  Equal windows have the same
    name.  A segment that is equal to an earlier one is removed as a whole; one
    whose name nobody else has is kept.
-2. The suffixes of what is left, the edges of shared passages, are put in order
-   and looked up one by one.
+2. The windows of what is left, the edges of shared passages and of short common
+   phrases, are named again by longer grams, which fewer unequal windows share.
+3. The suffixes that are left then are put in order and looked up one by one.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from kohort.llm.tables import keyed, written
 from kohort.llm.textarrays import BYTE_CODES, Rolling, first_least, mixed, slices, text_bytes
 
 LENGTH = 100
-GRAM = 24
+GRAMS = (24, 64, 90)
 COPY, OPEN = 1, 2
 
 
@@ -69,20 +70,39 @@ def document_rank(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def emitted(batch: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, counts: np.ndarray, names: np.ndarray, digests: np.ndarray) -> pa.RecordBatch:
+    """Rows as narrow as can be, as all of them are shuffled: start, count and kind share a number."""
     kinds, keys = settled(names, digests, document_rank(batch)[row], starts)
-    values = {"name": keys.view(np.int64), "digest": digests.view(np.int64), "start": starts.astype(np.int32), "count": counts.astype(np.int32), "kind": kinds}
-    return pa.RecordBatch.from_arrays([batch.column("document").take(pa.array(row)), *map(pa.array, values.values())], ["document", *values])
+    ids, hashes = (c.take(pa.array(row)) for c in batch.column("document").flatten())
+    run = starts << 32 | counts << 2 | kinds
+    return pa.RecordBatch.from_arrays([ids, hashes, *(pa.array(c) for c in (keys.view(np.int64), digests.view(np.int64), run))], ["id", "hash", "name", "digest", "run"])
+
+
+def run_arrays(runs: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and behind-last window of all runs of a slice, as places in its bytes."""
+    row = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
+    run = runs.flatten()
+    first = run.field("start").to_numpy() + offsets[row]
+    return first, first + run.field("count").to_numpy()
 
 
 def segments(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with their smallest gram at one place: first start, number of windows, name and digest of their bytes."""
+    """Runs of windows with their smallest gram at one place: first start, number of windows, name and digest of their bytes.
+
+    With a column of runs only their windows count.  A gram as long as a window
+    makes every window a run.
+    """
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         sums = Rolling(BYTE_CODES[data])
         grams = sums.grams(gram)
         lowest = first_least(grams, length - gram + 1)
-        left = np.repeat(offsets[1:], np.diff(offsets))[: len(lowest)] - np.arange(len(lowest))
-        inside = left >= length
+        inside = np.repeat(offsets[1:], np.diff(offsets))[: len(lowest)] - np.arange(len(lowest)) >= length
+        if "runs" in batch.schema.names:
+            depth = np.zeros(len(data) + 1, np.int32)
+            first, behind = run_arrays(batch.column("runs"), offsets)
+            np.add.at(depth, first, 1)
+            np.add.at(depth, behind, -1)
+            inside &= np.cumsum(depth)[: len(lowest)] > 0
         change = np.ones(len(lowest) + 1, bool)
         change[1:-1] = (lowest[1:] != lowest[:-1]) | (inside[1:] != inside[:-1])
         cuts = np.flatnonzero(change)
@@ -92,28 +112,17 @@ def segments(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Itera
         yield emitted(batch, row, starts - offsets[row], counts, grams[lowest[starts]], sums.digests(starts, starts + counts + length - 1))
 
 
-def open_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every suffix of the open runs, named by the digest of its first ``length`` bytes."""
-    for batch in slices(batches, "text"):
-        data, offsets = text_bytes(batch.column("text"))
-        runs = batch.column("runs")
-        row = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
-        run = runs.flatten()
-        first, count = run.field("start").to_numpy().astype(np.int64), run.field("count").to_numpy().astype(np.int64)
-        row = np.repeat(row, count)
-        starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at = starts + offsets[row]
-        names = Rolling(BYTE_CODES[data]).digests(at, at + length)
-        yield emitted(batch, row, starts, np.ones(len(starts), np.int64), names, names)
-
-
 def with_earlier(rows: DataFrame) -> DataFrame:
     """Settle the kinds over the whole corpus: a copy has an equal one before it, an open row only the same name."""
-    order, place = Window.partitionBy("name").orderBy("digest", "document", "start"), F.struct("document", "start")
-    first = F.first(place).over(Window.partitionBy("name", "digest").orderBy("document", "start"))
+    order = Window.partitionBy("name").orderBy("digest", "id", "hash", "run")
+    start, known = F.shiftright("run", 32).cast("int"), F.col("run").bitwiseAND(3).cast("int")
+    place = F.struct("id", "hash", start.alias("start"))
+    first = F.first(place).over(Window.partitionBy("name", "digest").orderBy("id", "hash", "run"))
     shared = F.lag("digest").over(order).isNotNull() | F.lead("digest").over(order).isNotNull()
-    kind = F.when((F.col("kind") == COPY) | (place > first), COPY).when(shared, OPEN).otherwise(F.col("kind"))
-    return rows.withColumn("kind", kind).filter("kind > 0").select("document", F.struct("start", "count", "kind").alias("run"))
+    kind = F.when((known == COPY) | (place > first), COPY).when(shared, OPEN).otherwise(known)
+    count = F.shiftright(F.col("run").bitwiseAND((1 << 32) - 1), 2).cast("int")
+    out = rows.select(F.struct("id", "hash").alias("document"), F.struct(start.alias("start"), count.alias("count"), kind.alias("kind")).alias("run"))
+    return out.filter("run.kind > 0")
 
 
 def cut_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -136,11 +145,11 @@ def cut_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             spans.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["doc_id", "n_bytes", "kept", "spans"]
+            [batch.column("document").field("id"), pa.array(np.diff(offsets)), pa.array(kept, pa.binary()), pa.array(spans, kind)], ["doc_id", "n_bytes", "kept", "spans"]
         )
 
 
-def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, grams: tuple[int, ...] = GRAMS) -> DataFrame:
     """What is left of every document's UTF-8 bytes, and the removed spans.
 
     A byte goes if a string of ``length`` bytes around it also starts earlier: in
@@ -149,15 +158,15 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     both are one document.  Returns doc_id, n_bytes, ``kept`` (binary; a cut can
     part a character) and ``spans`` (byte ranges), one row per input row.
     """
-    keys = keyed(docs, id_col, text_col)
-    distinct = keys.select("document", "text")
-    kind = keys.schema["document"].dataType.simpleString()
-    schema = f"document {kind}, name long, digest long, start int, count int, kind int"
-    found = written(with_earlier(distinct.mapInArrow(lambda b: segments(b, length, gram), schema)), "segments")
-    unsure = found.filter(F.col("run.kind") == OPEN).groupBy("document").agg(F.collect_set("run").alias("runs"))
-    suffixes = distinct.join(unsure, "document").select("document", "text", "runs").mapInArrow(lambda b: open_suffixes(b, length), schema)
-    copies = found.unionByName(with_earlier(suffixes)).filter(F.col("run.kind") == COPY)
-    runs = copies.groupBy("document").agg(F.collect_set("run").alias("runs"))
-    joined = keys.join(runs, "document", "left").select("doc_id", "text", "runs")
+    texts = keyed(docs, id_col, text_col).select("document", "text")
     id_kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"id {id_kind}, hash int, name long, digest long, run long"
+    found = written(with_earlier(texts.mapInArrow(lambda b: segments(b, length, grams[0]), schema)), "segments")
+    copies = found.filter(F.col("run.kind") == COPY)
+    for gram in (*grams[1:], length):
+        unsure = found.filter(F.col("run.kind") == OPEN).groupBy("document").agg(F.collect_set("run").alias("runs"))
+        found = with_earlier(texts.join(unsure, "document").mapInArrow(lambda b, gram=gram: segments(b, length, gram), schema))
+        copies = copies.unionByName(found.filter(F.col("run.kind") == COPY))
+    runs = copies.groupBy("document").agg(F.collect_set("run").alias("runs"))
+    joined = texts.join(runs, "document", "left")
     return joined.mapInArrow(lambda b: cut_runs(b, length), f"doc_id {id_kind}, n_bytes long, kept binary, spans array<struct<start: bigint, end: bigint>>")
