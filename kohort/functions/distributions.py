@@ -112,10 +112,14 @@ def fisher_exact_two_sided(a, b, c, d) -> np.ndarray:
 
     Sums the hypergeometric probabilities of all tables with the same margins
     that are not more probable than the observed one (relative slack 1e-7).
+    Tables with a missing count are skipped and give NaN.
     """
     out = []
     for aa, bb, cc, dd in zip(*(np.asarray(v, dtype=float).ravel() for v in (a, b, c, d))):
         r1, c1, n = aa + bb, aa + cc, aa + bb + cc + dd
+        if math.isnan(n):
+            out.append(math.nan)
+            continue
         lo, hi = int(max(0, r1 + c1 - n)), int(min(r1, c1))
         k = np.arange(lo, hi + 1, dtype=float)
         lg = np.vectorize(math.lgamma)

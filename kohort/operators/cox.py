@@ -214,7 +214,7 @@ def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> pd.DataFra
         rows = _day_sums_sql(design, betas, means, p).limit(MAX_DAY_ROWS + 1).toPandas()
     else:
         long, names = _day_sums_arrow(design, betas, means, p)
-        flat = long.limit(min(MAX_DAY_ROWS * len(names) + 1, 2**31 - 1)).toPandas()
+        flat = long.toPandas()
         rows = flat.pivot_table(index=["__model", "__stratum", "__time"], columns="i", values="v", aggfunc="sum").reset_index()
         rows.columns = ["__model", "__stratum", "__time", *[names[int(c)] for c in rows.columns[3:]]]
     if len(rows) > MAX_DAY_ROWS:

@@ -104,9 +104,11 @@ def stratified_histogram(df: DataFrame, col: str, by: str, bins: int = 30) -> Da
         F.when(F.col("__lo") == F.col("__hi"), F.col("__lo") - 0.5).otherwise(F.col("__lo")).alias("lo"),
         F.when(F.col("__lo") == F.col("__hi"), F.col("__hi") + 0.5).otherwise(F.col("__hi")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    binned = df.select(by, x.alias("__x")).join(maybe_broadcast(ranges), by)
-    k = F.least(F.floor((F.col("__x") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins))
-    counts = binned.groupBy(by, k.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    values = df.select(by, x.alias("__x")).filter("__x is not null").groupBy(by, "__x").agg(F.count(F.lit(1)).alias("__n"))
+    binned = values.join(maybe_broadcast(ranges), by)
+    # multiplied before it is divided, so that whole numbers on an edge open the upper bin
+    k = F.least(F.floor((F.col("__x") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1, F.lit(bins))
+    counts = binned.groupBy(by, k.alias("bin")).agg(F.sum("__n").alias("rows"))
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return grid.join(counts, [by, "bin"], "left").select(
         by, "bin",

@@ -173,6 +173,9 @@ def repeat_episodes(admissions: DataFrame, patients: DataFrame, min_count: int =
     )
 
 
+MERGED = ("discharge_date", "icu", "icu_days")
+
+
 def resolve_episode_pairs(admissions: DataFrame, patients: DataFrame, death_gap_days: int = 30) -> DataFrame:
     """Resolve the two stays of patients admitted exactly twice by ordered case rules.
 
@@ -184,7 +187,7 @@ def resolve_episode_pairs(admissions: DataFrame, patients: DataFrame, death_gap_
     * ``1``: second admission on the first discharge day in another hospital (a transfer): both dropped;
       in the same hospital nothing changes;
     * ``2_a``: readmitted 0 or 1 day after the first admission in the same hospital: merged into
-      one stay running from the first admission to the second discharge;
+      one stay running from the first admission to the later discharge, with the ICU data of both;
     * ``2_b``: the same in another hospital: both dropped;
     * ``X``: death more than ``death_gap_days`` after the first discharge: the death is cleared
       on the first stay;
@@ -196,7 +199,8 @@ def resolve_episode_pairs(admissions: DataFrame, patients: DataFrame, death_gap_
     a = typed_admissions(admissions).select("stay_id", "patient_id", "center", "admission_date", "discharge_date", "icu", "icu_days")
     p = typed_patients(patients).select("patient_id", "death_date")
     key = F.struct(F.col("admission_date").alias("a"), F.col("discharge_date").alias("d"), F.col("stay_id").alias("s"), F.col("center").alias("c"))
-    summary = a.groupBy("patient_id").agg(F.count(F.lit(1)).alias("__n"), F.min(key).alias("__f"), F.max(key).alias("__l"))
+    summary = a.groupBy("patient_id").agg(F.count(F.lit(1)).alias("__n"), F.min(key).alias("__f"), F.max(key).alias("__l"),
+        *[F.max(c).alias(f"__{c}") for c in MERGED])
     j = a.join(summary, "patient_id").join(p, "patient_id", "left")
     f, l_ = F.col("__f"), F.col("__l")
     same_h = f["c"] == l_["c"]
@@ -222,5 +226,6 @@ def resolve_episode_pairs(admissions: DataFrame, patients: DataFrame, death_gap_
     )
     out = j.filter(~drop)
     out = out.withColumn("admission_date", F.when(F.col("case") == "2_a", f["a"]).otherwise(F.col("admission_date")))
+    out = out.withColumns({c: F.when(F.col("case") == "2_a", F.col(f"__{c}")).otherwise(F.col(c)) for c in MERGED})
     out = out.withColumn("death_date", F.when((F.col("case") == "X") & is_first, F.lit(None).cast("date")).otherwise(F.col("death_date")))
     return out.select("patient_id", "stay_id", "center", "admission_date", "discharge_date", "icu", "icu_days", "death_date", "case")

@@ -31,23 +31,32 @@ def chi_square_test(df: DataFrame, cols: Sequence[str], by: str, levels=(0, 1),
     t = long.groupBy("variable").agg(
         cell(v0, b0).alias("a"), cell(v0, b1).alias("b"), cell(v1, b0).alias("c"), cell(v1, b1).alias("d")
     )
+    return two_by_two(t, min_expected)
+
+
+def two_by_two(tables: DataFrame, min_expected: float) -> DataFrame:
+    """Test of each 2x2 table with counts a, b, c, d.
+
+    Fisher's test runs only where an expected count is below ``min_expected``;
+    a table with an empty row or column has no association, so its p-value is 1.
+    """
     a, b, c, d = (F.col(x) for x in "abcd")
     n = a + b + c + d
     r0, r1, c0, c1 = a + b, c + d, a + c, b + d
-    expected = [(a, r0 * c0 / n), (b, r0 * c1 / n), (c, r1 * c0 / n), (d, r1 * c1 / n)]
-    small = None
-    stat = F.lit(0.0)
-    for o, e in expected:
-        cond = e < min_expected
-        small = cond if small is None else small | cond
-        dev = F.greatest(F.abs(o - e) - 0.5, F.lit(0.0))
-        stat = stat + dev * dev / e
-    t = t.withColumn("__small", small).withColumn("__stat", stat)
+    expected = [(a, F.try_divide(r0 * c0, n)), (b, F.try_divide(r0 * c1, n)), (c, F.try_divide(r1 * c0, n)), (d, F.try_divide(r1 * c1, n))]
+    dev = lambda o, e: F.greatest(F.abs(o - e) - 0.5, F.lit(0.0))
+    t = tables.withColumns(
+        {
+            "__small": F.coalesce(F.least(*[e for _, e in expected]) < min_expected, F.lit(True)),
+            "__stat": sum((F.try_divide(dev(o, e) * dev(o, e), e) for o, e in expected), F.lit(0.0)),
+        }
+    )
+    few = [F.when(F.col("__small"), x) for x in (a, b, c, d)]
     return t.select(
         "variable",
         F.when(F.col("__small"), F.lit("fisher")).otherwise(F.lit("chi2_yates")).alias("test"),
-        F.when(F.col("__small"), F.lit(None).cast("double")).otherwise(F.col("__stat")).alias("statistic"),
-        F.when(F.col("__small"), fisher_exact_udf(a, b, c, d)).otherwise(chi2_sf_udf(F.col("__stat"), F.lit(1.0))).alias("p_value"),
+        F.when(~F.col("__small"), F.col("__stat")).alias("statistic"),
+        F.when(F.col("__small"), fisher_exact_udf(*few)).otherwise(chi2_sf_udf(F.col("__stat"), F.lit(1.0))).alias("p_value"),
     )
 
 
@@ -149,22 +158,7 @@ def chi_square_from_counts(cells: DataFrame, levels=("0", "1"), groups=("0", "1"
         return F.sum(F.when((F.col("value") == v) & (F.col("grp") == g), F.col("n")).otherwise(0)).cast("double")
 
     t = cells.groupBy("variable").agg(cell(v0, g0).alias("a"), cell(v0, g1).alias("b"), cell(v1, g0).alias("c"), cell(v1, g1).alias("d"))
-    a, b, c, d = (F.col(x) for x in "abcd")
-    n = a + b + c + d
-    r0, r1, c0, c1 = a + b, c + d, a + c, b + d
-    small = None
-    stat = F.lit(0.0)
-    for o, e in [(a, r0 * c0 / n), (b, r0 * c1 / n), (c, r1 * c0 / n), (d, r1 * c1 / n)]:
-        small = (e < min_expected) if small is None else small | (e < min_expected)
-        dev = F.greatest(F.abs(o - e) - 0.5, F.lit(0.0))
-        stat = stat + dev * dev / e
-    t = t.withColumn("__small", small).withColumn("__stat", stat)
-    return t.select(
-        "variable",
-        F.when(F.col("__small"), F.lit("fisher")).otherwise(F.lit("chi2_yates")).alias("test"),
-        F.when(F.col("__small"), F.lit(None).cast("double")).otherwise(F.col("__stat")).alias("statistic"),
-        F.when(F.col("__small"), fisher_exact_udf(a, b, c, d)).otherwise(chi2_sf_udf(F.col("__stat"), F.lit(1.0))).alias("p_value"),
-    )
+    return two_by_two(t, min_expected)
 
 
 def chi_square_rc_from_counts(cells: DataFrame) -> DataFrame:

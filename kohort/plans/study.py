@@ -46,7 +46,7 @@ def cohort(t: Tables, with_labs: bool = False, max_missing_pct: float = COVERAGE
     stay, admission and outcome present); prior doses; alias-normalised
     hospital type (stays of unknown hospitals are lost, as reported by
     ``hospital_type_losses``).  With ``with_labs`` the admission labs are added
-    wide, clipped to their central 95% and imputed.  When ``stages`` is given,
+    wide, and stays without any are left out.  When ``stages`` is given,
     the table after each step is recorded in it under the step's name.
     """
     stages = {} if stages is None else stages
@@ -76,10 +76,11 @@ def cohort(t: Tables, with_labs: bool = False, max_missing_pct: float = COVERAGE
     idx = lk.count_prior_doses(idx, t.vaccinations)
     idx = lk.canonical_center(idx, t.hospital_aliases)
     idx = lk.attach_facility(idx, t.hospitals).withColumnRenamed("center_type", "type_center")
+    idx = idx.withColumn("province", F.col("hospital_province"))
     stages["known_hospital_type"] = idx
     if with_labs:
         panel = _admission_panel(t, idx)
-        idx = idx.join(panel, ["patient_id", "stay_id"], "left")
+        idx = idx.join(panel, ["patient_id", "stay_id"])
     return idx
 
 
@@ -194,7 +195,7 @@ def cox_refine(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame
     t = Tables(spark, root)
     c = _cohort_columns(cohort(t, with_labs=True))
     labs = [x for x in c.columns if x.startswith("lab_")]
-    c = _impute(winsorize(c, clip_limits(c, labs)), labs, max_iter=3)
+    c = _impute(winsorize(c, clip_limits(c, labs)), labs, max_iter=10)
     frame = survival_table(c).persist()
     frame, base = model_covariates(frame, ["vaccinated"])
     spread = frame.agg(*[(F.max(x) - F.min(x)).alias(x) for x in labs]).first()

@@ -42,10 +42,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a committed table (with its success marker) exists at ``path``."""
-    fs, p = _fs(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
-    return bool(fs.exists(p))
+    return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
 def stage_table(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, bool]:

@@ -11,8 +11,11 @@ instead of adding rows twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kohort.sources.extracts import SCHEMAS
+from kohort.sources.storage import path_exists
 
 
 def stage_incrementally(spark: SparkSession, source_dir: str, table: str, target_dir: str, checkpoint_dir: str) -> int:
@@ -22,18 +25,15 @@ def stage_incrementally(spark: SparkSession, source_dir: str, table: str, target
     staged, then the query stops.  Run it again later to pick up new files.
     """
     schema = SCHEMAS[table]
+    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
     batches = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.distinct()
-        try:
-            staged = spark.read.schema(schema).parquet(f"{target_dir}/batch=*")
-            staged_ok = True
-        except Exception:
-            staged_ok = False
-        if staged_ok:
-            # NULL-safe set difference against what earlier batches staged
-            rows = rows.subtract(staged)
+        if path_exists(spark, target_dir):
+            # NULL-safe set difference against other batches; a replayed batch must not lose its own rows
+            staged = spark.read.schema(with_batch).parquet(target_dir).filter(F.col("batch") != batch_id)
+            rows = rows.subtract(staged.select(*schema.names))
         rows.write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id}")
         batches.append(batch_id)
 

@@ -23,3 +23,14 @@ def test_files_are_staged_once(spark, sf0001):
     assert stage_incrementally(spark, f"{src}/*", "vaccinations", dst, ck) == 0
     got = staged_rows(spark, dst, "vaccinations")
     assert got.count() == vacc.distinct().count() == got.distinct().count()
+
+
+def test_replayed_batch_keeps_its_rows(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="kohort-stream-")
+    src, dst = os.path.join(base, "in"), os.path.join(base, "out")
+    spark.read.schema(SCHEMAS["vaccinations"]).parquet(f"{sf0001}/vaccinations.parquet").write.parquet(f"{src}/part1")
+    stage_incrementally(spark, f"{src}/*", "vaccinations", dst, os.path.join(base, "first"))
+    before = staged_rows(spark, dst, "vaccinations").count()
+    # a lost commit: the same files come again under the same batch id
+    stage_incrementally(spark, f"{src}/*", "vaccinations", dst, os.path.join(base, "second"))
+    assert staged_rows(spark, dst, "vaccinations").count() == before > 0
