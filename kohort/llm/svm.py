@@ -30,14 +30,15 @@ def fit_svm(x: np.ndarray, y: np.ndarray, share: np.ndarray | None = None, cost:
     return w[:-1], float(w[-1])
 
 
-def fit_probability(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and shift of the logistic curve through decisions ``x`` and classes ``y`` (0 or 1)."""
-    x, p = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
+def fit_probability(x: np.ndarray, y: np.ndarray, steps: int = 50) -> list[float]:
+    """Slopes and shift of the logistic curve through rows of decisions ``x`` and classes ``y`` (0 or 1)."""
+    x = np.hstack([x, np.ones((len(x), 1))])
+    p = np.zeros(x.shape[1])
     for _ in range(steps):
         fit = sigmoid(x @ p)
-        slope = x.T @ (x * (fit * (1 - fit) + 1e-6)[:, None]) + 1e-3 * np.eye(2)
+        slope = x.T @ (x * (fit * (1 - fit) + 1e-6)[:, None]) + 1e-3 * np.eye(len(p))
         p += np.clip(np.linalg.solve(slope, x.T @ (y - fit) - 1e-3 * p), -2, 2)
-    return float(p[0]), float(p[1])
+    return p.tolist()
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

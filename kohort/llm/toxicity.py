@@ -7,7 +7,7 @@ place, and characters that are not letters are skipped.  Nyström landmarks turn
 the kernel into explicit features for a linear machine.  As the kernel is a
 product of sequence weights, the machine over all landmarks folds into one weight
 per sequence, which scores any word in time proportional to its length.  A
-document is as toxic as its worst word.
+document is as toxic as its two worst words.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ TRAINING_DOCS = 6000
 TRAINING_WORDS = 6000
 LEAST_TOXIC = 0.015
 COST = 1e5
-MINING_ROUNDS = 2
+MINING_ROUNDS = 4
 
 #: Letters as 1-30: a-z, then the last byte of letters beyond ASCII folded to four codes; 0 is no letter.
 LETTERS = np.zeros(256, np.int64)
@@ -103,17 +103,21 @@ def fit_sequences(words: list[str], toxic: np.ndarray, counts: np.ndarray, landm
 
 
 def worst_words(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
-    """Highest decision value among the words of every text; -3 for texts without letters."""
+    """The two highest decision values among the words of every text; -3 where words are missing."""
     data, offsets = text_bytes(column)
     codes, bounds, row = letters_of(data, offsets)
-    out = np.full(len(column), -3.0)
+    out = np.full((2, len(column)), -3.0)
     if not len(row):
         return out
     total = np.zeros(len(codes) + 1)
     for at, sequence, weight in sequences(codes, bounds):
         total[at] += weight * weights[sequence]
     sums = np.add.reduceat(total, bounds[:-1])
-    np.maximum.at(out, row, sums / scale(np.diff(bounds)) + bias)
+    values = sums / scale(np.diff(bounds)) + bias
+    np.maximum.at(out[0], row, values)
+    top = np.flatnonzero(values == out[0][row])
+    values[top[np.unique(row[top], return_index=True)[1]]] = -3.0
+    np.maximum.at(out[1], row, values)
     return out
 
 
@@ -142,18 +146,18 @@ def word_machine(labelled: DataFrame, most: int) -> tuple[np.ndarray, float] | N
         seen = np.sqrt([*bad.values(), *good.values()])
         weights, bias = fit_sequences(names, np.arange(len(names)) < len(bad), seen)
         if more < MINING_ROUNDS:
-            scored = clean.select("word", "good", "bad").mapInArrow(worst_of("word", ["word", "good", "bad"], weights, bias), "word string, good long, bad long, worst double")
+            scored = clean.select("word", "good", "bad").mapInArrow(worst_of("word", ["word", "good", "bad"], weights, bias), "word string, good long, bad long, worst double, second double")
             good |= top(scored, F.desc("worst"))
     return weights, bias
 
 
 def worst_of(text: str, columns: list[str], weights: np.ndarray, bias: float):
-    """A map over batches that keeps ``columns`` and adds the highest decision value of ``text``."""
+    """A map over batches that keeps ``columns`` and adds the two highest decision values of ``text``."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            worst = pa.array(worst_words(batch.column(text), weights, bias))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), worst], [*columns, "worst"])
+            worst = map(pa.array, worst_words(batch.column(text), weights, bias))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *worst], [*columns, "worst", "second"])
 
     return scored
 
@@ -171,16 +175,16 @@ def score_toxicity(
     """
     labelled = training.select(F.col(label_col).alias("toxic"), F.col(text_col).alias("text")).filter("toxic in (0, 1) and text is not null")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    weights, bias, slope, shift = np.zeros(SEQUENCES, np.float32), 0.0, 0.0, -30.0
+    weights, bias, (slope, more, shift) = np.zeros(SEQUENCES, np.float32), 0.0, (0.0, 0.0, -30.0)
     if len(sizes) == 2:
         draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
         limit = F.when(F.col("toxic") == 1, most_docs / sizes[1]).otherwise(most_docs / sizes[0])
         sample = written(labelled.filter(draw < limit).withColumn("toxic", F.col("toxic").cast("int")), "labelled")
         if machine := word_machine(sample, TRAINING_WORDS):
             weights, bias = machine
-            seen = sample.mapInArrow(worst_of("text", ["toxic"], weights, bias), "toxic int, worst double").toPandas().sort_values(["toxic", "worst"])
-            slope, shift = fit_probability(seen["worst"].to_numpy(), seen["toxic"].to_numpy())
+            seen = sample.mapInArrow(worst_of("text", ["toxic"], weights, bias), "toxic int, worst double, second double").toPandas().sort_values(["toxic", "worst"])
+            slope, more, shift = fit_probability(seen[["worst", "second"]].to_numpy(), seen["toxic"].to_numpy())
     chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    worst = chosen.mapInArrow(worst_of("text", ["doc_id"], weights, bias), f"doc_id {kind}, worst double")
-    return worst.select("doc_id", (1 / (1 + F.exp(-(slope * F.col("worst") + shift)))).alias("score"))
+    worst = chosen.mapInArrow(worst_of("text", ["doc_id"], weights, bias), f"doc_id {kind}, worst double, second double")
+    return worst.select("doc_id", (1 / (1 + F.exp(-(slope * F.col("worst") + more * F.col("second") + shift)))).alias("score"))
