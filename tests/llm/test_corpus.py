@@ -159,7 +159,7 @@ def test_languages_are_told_apart(spark):
 
 def test_insults_are_found_with_inserted_characters(spark):
     insults = ["zorgface", "plumbwit", "grubhead"]
-    bad = [(f"{sentence(20)} {' '.join(RANDOM.sample(insults, 2))} {sentence(9)}", 1) for _ in range(40)]
+    bad = [(f"{sentence(20)} {' '.join(RANDOM.sample(insults, RANDOM.randint(1, 2)))} {sentence(9)}", 1) for _ in range(40)]
     training = spark.createDataFrame(bad + [(sentence(30), 0) for _ in range(160)], "text string, toxic int")
     docs = spark.createDataFrame([(1, "you zorgface"), (2, "you z.o.r.g.f.a.c.e"), (3, "you zorgxface"), (4, sentence(30)), (5, ""), (6, None)], "doc_id long, text string")
     score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, training).collect()}
