@@ -30,6 +30,33 @@ def fit_svm(x: np.ndarray, y: np.ndarray, share: np.ndarray | None = None, cost:
     return w[:-1], float(w[-1])
 
 
+def fit_narrow_svm(x: np.ndarray, y: np.ndarray, share: np.ndarray, cost: float, steps: int = 60) -> tuple[np.ndarray, float]:
+    """The machine of ``fit_svm`` for many rows of few columns, solved by Newton steps to its optimum."""
+    x = np.hstack([x, np.ones((len(x), 1))])
+    weight = share.astype(float)
+    for side in (y > 0, y < 0):
+        weight[side] *= cost / 2 / max(weight[side].sum(), 1e-12)
+
+    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
+        short = np.maximum(0, 1 - y * (x @ w))
+        return w @ w / 2 + weight @ short**2, short
+
+    w = np.zeros(x.shape[1])
+    now, short = loss(w)
+    for _ in range(steps):
+        active = short > 0
+        rows, pull = x[active], weight[active]
+        slope = w - 2 * rows.T @ (pull * y[active] * short[active])
+        step = np.linalg.solve(2 * (rows * pull[:, None]).T @ rows + np.eye(len(w)), slope)
+        size = 1.0
+        while size > 1e-4 and (trial := loss(w - size * step))[0] > now - 1e-4 * size * (slope @ step):
+            size /= 2
+        if size <= 1e-4 or now - trial[0] <= 1e-7 * now:
+            break
+        w, (now, short) = w - size * step, trial
+    return w[:-1], float(w[-1])
+
+
 def fit_probability(x: np.ndarray, y: np.ndarray, steps: int = 50) -> list[float]:
     """Slopes and shift of the logistic curve through rows of decisions ``x`` and classes ``y`` (0 or 1)."""
     x = np.hstack([x, np.ones((len(x), 1))])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kohort.llm.svm import fit_probability, fit_svm
+from kohort.llm.svm import fit_narrow_svm, fit_probability
 from kohort.llm.tables import written
 from kohort.llm.textarrays import slices, text_bytes, word_spans
 
@@ -32,7 +32,7 @@ LANDMARKS = 512
 TRAINING_DOCS = 6000
 TRAINING_WORDS = 6000
 LEAST_TOXIC = 0.015
-COST = 1e5
+COST = 1e3
 MINING_ROUNDS = 4
 
 #: Letters as 1-30: a-z, then the last byte of letters beyond ASCII folded to four codes; 0 is no letter.
@@ -96,7 +96,7 @@ def fit_sequences(words: list[str], toxic: np.ndarray, counts: np.ndarray, landm
     kept = values > 1e-6 * values.max()
     project = vectors[:, kept] / np.sqrt(values[kept])
     mapped = np.concatenate([word_features(words[i : i + 500], slots, len(known)) @ base.T @ project for i in range(0, len(words), 500)])
-    weights, bias = fit_svm(mapped, np.where(toxic, 1.0, -1.0), counts, COST, 1000)
+    weights, bias = fit_narrow_svm(mapped, np.where(toxic, 1.0, -1.0), counts, COST)
     out = np.zeros(SEQUENCES, np.float32)
     out[known] = base.T @ (project @ weights)
     return out, bias
