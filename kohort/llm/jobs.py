@@ -44,8 +44,7 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document; a quarter of the labelled ones is kept out of training."""
     docs, fold = table(spark, root, "documents"), held_out(4, 2)
-    training = docs.filter(~fold).join(table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
-    scores = toxicity.score_toxicity(docs, training)
+    scores = toxicity.score_toxicity(docs, toxicity.labelled_texts(docs, table(spark, root, "labels").filter(~fold)))
     return scores.select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -162,6 +162,18 @@ def worst_of(text: str, columns: list[str], weights: np.ndarray, bias: float):
     return scored
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_docs: int = TRAINING_DOCS) -> DataFrame:
+    """Label and text of about ``most_docs`` labelled ids of each class, chosen by a hash of the id.
+
+    Only the chosen ids, bounded in number, travel to the documents; texts are not shuffled.
+    """
+    known = labels.select(F.col(id_col), F.col(label_col)).filter(F.col(label_col).isin(0, 1)).distinct()
+    sizes = {r[label_col]: r["count"] for r in known.groupBy(label_col).count().collect()}
+    share = F.when(F.col(label_col) == 1, most_docs / sizes.get(1, 1)).otherwise(most_docs / sizes.get(0, 1))
+    ids = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / (1 << 20) < share)
+    return written(docs.select(id_col, text_col).join(F.broadcast(ids), id_col).select(label_col, text_col), "labelled-texts")
+
+
 def score_toxicity(
     docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_docs: int = TRAINING_DOCS
 ) -> DataFrame:
