@@ -166,3 +166,11 @@ def test_insults_are_found_with_inserted_characters(spark):
     assert min(score[1], score[2], score[3]) > 0.3 > max(score[4], score[5], score[6])
     assert toxicity.score_toxicity(docs, training.filter("toxic = 0")).agg(F.max("score")).first()[0] < 0.01
     assert np.isfinite(list(score.values())).all()
+
+
+def test_labelled_texts_take_known_labels_and_no_more_than_asked(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(33)] + [(1, 1), (3, None), (None, 1), (99, 0)], "doc_id long, toxic int")
+    everything = toxicity.labelled_texts(docs, labels)
+    assert everything.columns == ["toxic", "text"] and everything.count() == docs.count()
+    assert 0 < toxicity.labelled_texts(docs, labels, most_docs=8).count() < docs.count()
+    assert toxicity.labelled_texts(docs, labels.limit(0)).count() == 0
