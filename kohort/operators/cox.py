@@ -29,6 +29,7 @@ from kohort.functions.distributions import chi2_sf, normal_two_sided
 
 Z95 = 1.959964
 MAX_DAY_ROWS = 2_000_000
+TIED_BLOCK = 1 << 16
 
 
 class CoxError(RuntimeError):
@@ -222,6 +223,21 @@ def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> pd.DataFra
     return rows
 
 
+def _tied_sums(risk: float, tied: float, deaths: int, ties: str = "efron") -> np.ndarray:
+    """Sums over one day's deaths of log a, 1/a, c/a, 1/a^2, c/a^2 and c^2/a^2.
+
+    ``a`` is the risk set less the share ``c`` of the tied deaths.  Blocks of
+    fixed size keep memory constant however many die on one day.
+    """
+    sums = np.zeros(6)
+    for start in range(0, deaths, TIED_BLOCK):
+        c = np.arange(start, min(start + TIED_BLOCK, deaths)) / deaths * (ties == "efron")
+        a = risk - c * tied
+        inv = 1.0 / a
+        sums += [np.log(a).sum(), inv.sum(), (c * inv).sum(), (inv * inv).sum(), (c * inv * inv).sum(), (c * c * inv * inv).sum()]
+    return sums
+
+
 def _efron_terms(pdf: pd.DataFrame, p: int, ties: str):
     """Log partial likelihood, score and information of one model from its per-day sums."""
     loglik = 0.0
@@ -244,13 +260,8 @@ def _efron_terms(pdf: pd.DataFrame, p: int, ties: str):
         x1 = np.column_stack([g[f"x1_{j}"].to_numpy() for j in range(p)]) if p else np.zeros((len(g), 0))
         e_eta = g["e_eta"].to_numpy()
         for i in np.nonzero(dd > 0)[0]:
-            nd = int(round(dd[i]))
-            c = np.arange(nd) / nd if ties == "efron" else np.zeros(nd)
-            a = s0[i] - c * d0[i]
-            inv = 1.0 / a
-            sa1, sca1 = inv.sum(), (c * inv).sum()
-            sa2, sca2, scca2 = (inv * inv).sum(), (c * inv * inv).sum(), (c * c * inv * inv).sum()
-            loglik += e_eta[i] - np.log(a).sum()
+            logs, sa1, sca1, sa2, sca2, scca2 = _tied_sums(s0[i], d0[i], int(round(dd[i])), ties)
+            loglik += e_eta[i] - logs
             r1, q1 = s1[i], d1[i]
             U += x1[i] - (r1 * sa1 - q1 * sca1)
             info += s2[i] * sa1 - d2[i] * sca1 - (
@@ -449,12 +460,7 @@ def linear_predictor(model: CoxModel, columns: Sequence[str]) -> Column:
 
 @F.pandas_udf(DoubleType())
 def _efron_increment(r: pd.Series, d0: pd.Series, d: pd.Series) -> pd.Series:
-    out = np.empty(len(r))
-    for i, (rr, dd0, nd) in enumerate(zip(r.to_numpy(float), d0.to_numpy(float), d.to_numpy(float))):
-        k = int(round(nd))
-        c = np.arange(k) / k
-        out[i] = float((1.0 / (rr - c * dd0)).sum())
-    return pd.Series(out)
+    return pd.Series([_tied_sums(risk, tied, int(round(deaths)))[1] for risk, tied, deaths in zip(r, d0, d)], dtype=float)
 
 
 @F.pandas_udf(DoubleType())

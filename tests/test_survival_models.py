@@ -235,3 +235,12 @@ def test_vaccination_model_matches_numpy(spark, sf001):
     for t, b in zip(terms, beta):
         assert math.isclose(rep[t].coef, b, rel_tol=1e-5, abs_tol=1e-8)
     assert {r.effect for r in rep.values()} <= {"Adverse", "Protective", "Inconclusive"}
+
+
+def test_a_million_deaths_on_one_day_are_summed_in_blocks():
+    from kohort.operators.cox import _tied_sums
+
+    shares = np.arange(1_000_000) / 1_000_000
+    left = 3e6 - shares * 1.2e6
+    expected = [np.log(left).sum(), (1 / left).sum(), (shares / left).sum(), (left**-2).sum(), (shares / left**2).sum(), (shares**2 / left**2).sum()]
+    np.testing.assert_allclose(_tied_sums(3e6, 1.2e6, 1_000_000), expected, rtol=1e-9)
