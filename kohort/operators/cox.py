@@ -1,13 +1,12 @@
 """Cox proportional-hazards models on Spark.
 
 The fit never moves patient rows to the driver.  Rows are first compressed to
-one weighted row per distinct (model, stratum, time, event, covariates); with
-whole-day times and discrete covariates that table is bounded by the
-calendar, not by the number of patients.  Each Newton-Raphson step is then one
-aggregate of ``w * exp(eta)`` and its first and second moments per (model,
-stratum, time).  Only those per-day sums (days times p squared numbers) are
-brought back, where the reverse running sums give the risk sets, Efron's
-correction is applied per tied day, and a p-by-p system is solved.
+one weighted row per distinct (model, stratum, time, event, covariates).  Each
+Newton-Raphson step adds up ``w * exp(eta)`` and its first and second moments
+per (model, stratum, day); reverse running sums over the days of a stratum give
+the risk sets, with Efron's correction for tied deaths.  The driver receives the
+log-likelihood, the score and the p-by-p information of each model, and nothing
+that grows with patients, deaths or days.
 
 Several independent models (for example one per subgroup) are fitted together:
 every step evaluates all of them in the same pass over the data.
@@ -16,24 +15,21 @@ every step evaluates all of them in the same pass over the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from kohort.functions.distributions import chi2_sf, normal_two_sided
 
 Z95 = 1.959964
-MAX_DAY_ROWS = 2_000_000
-TIED_BLOCK = 1 << 16
-
-
-class CoxError(RuntimeError):
-    """The model cannot be fitted (singular design, too many distinct times)."""
+LAST_DEATHS = 32
+SLICE_CELLS = 1 << 22
+DAY = ["__model", "__stratum", "__time"]
 
 
 @dataclass
@@ -58,10 +54,6 @@ class CoxModel:
         return np.sqrt(np.diag(self.var))
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def compress_design(
     df: DataFrame,
     time: str,
@@ -86,188 +78,106 @@ def compress_design(
     return d.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("__w"))
 
 
-def _eta_expr(betas: dict, means: dict, p: int, centred: bool = True) -> Column:
-    """Linear predictor per model as one CASE over the model key."""
-    expr = None
-    for key, b in betas.items():
-        m = means[key] if centred else np.zeros(p)
-        lin = F.lit(0.0)
-        for j in range(p):
-            if b[j] != 0.0:
-                lin = lin + F.lit(float(b[j])) * (F.col(f"__x{j}") - F.lit(float(m[j])))
-        cond = F.col("__model") == F.lit(key)
-        expr = F.when(cond, lin) if expr is None else expr.when(cond, lin)
-    return expr
-
-
-def _moment_aggs(p: int) -> list[Column]:
-    """Weighted sums of exp(eta) and its moments, over all rows and over deaths."""
-    w, r, e = F.col("__w"), F.col("__r"), F.col("__event").cast("double")
-    xs = [F.col(f"__xc{j}") for j in range(p)]
-    aggs = [F.sum(w * r).alias("s0"), F.sum(w * e).alias("d"), F.sum(w * e * r).alias("d0"), F.sum(w * e * F.col("__eta")).alias("e_eta")]
-    for j in range(p):
-        aggs += [F.sum(w * r * xs[j]).alias(f"s1_{j}"), F.sum(w * e * r * xs[j]).alias(f"d1_{j}"), F.sum(w * e * xs[j]).alias(f"x1_{j}")]
-        for k in range(j, p):
-            aggs += [F.sum(w * r * xs[j] * xs[k]).alias(f"s2_{j}_{k}"), F.sum(w * e * r * xs[j] * xs[k]).alias(f"d2_{j}_{k}")]
-    return aggs
-
-
-SQL_MAX_TERMS = 5
-
-
-def _layout(p: int) -> list[str]:
-    names = ["s0", "d", "d0", "e_eta"]
-    for j in range(p):
-        names += [f"s1_{j}", f"d1_{j}", f"x1_{j}"]
-    for j in range(p):
-        for k in range(j, p):
-            names += [f"s2_{j}_{k}", f"d2_{j}_{k}"]
-    return names
-
+def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
+    """Moments of every (model, stratum, day) at the given coefficients, as rows of index ``i`` and value ``v``.
 
-def _day_sums_sql(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
-    """Per-day moments with JVM-side expressions (few terms).
-
-    Coefficients and means arrive through a broadcast table with one row per
-    model, so every Newton pass runs the same generated code.
+    In order: sums of ``w * exp(eta)`` times 1, x and the upper triangle of
+    ``x x'`` over all rows, the same over deaths, then the deaths, their ``eta``
+    and their x.  Tasks reduce slices of bounded size; zeros are left out.
     """
-    spark = design.sparkSession
-    key_type = design.schema["__model"].dataType.simpleString()
-    fields = ", ".join([f"__model {key_type}"] + [f"__b{j} double" for j in range(p)] + [f"__m{j} double" for j in range(p)])
-    coef = spark.createDataFrame(
-        [(k, *[float(v) for v in betas[k]], *[float(v) for v in means[k]]) for k in betas], fields
-    )
-    d = design.join(F.broadcast(coef), "__model")
-    centred = {f"__xc{j}": F.col(f"__x{j}") - F.col(f"__m{j}") for j in range(p)}
-    d = d.withColumns(centred)
-    eta = F.lit(0.0)
-    for j in range(p):
-        eta = eta + F.col(f"__b{j}") * F.col(f"__xc{j}")
-    d = d.withColumn("__eta", eta).withColumn("__r", F.exp("__eta"))
-    return d.groupBy("__model", "__stratum", "__time").agg(*_moment_aggs(p))
-
-
-def _day_sums_arrow(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
-    """Per-day moments for many terms: each partition reduces its rows with NumPy, partials are summed per day.
-
-    The partials leave the tasks in long form (day, moment index, value) and
-    are added up by an ordinary JVM aggregate.
-
-    Keeps the plan flat (no p-squared expression trees) and never forms a
-    row-by-p-squared array: the second moments are one ``X' diag(v) X``
-    product per day within the partition.
+    upper = np.triu_indices(p)
+    width = 2 * (1 + p + len(upper[0])) + 2 + p
+
+    def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(1, SLICE_CELLS // width)
+        for rows in (frame.iloc[at : at + step] for frame in frames for at in range(0, len(frame), step)):
+            code, kinds = pd.factorize(rows["__model"])
+            x = rows[[f"__x{j}" for j in range(p)]].to_numpy(float) - np.stack([means[k] for k in kinds])[code]
+            eta = (x * np.stack([betas[k] for k in kinds])[code]).sum(1)
+            w = rows["__w"].to_numpy(float)
+            dead = w * rows["__event"].to_numpy(float)
+            moments = np.column_stack([np.ones(len(x)), x, x[:, upper[0]] * x[:, upper[1]]]) * np.exp(eta)[:, None]
+            values = np.column_stack([moments * w[:, None], moments * dead[:, None], dead, dead * eta, x * dead[:, None]])
+            day = rows.groupby(DAY, sort=False).ngroup().to_numpy()
+            order = np.argsort(day, kind="stable")
+            firsts = np.flatnonzero(np.diff(day[order], prepend=-1))
+            sums = np.add.reduceat(values[order], firsts)
+            at, i = np.nonzero(sums)
+            yield rows[DAY].iloc[order[firsts][at]].assign(i=i.astype(np.int32), v=sums[at, i])
+
+    schema = StructType([*[design.schema[c] for c in DAY], StructField("i", IntegerType()), StructField("v", DoubleType())])
+    return design.mapInPandas(partial, schema).groupBy(*DAY, "i").agg(F.sum("v").alias("v"))
+
+
+def tied_sums(risk: np.ndarray, tied: np.ndarray, deaths: np.ndarray, ties: str = "efron") -> list[np.ndarray]:
+    """For each day the sums over its deaths of log a, 1/a, c/a, 1/a^2, c/a^2 and c^2/a^2.
+
+    Death l of d has the share ``c = l/d``, and ``a`` is the risk set less that
+    share of the tied deaths.  In units of the mean tied risk ``a`` falls by one
+    from death to death, so all but the last deaths are sums of log k, 1/k and
+    1/k^2 over a range, which Euler-Maclaurin series give; the last are added one
+    by one.  Cost and memory do not depend on the number of deaths.
     """
-    names = _layout(p)
-    keys = sorted(betas)
-    b_mat = {k: np.asarray(betas[k], float) for k in keys}
-    m_mat = {k: np.asarray(means[k], float) for k in keys}
-    xcols = [f"__x{j}" for j in range(p)]
-    iu = np.triu_indices(p)
-
-    def partial(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        out_keys, out_vecs = [], []
-        for (mk, st, tm), g in pdf.groupby(["__model", "__stratum", "__time"], sort=False):
-            x = g[xcols].to_numpy(float) - m_mat[mk]
-            eta = x @ b_mat[mk]
-            w = g["__w"].to_numpy(float)
-            e = g["__event"].to_numpy(float)
-            r = np.exp(eta)
-            wr, we = w * r, w * e
-            wer = we * r
-            s1, d1, x1 = x.T @ wr, x.T @ wer, x.T @ we
-            s2 = (x * wr[:, None]).T @ x
-            d2 = (x * wer[:, None]).T @ x
-            vec = [wr.sum(), we.sum(), wer.sum(), float(we @ eta)]
-            for j in range(p):
-                vec += [s1[j], d1[j], x1[j]]
-            for j, k in zip(*iu):
-                vec += [s2[j, k], d2[j, k]]
-            out_keys.append((mk, st, tm))
-            out_vecs.append(np.asarray(vec, float))
-        if not out_keys:
-            return
-        vecs = np.stack(out_vecs)
-        reps = vecs.shape[1]
-        yield pd.DataFrame(
-            {
-                "__model": np.repeat([k[0] for k in out_keys], reps),
-                "__stratum": np.repeat([k[1] for k in out_keys], reps),
-                "__time": np.repeat([k[2] for k in out_keys], reps),
-                "i": np.tile(np.arange(reps, dtype=np.int32), len(out_keys)),
-                "v": vecs.ravel(),
-            }
-        )
-
-    schema = StructType(
-        [design.schema["__model"], design.schema["__stratum"], design.schema["__time"], StructField("i", IntegerType()), StructField("v", DoubleType())]
-    )
-    long = design.mapInPandas(partial, schema).groupBy("__model", "__stratum", "__time", "i").agg(F.sum("v").alias("v"))
-    return long, names
-
-
-def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> pd.DataFrame:
-    """One pass: per (model, stratum, time) weighted moments at the given coefficients."""
-    if p <= SQL_MAX_TERMS:
-        rows = _day_sums_sql(design, betas, means, p).limit(MAX_DAY_ROWS + 1).toPandas()
-    else:
-        long, names = _day_sums_arrow(design, betas, means, p)
-        flat = long.toPandas()
-        rows = flat.pivot_table(index=["__model", "__stratum", "__time"], columns="i", values="v", aggfunc="sum").reset_index()
-        rows.columns = ["__model", "__stratum", "__time", *[names[int(c)] for c in rows.columns[3:]]]
-    if len(rows) > MAX_DAY_ROWS:
-        raise CoxError("too many distinct (model, stratum, time) cells; coarsen the time scale")
-    return rows
+    if ties != "efron":
+        none = np.zeros(len(risk))
+        return [deaths * np.log(risk), deaths / risk, none, deaths / risk**2, none, none]
+    unit = tied / deaths
+    top = risk / unit
+    n = np.maximum(deaths - LAST_DEATHS, 0.0)
+    low = top - n
+    between = lambda power: top**-power - low**-power
+    ratio = np.log1p(n / low)
+    logs = top * ratio + n * np.log(low) - n + ratio / 2 + between(1.0) / 12 - between(3.0) / 360 + between(5.0) / 1260
+    one = ratio + between(1.0) / 2 - between(2.0) / 12 + between(4.0) / 120 - between(6.0) / 252
+    two = -between(1.0) + between(2.0) / 2 - between(3.0) / 6 + between(5.0) / 30 - between(7.0) / 42
+    last = n[:, None] + np.arange(LAST_DEATHS)
+    here = last < deaths[:, None]
+    k = np.where(here, top[:, None] - last, 1.0)
+    last = last * here
+    return [
+        deaths * np.log(unit) + logs + np.log(k).sum(1),
+        (one + (here / k).sum(1)) / unit,
+        (top * one - n + (last / k).sum(1)) / (deaths * unit),
+        (two + (here / k**2).sum(1)) / unit**2,
+        (top * two - one + (last / k**2).sum(1)) / (deaths * unit**2),
+        (top**2 * two - 2 * top * one + n + (last**2 / k**2).sum(1)) / (deaths * unit) ** 2,
+    ]
 
 
-def _tied_sums(risk: float, tied: float, deaths: int, ties: str = "efron") -> np.ndarray:
-    """Sums over one day's deaths of log a, 1/a, c/a, 1/a^2, c/a^2 and c^2/a^2.
+def _likelihood(design: DataFrame, betas: dict, means: dict, p: int, ties: str) -> dict:
+    """Log partial likelihood, score and information of every model.
 
-    ``a`` is the risk set less the share ``c`` of the tied deaths.  Blocks of
-    fixed size keep memory constant however many die on one day.
+    A task holds the daily sums of one stratum, so its memory depends on the
+    calendar and the number of terms only.
     """
-    sums = np.zeros(6)
-    for start in range(0, deaths, TIED_BLOCK):
-        c = np.arange(start, min(start + TIED_BLOCK, deaths)) / deaths * (ties == "efron")
-        a = risk - c * tied
-        inv = 1.0 / a
-        sums += [np.log(a).sum(), inv.sum(), (c * inv).sum(), (inv * inv).sum(), (c * inv * inv).sum(), (c * c * inv * inv).sum()]
-    return sums
-
-
-def _efron_terms(pdf: pd.DataFrame, p: int, ties: str):
-    """Log partial likelihood, score and information of one model from its per-day sums."""
-    loglik = 0.0
-    U = np.zeros(p)
-    info = np.zeros((p, p))
-    for _, g in pdf.groupby("__stratum", sort=False):
-        g = g.sort_values("__time", ascending=False)
-        s0 = np.cumsum(g["s0"].to_numpy())
-        s1 = np.cumsum(np.column_stack([g[f"s1_{j}"].to_numpy() for j in range(p)]), axis=0) if p else np.zeros((len(g), 0))
-        s2 = np.zeros((len(g), p, p))
-        d2 = np.zeros((len(g), p, p))
-        for j in range(p):
-            for k in range(j, p):
-                s2[:, j, k] = s2[:, k, j] = g[f"s2_{j}_{k}"].to_numpy()
-                d2[:, j, k] = d2[:, k, j] = g[f"d2_{j}_{k}"].to_numpy()
-        s2 = np.cumsum(s2, axis=0)
-        dd = g["d"].to_numpy()
-        d0 = g["d0"].to_numpy()
-        d1 = np.column_stack([g[f"d1_{j}"].to_numpy() for j in range(p)]) if p else np.zeros((len(g), 0))
-        x1 = np.column_stack([g[f"x1_{j}"].to_numpy() for j in range(p)]) if p else np.zeros((len(g), 0))
-        e_eta = g["e_eta"].to_numpy()
-        for i in np.nonzero(dd > 0)[0]:
-            logs, sa1, sca1, sa2, sca2, scca2 = _tied_sums(s0[i], d0[i], int(round(dd[i])), ties)
-            loglik += e_eta[i] - logs
-            r1, q1 = s1[i], d1[i]
-            U += x1[i] - (r1 * sa1 - q1 * sca1)
-            info += s2[i] * sa1 - d2[i] * sca1 - (
-                np.outer(r1, r1) * sa2 - (np.outer(r1, q1) + np.outer(q1, r1)) * sca2 + np.outer(q1, q1) * scca2
-            )
-    return loglik, U, info
+    upper = np.triu_indices(p)
+    q = 1 + p + len(upper[0])
+
+    def stratum(rows: pd.DataFrame) -> pd.DataFrame:
+        days, day = np.unique(-rows["__time"].to_numpy(np.int64), return_inverse=True)
+        sums = np.zeros((len(days), 2 * q + 2 + p))
+        sums[day, rows["i"]] = rows["v"]
+        sums[:, :q] = np.cumsum(sums[:, :q], axis=0)
+        sums = sums[sums[:, 2 * q] > 0]
+        risk, tied, (deaths, eta) = sums[:, :q], sums[:, q : 2 * q], sums[:, 2 * q : 2 * q + 2].T
+        logs, a1, ca1, a2, ca2, cca2 = tied_sums(risk[:, 0], tied[:, 0], deaths, ties)
+        r, t = risk[:, 1 : p + 1], tied[:, 1 : p + 1]
+        info = np.zeros((p, p))
+        info[upper] = a1 @ risk[:, p + 1 :] - ca1 @ tied[:, p + 1 :]
+        info = info + np.triu(info, 1).T
+        cross = (r * ca2[:, None]).T @ t
+        info -= (r * a2[:, None]).T @ r - cross - cross.T + (t * cca2[:, None]).T @ t
+        score = sums[:, 2 * q + 2 :].sum(0) - a1 @ r + ca1 @ t
+        values = np.concatenate([[(eta - logs).sum()], score, info.ravel()])
+        return pd.DataFrame({"__model": rows["__model"].iloc[0], "i": np.arange(len(values), dtype=np.int32), "v": values})
+
+    schema = StructType([design.schema["__model"], StructField("i", IntegerType()), StructField("v", DoubleType())])
+    parts = _day_sums(design, betas, means, p).groupBy("__model", "__stratum").applyInPandas(stratum, schema)
+    out = {}
+    for key, rows in parts.groupBy("__model", "i").agg(F.sum("v").alias("v")).toPandas().groupby("__model"):
+        values = rows.sort_values("i")["v"].to_numpy()
+        out[key] = values[0], values[1 : p + 1], values[p + 1 :].reshape(p, p)
+    return out
 
 
 def fit_cox(
@@ -285,7 +195,7 @@ def fit_cox(
     ``eps``, as in the common reference implementations.
     """
     p = len(terms)
-    design = design.persist()
+    design = design.sortWithinPartitions(*DAY).persist()
     try:
         base = design.groupBy("__model").agg(
             F.sum("__w").alias("n"),
@@ -298,13 +208,7 @@ def fit_cox(
         counts = {r["__model"]: (float(r["n"]), float(r["events"])) for r in base}
         betas = {k: np.zeros(p) for k in means}
 
-        def evaluate(bs):
-            sums = _day_sums(design, bs, means, p)
-            out = {}
-            for k in bs:
-                out[k] = _efron_terms(sums[sums["__model"] == k], p, ties)
-            return out
-
+        evaluate = lambda bs: _likelihood(design, bs, means, p, ties)
         state = evaluate(betas)
         start = dict(state)
         iters = {k: 0 for k in betas}
@@ -450,166 +354,72 @@ def model_tests(spark: SparkSession, models: dict) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def linear_predictor(model: CoxModel, columns: Sequence[str]) -> Column:
-    """``b'x`` on the original (uncentred) covariates as a column expression."""
-    lin = F.lit(0.0)
-    for b, c in zip(model.coef, columns):
-        lin = lin + F.lit(float(b)) * F.col(c).cast("double")
-    return lin
+def short_report(report: DataFrame) -> DataFrame:
+    """The compact form of a hazard-ratio report: term, HR and its interval."""
+    return report.select("term", F.col("hr").alias("HR"), "lower", "upper")
 
 
 @F.pandas_udf(DoubleType())
-def _efron_increment(r: pd.Series, d0: pd.Series, d: pd.Series) -> pd.Series:
-    return pd.Series([_tied_sums(risk, tied, int(round(deaths)))[1] for risk, tied, deaths in zip(r, d0, d)], dtype=float)
+def _efron_increment(risk: pd.Series, tied: pd.Series, deaths: pd.Series) -> pd.Series:
+    return pd.Series(tied_sums(*[c.to_numpy(float) for c in (risk, tied, deaths)])[1])
 
 
-@F.pandas_udf(DoubleType())
-def _breslow_increment(r: pd.Series, d0: pd.Series, d: pd.Series) -> pd.Series:
-    return d / r
+def _with_predictor(df: DataFrame, models: dict, covariates: Sequence[str], model: str) -> DataFrame:
+    """Complete rows of the fitted models with ``__risk``, exp(b'x) on the original (uncentred) covariates.
 
+    Coefficients come from a broadcast table with one row per model.
+    """
+    key_type = df.schema[model].dataType.simpleString()
+    fields = ", ".join([f"__model {key_type}", *[f"__b{j} double" for j in range(len(covariates))]])
+    coef = df.sparkSession.createDataFrame([(k, *[float(v) for v in m.coef]) for k, m in models.items()], fields)
+    rows = df.dropna(subset=[model, *covariates]).join(F.broadcast(coef), F.col(model) == F.col("__model"))
+    return rows.withColumn("__risk", F.exp(sum((F.col(f"__b{j}") * F.col(c).cast("double") for j, c in enumerate(covariates)), F.lit(0.0))))
 
-def baseline_hazard(df: DataFrame, model: CoxModel, time: str, event: str, covariates: Sequence[str], strata: str | None = None, ties: str = "efron") -> DataFrame:
-    """Cumulative baseline hazard per stratum at each death time (uncentred covariates).
 
-    Per (stratum, time) sums of ``exp(b'x)`` over all rows and over deaths, a
-    reverse running sum for the risk set, the Efron (or Breslow) increment on
-    those few rows, and a running sum.
-    """
-    from pyspark.sql import Window
-
-    s = F.col(strata) if strata else F.lit(0)
-    d = df.dropna(subset=[time, event, *covariates] + ([strata] if strata else []))
-    r = F.exp(linear_predictor(model, covariates))
-    per = d.groupBy(s.alias("stratum"), F.col(time).cast("int").alias("time")).agg(
-        F.sum(r).alias("s0"), F.sum(F.when(F.col(event) == 1, r).otherwise(0.0)).alias("d0"),
-        F.sum(F.when(F.col(event) == 1, 1).otherwise(0)).cast("double").alias("d"),
-    )
-    later = Window.partitionBy("stratum").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
-    upto = Window.partitionBy("stratum").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    per = per.withColumn("risk", F.sum("s0").over(later)).filter(F.col("d") > 0)
-    inc = (_efron_increment if ties == "efron" else _breslow_increment)(F.col("risk"), F.col("d0"), F.col("d"))
-    return per.withColumn("increment", inc).withColumn("cum_hazard", F.sum("increment").over(upto)).select("stratum", "time", "cum_hazard")
-
-
-def adjusted_survival(
-    df: DataFrame,
-    model: CoxModel,
-    hazard: DataFrame,
-    covariates: Sequence[str],
-    horizon: int | None = 90,
-    max_curve_points: int = 1_000_000,
+def baseline_hazard_by_model(
+    df: DataFrame, models: dict, time: str, event: str, covariates: Sequence[str], strata: str, model: str, ties: str = "efron"
 ) -> DataFrame:
-    """Direct-adjusted survival: for each stratum curve, the mean over all rows of ``exp(-H0(t) exp(b'x_i))``.
+    """Cumulative baseline hazard per (model, stratum, death day) for many models fitted together.
 
-    Rows are reduced to counts per distinct linear predictor; the bounded curve
-    table (strata times death days up to the horizon, size-checked) travels to
-    the tasks, and each partition reduces its rows to partial sums per curve
-    point, so the rows-by-points product is never stored.
+    One aggregate gives the sums of every day; running sums over the days of a
+    stratum give the risk sets and the hazard.
     """
-    d = df.dropna(subset=list(covariates))
-    etas = d.groupBy(linear_predictor(model, covariates).alias("eta")).agg(F.count(F.lit(1)).cast("double").alias("cnt"))
-    h = hazard if horizon is None else hazard.filter(F.col("time") <= horizon)
-    pts = h.limit(max_curve_points + 1).toPandas()
-    if len(pts) > max_curve_points:
-        raise CoxError("too many curve points for adjusted survival")
-    hs = pts["cum_hazard"].to_numpy(float)
-
-    def partial(batches):
-        acc = np.zeros(len(hs))
-        n = 0.0
-        for b in batches:
-            eta = b["eta"].to_numpy(float)
-            cnt = b["cnt"].to_numpy(float)
-            acc += np.exp(-np.outer(hs, np.exp(eta))) @ cnt
-            n += cnt.sum()
-        yield pd.DataFrame({"point": np.arange(len(hs), dtype=np.int32), "s": acc, "n": np.full(len(hs), n)})
-
-    parts = etas.mapInPandas(partial, "point int, s double, n double")
-    sums = parts.groupBy("point").agg((F.sum("s") / F.sum("n")).alias("surv"))
-    spark = df.sparkSession
-    lookup = spark.createDataFrame(
-        [(i, s, int(t)) for i, (s, t) in enumerate(zip(pts["stratum"].tolist(), pts["time"].tolist()))],
-        StructType([StructField("point", IntegerType()), StructField("stratum", hazard.schema["stratum"].dataType), StructField("time", IntegerType())]),
-    )
-    return F.broadcast(lookup).join(sums, "point").select("stratum", "time", "surv")
-
-
-def short_report(report: DataFrame) -> DataFrame:
-    """The compact form of a hazard-ratio report: term, HR and its interval."""
-    return report.select("term", F.col("hr").alias("HR"), "lower", "upper")
+    died = F.col(event) == 1
+    per = _with_predictor(df.dropna(subset=[time, event, strata]), models, covariates, model).groupBy(
+        F.col(model).alias("model"), F.col(strata).alias("stratum"), F.col(time).cast("int").alias("time")
+    ).agg(F.sum("__risk").alias("s0"), F.sum(F.when(died, F.col("__risk")).otherwise(0.0)).alias("d0"), F.count(F.when(died, 1)).cast("double").alias("d"))
+    days = Window.partitionBy("model", "stratum").rowsBetween(Window.unboundedPreceding, 0)
+    per = per.withColumn("risk", F.sum("s0").over(days.orderBy(F.desc("time")))).filter("d > 0")
+    step = _efron_increment("risk", "d0", "d") if ties == "efron" else F.col("d") / F.col("risk")
+    return per.withColumn("increment", step).select("model", "stratum", "time", F.sum("increment").over(days.orderBy("time")).alias("cum_hazard"))
 
 
-def _coefficient_table(spark: SparkSession, models: dict, key_type: str, p: int) -> DataFrame:
-    """One row per model with its coefficients (bounded by the models already held by the driver)."""
-    fields = ", ".join([f"__model {key_type}"] + [f"__b{j} double" for j in range(p)])
-    return spark.createDataFrame([(k, *[float(v) for v in m.coef]) for k, m in models.items()], fields)
+def adjusted_survival_by_model(
+    df: DataFrame, models: dict, hazard: DataFrame, covariates: Sequence[str], model: str, horizon: int | None = 90, ways: int = 32
+) -> DataFrame:
+    """Direct-adjusted curves: for each stratum and death day the mean of ``exp(-H0(t) exp(b'x))`` over all rows of the model.
 
+    Rows are counted per distinct risk first.  Each count meets its model's
+    curves, one row per stratum, dealt over ``ways`` partitions, and the products
+    are added up as they arise.
+    """
+    counts = _with_predictor(df, models, covariates, model).groupBy(F.col(model).alias("model"), F.col("__risk").alias("risk")).agg(F.count("*").alias("n"))
+    points = hazard if horizon is None else hazard.filter(F.col("time") <= horizon)
+    curves = points.groupBy("model", "stratum").agg(F.collect_list(F.struct("time", "cum_hazard")).alias("curve"))
+    curves = curves.withColumn("way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))
+    dealt = counts.withColumn("way", F.pmod(F.xxhash64("risk"), F.lit(ways)))
+    cells = dealt.join(curves, ["model", "way"]).select("model", "stratum", "risk", "n", F.inline("curve"))
+    survival = F.sum(F.col("n") * F.exp(-F.col("cum_hazard") * F.col("risk"))) / F.sum("n")
+    return cells.groupBy("model", "stratum", "time").agg(survival.alias("surv"))
 
-def baseline_hazard_by_model(df: DataFrame, models: dict, time: str, event: str, covariates: Sequence[str], strata: str, model: str) -> DataFrame:
-    """Cumulative baseline hazard per (model, stratum, death time) for many models fitted together.
 
-    Each row carries its model's coefficients through a broadcast join, so all
-    models are served by one aggregate and one window over per-day sums.
-    """
-    from pyspark.sql import Window
-
-    p = len(covariates)
-    d = df.dropna(subset=[time, event, strata, model, *covariates])
-    coef = _coefficient_table(df.sparkSession, models, d.schema[model].dataType.simpleString(), p)
-    d = d.join(F.broadcast(coef), F.col(model) == F.col("__model"))
-    lin = F.lit(0.0)
-    for j, c in enumerate(covariates):
-        lin = lin + F.col(f"__b{j}") * F.col(c).cast("double")
-    r = F.exp(lin)
-    per = d.groupBy(F.col(model).alias("model"), F.col(strata).alias("stratum"), F.col(time).cast("int").alias("time")).agg(
-        F.sum(r).alias("s0"), F.sum(F.when(F.col(event) == 1, r).otherwise(0.0)).alias("d0"),
-        F.sum(F.when(F.col(event) == 1, 1).otherwise(0)).cast("double").alias("d"),
-    )
-    later = Window.partitionBy("model", "stratum").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
-    upto = Window.partitionBy("model", "stratum").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    per = per.withColumn("risk", F.sum("s0").over(later)).filter(F.col("d") > 0)
-    return per.withColumn("increment", _efron_increment(F.col("risk"), F.col("d0"), F.col("d"))).withColumn(
-        "cum_hazard", F.sum("increment").over(upto)
-    ).select("model", "stratum", "time", "cum_hazard")
+def baseline_hazard(df: DataFrame, model: CoxModel, time: str, event: str, covariates: Sequence[str], strata: str | None = None, ties: str = "efron") -> DataFrame:
+    """Cumulative baseline hazard of one model per stratum and death day."""
+    rows = df.withColumn("__one", F.lit(0)).withColumn("__curve", F.col(strata) if strata else F.lit(0))
+    return baseline_hazard_by_model(rows, {0: model}, time, event, covariates, "__curve", "__one", ties).drop("model")
 
 
-def adjusted_survival_by_model(
-    df: DataFrame, models: dict, hazard: DataFrame, covariates: Sequence[str], model: str, horizon: int | None = 90, max_curve_points: int = 1_000_000
-) -> DataFrame:
-    """Direct-adjusted curves of many models: each model's curves averaged over that model's own rows."""
-    d = df.dropna(subset=[model, *covariates])
-    p = len(covariates)
-    coef = _coefficient_table(df.sparkSession, models, d.schema[model].dataType.simpleString(), p)
-    d = d.join(F.broadcast(coef), F.col(model) == F.col("__model"))
-    lin = F.lit(0.0)
-    for j, c in enumerate(covariates):
-        lin = lin + F.col(f"__b{j}") * F.col(c).cast("double")
-    etas = d.groupBy(F.col(model).alias("model"), lin.alias("eta")).agg(F.count(F.lit(1)).cast("double").alias("cnt"))
-    h = hazard if horizon is None else hazard.filter(F.col("time") <= horizon)
-    pts = h.limit(max_curve_points + 1).toPandas()
-    if len(pts) > max_curve_points:
-        raise CoxError("too many curve points for adjusted survival")
-    by_model = {k: (g.index.to_numpy(), g["cum_hazard"].to_numpy(float)) for k, g in pts.groupby("model")}
-
-    def partial(batches):
-        acc = np.zeros(len(pts))
-        n = {}
-        for b in batches:
-            for k, g in b.groupby("model"):
-                if k not in by_model:
-                    continue
-                idx, hs = by_model[k]
-                acc[idx] += np.exp(-np.outer(hs, np.exp(g["eta"].to_numpy(float)))) @ g["cnt"].to_numpy(float)
-                n[k] = n.get(k, 0.0) + float(g["cnt"].sum())
-        model_of = pts["model"].to_numpy()
-        yield pd.DataFrame({"point": np.arange(len(pts), dtype=np.int32), "s": acc, "n": [n.get(k, 0.0) for k in model_of]})
-
-    sums = etas.mapInPandas(partial, "point int, s double, n double").groupBy("point").agg((F.sum("s") / F.sum("n")).alias("surv"))
-    lookup = df.sparkSession.createDataFrame(
-        [(i, m, s, int(t)) for i, (m, s, t) in enumerate(zip(pts["model"].tolist(), pts["stratum"].tolist(), pts["time"].tolist()))],
-        StructType(
-            [StructField("point", IntegerType()), StructField("model", hazard.schema["model"].dataType),
-             StructField("stratum", hazard.schema["stratum"].dataType), StructField("time", IntegerType())]
-        ),
-    )
-    return F.broadcast(lookup).join(sums, "point").select("model", "stratum", "time", "surv")
+def adjusted_survival(df: DataFrame, model: CoxModel, hazard: DataFrame, covariates: Sequence[str], horizon: int | None = 90) -> DataFrame:
+    """Direct-adjusted survival of one model per stratum and death day."""
+    rows, curves = df.withColumn("__one", F.lit(0)), hazard.withColumn("model", F.lit(0))
+    return adjusted_survival_by_model(rows, {0: model}, curves, covariates, "__one", horizon).drop("model")

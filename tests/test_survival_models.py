@@ -13,6 +13,7 @@ from kohort.operators import cox as cx
 from kohort.operators import significance as sg
 from kohort.operators import survival as sv
 from kohort.plans import analysis_jobs as aj
+from kohort.plans import study
 from tests import numpy_models as nm
 
 
@@ -226,8 +227,6 @@ def test_count_based_tests_equal_row_based_ones(spark, sf001):
 
 
 def test_vaccination_model_matches_numpy(spark, sf001):
-    from kohort.plans import study
-
     rep = {r.term: r for r in study.vaccination_hazard_ratios(spark, sf001).collect()}
     f, terms = study.model_covariates(study.analysis_table(spark, sf001), ["vaccinated"])
     pdf = f.select("followup_days", "hospital_outcome", *terms).dropna().toPandas()
@@ -237,10 +236,50 @@ def test_vaccination_model_matches_numpy(spark, sf001):
     assert {r.effect for r in rep.values()} <= {"Adverse", "Protective", "Inconclusive"}
 
 
-def test_a_million_deaths_on_one_day_are_summed_in_blocks():
-    from kohort.operators.cox import _tied_sums
-
-    shares = np.arange(1_000_000) / 1_000_000
-    left = 3e6 - shares * 1.2e6
-    expected = [np.log(left).sum(), (1 / left).sum(), (shares / left).sum(), (left**-2).sum(), (shares / left**2).sum(), (shares**2 / left**2).sum()]
-    np.testing.assert_allclose(_tied_sums(3e6, 1.2e6, 1_000_000), expected, rtol=1e-9)
+def test_tied_sums_equal_sums_over_single_deaths():
+    """Each sum is compared at the scale with which it enters the score and the information."""
+    days = np.array([[3e6, 1.2e6, 1_000_000], [5.0, 5.0, 1], [40.0, 38.0, 33], [900.0, 900.0, 900], [1e7, 0.5, 3], [1e5, 60.0, 64]])
+    for (risk, tied, deaths), sums in zip(days, np.array(cx.tied_sums(*days.T)).T):
+        c = np.arange(deaths) / deaths
+        left = risk - c * tied
+        expected = [np.log(left).sum(), (1 / left).sum(), (c / left).sum(), (left**-2).sum(), (c / left**2).sum(), (c**2 / left**2).sum()]
+        scale = np.array([1, risk, tied, risk**2, risk * tied, tied**2])
+        np.testing.assert_allclose(sums * scale, expected * scale, rtol=1e-9, atol=1e-10 * deaths)
+
+
+def test_protection_model_and_curves_match_numpy(spark, sf001):
+    t = study.Tables(spark, sf001)
+    f = study.protection_frame(t, study.analysis_table(spark, sf001))
+    full, terms = study.model_covariates(f, [c for c in f.columns if c.startswith("status_")])
+    rows = full.select("followup_days", "hospital_outcome", "status", *terms).dropna().toPandas()
+    time, event = rows["followup_days"].to_numpy(), rows["hospital_outcome"].to_numpy()
+    got = {r["term"]: r["coef"] for r in study.protection_analysis(spark, sf001).collect()}
+    np.testing.assert_allclose([got[x] for x in terms], nm.fit(rows[terms].to_numpy(float), time, event), rtol=1e-5, atol=1e-7)
+
+    x = rows[[c for c in terms if not c.startswith("status_")]].to_numpy(float)
+    levels = sorted(set(rows["status"]))
+    level = rows["status"].map(levels.index).to_numpy()
+    beta = nm.fit(x, time, event, level)
+    hazard = nm.baseline_hazard(beta, x, time, event, level)
+    curves = {(levels.index(r["status"]), r["time"]): r["surv"] for r in study.protection_survival_curves(spark, sf001).collect()}
+    assert set(curves) == {k for k in hazard if k[1] <= 90}
+    for key, surv in curves.items():
+        assert math.isclose(surv, np.exp(-hazard[key] * np.exp(x @ beta)).mean(), rel_tol=1e-6)
+
+
+def test_every_subgroup_model_matches_its_own_numpy_fit(spark, sf001):
+    f = study.eligibility_membership(study.analysis_table(spark, sf001), study.ELIGIBILITY_GROUPS)
+    f, terms = study.model_covariates(f, ["vaccinated"])
+    rows = f.select("min_age", "followup_days", "hospital_outcome", *terms).dropna().toPandas()
+    got = {(r["min_age"], r["term"]): r for r in study.subgroup_survival_study(spark, sf001).collect()}
+    compared = 0
+    for age, group in rows.groupby("min_age"):
+        x = group[terms].to_numpy(float)
+        assert got[age, terms[0]]["n"] == len(group)
+        if np.linalg.matrix_rank(x - x.mean(0)) < len(terms):
+            continue
+        beta = nm.fit(x, group["followup_days"].to_numpy(), group["hospital_outcome"].to_numpy())
+        if np.abs(beta).max() < 5:
+            np.testing.assert_allclose([got[age, t]["coef"] for t in terms], beta, rtol=1e-4, atol=1e-6)
+            compared += 1
+    assert compared
