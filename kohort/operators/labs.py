@@ -1,16 +1,14 @@
 """Laboratory results around the index admission: nearest draws, wide panels, clip limits.
 
-Draws are equi-joined to the patient's single index stay (one row per patient
-on the stay side, so a patient with a huge share of lab rows still yields only
-its own rows) and the picks are aggregates keyed by patient or (patient,
-analyte) with map-side combining.
+Lab rows are reduced to one row per patient and draw day (and analyte) before they
+meet the index stays.  Repeats cannot change a nearest value, and a patient with a
+huge share of the rows reaches the join with no more rows than days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,50 +16,35 @@ from kohort.functions.dates import days_between
 from kohort.operators.lookups import collect_lookup
 
 
-def lab_candidates(index: DataFrame, labs: DataFrame, max_days_after: int = 2, min_days_before: int | None = None) -> DataFrame:
-    """Known-analyte draws of each index stay up to ``max_days_after`` days after admission.
-
-    ``labs`` is the typed lab table (patient_id, draw_date, lab_name, value,
-    value_text, extracted_at).  There is no lower bound unless
-    ``min_days_before`` is given.  Adds ``gap`` = draw minus admission in days.
-    """
+def _near_stays(days: DataFrame, index: DataFrame, max_days_after: int, min_days_before: int | None) -> DataFrame:
+    """Draw days of each index stay within the allowed ``gap`` (draw minus admission, in days)."""
     stays = index.select("patient_id", "stay_id", "admission_date")
-    c = labs.filter(F.col("lab_name").isNotNull() & F.col("draw_date").isNotNull()).join(stays, "patient_id")
-    c = c.withColumn("gap", days_between("admission_date", "draw_date")).filter(F.col("gap") <= max_days_after)
-    if min_days_before is not None:
-        c = c.filter(F.col("gap") >= -min_days_before)
-    return c
+    near = days.join(stays, "patient_id").withColumn("gap", days_between("admission_date", "draw_date")).filter(F.col("gap") <= max_days_after)
+    return near if min_days_before is None else near.filter(F.col("gap") >= -min_days_before)
 
 
-def nearest_draws(candidates: DataFrame) -> DataFrame:
+def nearest_draws(index: DataFrame, labs: DataFrame, max_days_after: int = 2, min_days_before: int | None = None) -> DataFrame:
     """Per stay: all draws of the admission day if there are any, else the single nearest draw.
 
     Nearest is the smallest absolute gap, ties to the later draw, then the
     larger lab name, then the larger raw value, then the later extraction.
-    The per-patient summary is an aggregate (map-side combined, so a patient
-    with a huge share of draws is not one task's whole group) joined back on
-    the patient key; the candidates are kept once for both uses.
+    Repeated rows count once.  Only rows of the chosen day are looked up again.
     """
-    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-    best_key = F.struct(
-        (-F.abs(F.col("gap"))).alias("k0"), F.col("gap").alias("k1"), F.col("lab_name").alias("k2"),
-        F.col("value_text").alias("k3"), F.col("extracted_at").alias("k4"),
-    )
-    summary = candidates.groupBy("patient_id").agg(
-        F.max((F.col("gap") == 0).cast("int")).alias("__same_day"), F.max(best_key).alias("__best")
-    )
-    j = candidates.join(summary, "patient_id")
-    keep = F.when(F.col("__same_day") == 1, F.col("gap") == 0).otherwise(best_key == F.col("__best"))
-    return j.filter(keep).drop("__same_day", "__best")
-
-
-def nearest_per_analyte(candidates: DataFrame) -> DataFrame:
+    known = labs.filter(F.col("lab_name").isNotNull() & F.col("draw_date").isNotNull())
+    last = F.struct("lab_name", "value_text", "extracted_at")
+    days = _near_stays(known.groupBy("patient_id", "draw_date").agg(F.max(last).alias("last")), index, max_days_after, min_days_before)
+    nearest = F.max(F.struct((-F.abs("gap")).alias("near"), "gap", "draw_date", "last")).alias("day")
+    chosen = days.groupBy("patient_id", "stay_id").agg(nearest).select("patient_id", "stay_id", "day.gap", "day.draw_date", "day.last")
+    rows = known.join(chosen, ["patient_id", "draw_date"]).filter((F.col("gap") == 0) | last.eqNullSafe(F.col("last")))
+    return rows.drop("last").distinct()
+
+
+def nearest_per_analyte(index: DataFrame, labs: DataFrame, max_days_after: int = 2, min_days_before: int | None = None) -> DataFrame:
     """Per (stay, analyte): the numeric value nearest admission, ties to the later draw, then the smaller value."""
-    numeric = candidates.filter(F.col("value").isNotNull())
-    pick = F.min(F.struct(F.abs(F.col("gap")).alias("k0"), (-F.col("gap")).alias("k1"), F.col("value").alias("v")))
-    return numeric.groupBy("patient_id", "stay_id", "lab_name").agg(pick.alias("__p")).select(
-        "patient_id", "stay_id", "lab_name", F.col("__p.v").alias("value")
-    )
+    numeric = labs.filter(F.col("lab_name").isNotNull() & F.col("draw_date").isNotNull() & F.col("value").isNotNull())
+    days = _near_stays(numeric.groupBy("patient_id", "lab_name", "draw_date").agg(F.min("value").alias("value")), index, max_days_after, min_days_before)
+    nearest = F.min(F.struct(F.abs("gap").alias("near"), (-F.col("gap")).alias("later"), "value")).alias("day")
+    return days.groupBy("patient_id", "stay_id", "lab_name").agg(nearest).select("patient_id", "stay_id", "lab_name", "day.value")
 
 
 def lab_names(analytes: DataFrame) -> list[str]:

@@ -58,12 +58,13 @@ def ingest_chronic_conditions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_labs(labs: DataFrame, analytes: DataFrame) -> DataFrame:
-    """Distinct lab rows with trimmed analyte, its lab column name and the parsed value."""
+    """Lab rows with trimmed analyte, its lab column name and the parsed value."""
     a = maybe_broadcast(analytes.select(F.col("analyte_desc").alias("__a"), "lab_name"))
-    d = labs.distinct().withColumn("analyte", trimmed("analyte_desc"))
+    d = labs.withColumn("analyte", trimmed("analyte_desc"))
     return d.join(a, F.col("analyte") == F.col("__a"), "left").select(
         "patient_id",
         ymd_date("draw_date").alias("draw_date"),
+        "analyte_desc",
         "analyte",
         "lab_name",
         decimal_comma_value("value_text").alias("value"),
@@ -75,7 +76,7 @@ def typed_labs(labs: DataFrame, analytes: DataFrame) -> DataFrame:
 def ingest_lab_results(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lab rows, analyte mapped to its lab column, decimal-comma values parsed."""
     t = Tables(spark, root)
-    return typed_labs(t.lab_results, t.analytes).select(
+    return typed_labs(t.lab_results.distinct(), t.analytes).select(
         "patient_id", "draw_date", "analyte", "lab_name", "value",
         F.col("value").isNotNull().cast("int").alias("is_numeric"), "extracted_at",
     )

@@ -86,8 +86,7 @@ def cohort(t: Tables, with_labs: bool = False, max_missing_pct: float = COVERAGE
 
 def _admission_panel(t: Tables, idx: DataFrame) -> DataFrame:
     names = lb.lab_names(t.analytes)
-    cands = lb.lab_candidates(idx.select("patient_id", "stay_id", "admission_date"), typed_labs(t.lab_results, t.analytes))
-    return lb.pivot_panel(lb.nearest_per_analyte(cands), names)
+    return lb.pivot_panel(lb.nearest_per_analyte(idx, typed_labs(t.lab_results, t.analytes)), names)
 
 
 def _cohort_columns(df: DataFrame) -> DataFrame:
@@ -277,12 +276,12 @@ def nearest_labs(spark: SparkSession, root: str) -> DataFrame:
     """Draws nearest each index admission: all of the admission day, else the single nearest draw."""
     t = Tables(spark, root)
     idx, labs = _index_and_labs(t)
-    return lb.nearest_draws(lb.lab_candidates(idx, labs)).select("patient_id", "stay_id", "draw_date", "lab_name", "value")
+    return lb.nearest_draws(idx, labs).select("patient_id", "stay_id", "draw_date", "lab_name", "value")
 
 
 def _per_analyte(t: Tables) -> DataFrame:
     idx, labs = _index_and_labs(t)
-    return lb.nearest_per_analyte(lb.lab_candidates(idx, labs))
+    return lb.nearest_per_analyte(idx, labs)
 
 
 def lab_panel_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +303,7 @@ def lab_clip_limits(spark: SparkSession, root: str, coverage: float = 0.95) -> D
 def lab_value_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of each analyte over the whole extract (rank error about 1/accuracy)."""
     t = Tables(spark, root)
-    v = typed_labs(t.lab_results, t.analytes).filter(F.col("lab_name").isNotNull() & F.col("value").isNotNull())
+    v = typed_labs(t.lab_results.distinct(), t.analytes).filter(F.col("lab_name").isNotNull() & F.col("value").isNotNull())
     q = F.percentile_approx("value", [0.5, 0.95], accuracy)
     return v.groupBy("lab_name").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "lab_name", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95")

@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from kohort.sources.storage import read_exported
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -91,26 +93,13 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    sep: str = "|",
-    rename: dict[str, str] | None = None,
-    encoding: str = "UTF-8",
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "|", rename: dict[str, str] | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Read a delimited text extract with a header row and a declared schema.
 
-    The header names are replaced by the schema's names in order; ``rename``
-    then maps them to the names used downstream.
+    Quoted text may hold separators, quotes and line breaks; an empty quoted
+    field is an empty string, an empty bare one NULL.  The header names are
+    replaced by the schema's names in order; ``rename`` then maps them to the
+    names used downstream.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .schema(schema)
-        .csv(path)
-    )
+    df = read_exported(spark, path, schema, sep, encoding)
     return df.withColumnsRenamed(rename) if rename else df

@@ -108,7 +108,7 @@ def export_table(df: DataFrame, path: str, sep: str = ",", quote_text: bool = Tr
     df.select(line).mapInPandas(with_header, "value string").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
-def read_exported(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+def read_exported(spark: SparkSession, path: str, schema: StructType, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """Read a table written by :func:`export_table` back with its declared schema.
 
     An empty quoted field is an empty string and an empty unquoted one is NULL.
@@ -117,6 +117,7 @@ def read_exported(spark: SparkSession, path: str, schema: StructType, sep: str =
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
+        .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
