@@ -7,7 +7,9 @@ prefix to the depth at which sets at the threshold meet in some tree with the
 target recall.  Subtrees that stay small are compared in full; in larger ones
 every set is compared with the subtree's first and last member at each depth,
 which links a group of copies without listing its pairs.  Candidates are verified
-on the exact sets, and links are joined to classes.
+on the exact sets, and links are joined to classes.  In large subtrees that still
+hold several classes, the sets outside the largest class are then compared with
+all members, so no class stays apart from one that it has a link to.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ TREES = 16
 DEPTH = 8
 RECALL = 0.995
 SMALL = 12
+CELL_SETS = 1024
+CELL_SHINGLES = 500_000
 SEEDS = mixed(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -83,8 +87,8 @@ def prefixes(batches: Iterator[pa.RecordBatch], depths: list[int]) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "prefix", "depth"])
 
 
-def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Pairs of nodes, smaller first, that share a prefix in the forest."""
+def candidates(sets: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs of nodes, smaller first, that share a prefix in the forest, and the members of its large subtrees."""
     least = least_depth(similarity, recall)
     spread = lambda rows, depths: rows.select("node", "sign").mapInArrow(lambda b: prefixes(b, depths), "node long, prefix long, depth int")
     subtrees = lambda rows: rows.groupBy("prefix").agg(F.count("*").alias("size"), F.min("node").alias("first"), F.max("node").alias("last")).filter("size > 1")
@@ -96,7 +100,79 @@ def candidates(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     deeper = spread(sets.join(large.select("node").distinct(), "node", "left_semi"), list(range(least + 1, DEPTH + 1)))
     ends = large.select("node", "first", "last").unionByName(spread_join(deeper, subtrees(deeper), ["prefix"]).select("node", "first", "last"))
     ends = ends.select("node", F.explode(F.array("first", "last")).alias("other")).filter("node != other")
-    return pairs.unionByName(ends.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))).distinct()
+    pairs = pairs.unionByName(ends.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))).distinct()
+    return pairs, large.select("prefix", "node")
+
+
+def shingle_table(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The exact shingle set, as sorted digests, of each of ``nodes``."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            rows = [v.tobytes() for v in shingle_sets(batch.column("text"), size)]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(rows, pa.binary())], ["node", "shingles"])
+
+    return written(texts.join(nodes.distinct(), "node").select("node", "text").mapInArrow(digests, "node long, shingles binary"), "shingles")
+
+
+def shared_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set of ``one`` with every set of ``two``."""
+    common = np.intersect1d(np.concatenate(one), np.concatenate(two))
+    counts = np.zeros((len(one), len(two)), np.float32)
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(v) for v in sets])
+        found = np.isin(values, common)
+        at = np.searchsorted(common, values[found])
+        order = np.argsort(at, kind="stable")
+        return at[order], owner[found][order]
+
+    sides = [(*places(sets), len(sets)) for sets in (one, two)]
+    for start in range(0, len(common), CELL_SETS):
+        parts = []
+        for at, owner, n in sides:
+            low, high = np.searchsorted(at, [start, start + CELL_SETS])
+            part = np.zeros((n, CELL_SETS), np.float32)
+            part[owner[low:high], at[low:high] - start] = 1
+            parts.append(part)
+        counts += parts[0] @ parts[1].T
+    return counts
+
+
+def links_between_classes(members: DataFrame, classes: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links that join different classes within the large subtrees, on the exact sets.
+
+    Sets outside the largest class of a subtree are compared with all its members,
+    in cells of bounded size.  Each gives one link to every class it belongs to.
+    """
+    rows = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")).join(nodes.select("node", "n"), "node")
+    sizes = rows.groupBy("prefix", "root").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"))
+    subtrees = sizes.groupBy("prefix").agg(F.max(F.struct("sets", "shingles", "root")).alias("main"), F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles"))
+    blocks = lambda sets, shingles: F.ceil(F.greatest(sets / CELL_SETS, shingles / CELL_SHINGLES))
+    subtrees = subtrees.filter("sets > main.sets").select(
+        "prefix", F.col("main.root").alias("main"), blocks(F.col("sets"), F.col("shingles")).alias("columns"),
+        blocks(F.col("sets") - F.col("main.sets"), F.col("shingles") - F.col("main.shingles")).alias("rows"),
+    )
+    rows = written(spread_join(rows.select("prefix", "node", "root"), subtrees, ["prefix"]), "open-subtrees")
+    block = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    few = rows.filter("root != main").withColumn("row", block("rows")).withColumn("column", every("columns")).withColumn("few", F.lit(True))
+    whole = rows.withColumn("row", every("rows")).withColumn("column", block("columns")).withColumn("few", F.lit(False))
+    cells = few.unionByName(whole).join(shingle_table(texts, rows.select("node"), size), "node")
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        one, two = cell[cell["few"]], cell[~cell["few"]]
+        if one.empty or two.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        a, b = ([np.frombuffer(v, np.uint64) for v in side["shingles"]] for side in (one, two))
+        both = shared_counts(a, b).astype(float)
+        union = np.array([len(v) for v in a])[:, None] + np.array([len(v) for v in b]) - both
+        x, y = np.nonzero((both >= similarity * union) & (one["root"].to_numpy()[:, None] != two["root"].to_numpy()))
+        found = pd.DataFrame({"x": one["node"].to_numpy()[x], "y": two["node"].to_numpy()[y], "root": two["root"].to_numpy()[y]}).drop_duplicates(["x", "root"])
+        return pd.DataFrame({"a": found[["x", "y"]].min(axis=1), "b": found[["x", "y"]].max(axis=1)})
+
+    found = cells.select("prefix", "row", "column", "few", "node", "root", "shingles").groupBy("prefix", "row", "column").applyInPandas(compare, "a long, b long")
+    return written(found.distinct(), "links")
 
 
 def agreeing(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -117,11 +193,6 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
     The sets of the first side are sent once to each distinct partner, as digests.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            rows = [v.tobytes() for v in shingle_sets(batch.column("text"), size)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(rows, pa.binary())], ["node", "shingles"])
-
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             kept = []
@@ -131,8 +202,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
                 kept.append(both >= similarity * (len(a) + len(b) - both))
             yield frame.loc[kept, ["a", "b"]]
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = written(texts.join(nodes, "node").select("node", "text").mapInArrow(digests, "node long, shingles binary"), "shingles")
+    sets = shingle_table(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), size)
     side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInPandas(compare, "a long, b long")
 
@@ -175,11 +245,16 @@ def similar_classes(
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     sets = nodes.select("document", "node").join(words.select("document", "sign").dropDuplicates(["document"]), "document")
     signs = written(sets.select("node", "sign"), "signatures")
-    pairs = agreeing(candidates(signs, similarity, recall), signs, similarity - 0.16)
-    texts = keys.select("document", "text").join(nodes.select("document", "node"), "document")
-    links = written(verified(written(pairs, "pairs"), texts.dropDuplicates(["node"]), shingle, similarity), "links")
+    pairs, members = candidates(signs, similarity, recall)
+    texts = keys.select("document", "text").join(nodes.select("document", "node"), "document").dropDuplicates(["node"])
+    pairs = written(agreeing(pairs, signs, similarity - 0.16), "pairs")
+    links = written(verified(pairs, texts, shingle, similarity), "links")
+    classes = components(links)
+    more = links_between_classes(members, classes, nodes, texts, shingle, similarity)
+    classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    links = links.unionByName(more).distinct()
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    roots = nodes.join(components(links), "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = nodes.join(classes, "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     heads = roots.groupBy("root").agg(F.min("document").alias("head"))
     classes = spread_join(roots, heads, ["root"]).select("n", "one", "two", "head", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
     full = spread_join(words.select("document", "n", "one", "two"), classes, ["n", "one", "two"]).select("document", "head", "n_links")

@@ -94,6 +94,26 @@ def test_near_duplicates_are_classes(docs, rows, none):
     assert near_duplicates.similar_classes(none).count() == 0
 
 
+def test_large_group_of_near_copies_has_the_classes_of_all_pairs(spark):
+    """Copies with a few or many changed words: some are similar to single members of the group only."""
+    pick, texts = random.Random(11), []
+    for i in range(150):
+        copy = BASE.split()
+        for at in pick.sample(range(200), pick.choice([1, 2, 4, 5, 6])):
+            copy[at] = f"new{pick.randint(0, 10**6)}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if want[a] != want[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.similar_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want and 1 < len(set(want)) < len(texts)
+
+
 def test_repeated_lines_go_and_offsets_fit(docs, rows, none):
     got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[5]["text"] == rows[5][1] and got[6]["text"] == "" and got[8]["text"] is None
