@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from kohort.llm import decontamination, jobs, line_dedup, near_duplicates, packing, quality
 from kohort.llm.tables import written
 
-KEY = F.struct(F.col("doc_id").alias("id"), F.hash("text").alias("hash"))
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """Each row as a whole under ``all``, and ``document``, the operators' key of id and text."""
+    key = F.struct(F.col("doc_id").alias("id"), F.hash("text").alias("hash"))
+    return docs.select(F.struct(*docs.columns).alias("all"), key.alias("document"))
 
 
 def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document is in ``verdicts``."""
-    key = docs.select(F.struct(*docs.columns).alias("all"), KEY.alias("document"))
-    return key.join(verdicts.select("document"), "document", "left_semi").select("all.*")
+    return with_key(docs).join(verdicts.select("document"), "document", "left_semi").select("all.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +32,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest-ranked document of each class of near-duplicates, and one row of it."""
     firsts = near_duplicates.similar_classes(docs).filter("first").select("document").distinct()
-    key = docs.select(F.struct(*docs.columns).alias("all"), KEY.alias("document"))
-    return key.join(firsts, "document").dropDuplicates(["document"]).select("all.*")
+    return with_key(docs).join(firsts, "document").dropDuplicates(["document"]).select("all.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
