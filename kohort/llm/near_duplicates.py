@@ -9,7 +9,8 @@ every set is compared with the subtree's first and last member at each depth,
 which links a group of copies without listing its pairs.  Candidates are verified
 on the exact sets, and links are joined to classes.  In large subtrees that still
 hold several classes, the sets outside the largest class are then compared with
-all members, so no class stays apart from one that it has a link to.
+all members, so no class stays apart from one that it has a link to.  Links are
+counted last, over all pairs within each class and in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kohort.llm.tables import keyed, spread_join, written
@@ -116,8 +117,15 @@ def shingle_table(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 
 
 def shared_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of every set of ``one`` with every set of ``two``."""
-    common = np.intersect1d(np.concatenate(one), np.concatenate(two))
+    """Size of the intersection of every set of ``one`` with every set of ``two``.
+
+    If both are the same list, the sizes of sets with themselves are left out.
+    """
+    if one is two:
+        values, times = np.unique(np.concatenate(one), return_counts=True)
+        common = values[times > 1]
+    else:
+        common = np.intersect1d(np.concatenate(one), np.concatenate(two))
     counts = np.zeros((len(one), len(two)), np.float32)
 
     def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +147,12 @@ def shared_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def links_between_classes(members: DataFrame, classes: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+def blocks(sets: Column, shingles: Column) -> Column:
+    """Number of blocks into which so many sets with so many shingles are dealt."""
+    return F.ceil(F.greatest(sets / CELL_SETS, shingles / CELL_SHINGLES))
+
+
+def links_between_classes(members: DataFrame, classes: DataFrame, nodes: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """Links that join different classes within the large subtrees, on the exact sets.
 
     Sets outside the largest class of a subtree are compared with all its members,
@@ -148,7 +161,6 @@ def links_between_classes(members: DataFrame, classes: DataFrame, nodes: DataFra
     rows = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")).join(nodes.select("node", "n"), "node")
     sizes = rows.groupBy("prefix", "root").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"))
     subtrees = sizes.groupBy("prefix").agg(F.max(F.struct("sets", "shingles", "root")).alias("main"), F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles"))
-    blocks = lambda sets, shingles: F.ceil(F.greatest(sets / CELL_SETS, shingles / CELL_SHINGLES))
     subtrees = subtrees.filter("sets > main.sets").select(
         "prefix", F.col("main.root").alias("main"), blocks(F.col("sets"), F.col("shingles")).alias("columns"),
         blocks(F.col("sets") - F.col("main.sets"), F.col("shingles") - F.col("main.shingles")).alias("rows"),
@@ -158,7 +170,7 @@ def links_between_classes(members: DataFrame, classes: DataFrame, nodes: DataFra
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     few = rows.filter("root != main").withColumn("row", block("rows")).withColumn("column", every("columns")).withColumn("few", F.lit(True))
     whole = rows.withColumn("row", every("rows")).withColumn("column", block("columns")).withColumn("few", F.lit(False))
-    cells = few.unionByName(whole).join(shingle_table(texts, rows.select("node"), size), "node")
+    cells = few.unionByName(whole).join(shingles, "node")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         one, two = cell[cell["few"]], cell[~cell["few"]]
@@ -175,6 +187,36 @@ def links_between_classes(members: DataFrame, classes: DataFrame, nodes: DataFra
     return written(found.distinct(), "links")
 
 
+def link_counts(classes: DataFrame, nodes: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Number of similar sets of every node in a class; as links join classes, all of them are in its own.
+
+    The members of a class are dealt into blocks, and each two blocks are compared
+    in a cell that returns one count for each set, not the pairs.
+    """
+    rows = nodes.select("node", "n").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = rows.groupBy("root").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles")).filter("sets > 1")
+    sizes = sizes.select("root", "sets", blocks(F.col("sets"), F.col("shingles")).alias("blocks"))
+    rows = written(spread_join(rows.select("node", "root"), sizes, ["root"]), "class-members")
+    dealt = rows.filter("sets > 2").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    cells = dealt.join(shingles, "node").withColumn("other", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+    def count(cell: pd.DataFrame) -> pd.DataFrame:
+        sets, block = [np.frombuffer(v, np.uint64) for v in cell["shingles"]], cell["block"].to_numpy()
+        lengths, found, inner = np.array([len(v) for v in sets]), np.zeros(len(sets), np.int64), cell["low"].iloc[0] == cell["high"].iloc[0]
+        a, b = (np.flatnonzero(block == cell[side].iloc[0]) for side in ("low", "high"))
+        if len(a) and len(b):
+            both = shared_counts(sets, sets) if inner else shared_counts([sets[i] for i in a], [sets[i] for i in b])
+            similar = (both >= similarity * (lengths[a][:, None] + lengths[b] - both.astype(float))) & (a[:, None] != b)
+            found[a] += similar.sum(1)
+            found[b] += 0 if inner else similar.sum(0)
+        return pd.DataFrame({"node": cell["node"], "n_links": found})
+
+    counted = cells.select("root", "low", "high", "block", "node", "shingles").groupBy("root", "low", "high").applyInPandas(count, "node long, n_links long")
+    counted = counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return rows.filter("sets = 2").select("node", F.lit(1).cast("long").alias("n_links")).unionByName(counted)
+
+
 def agreeing(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Keep pairs whose signatures agree in at least a share ``least`` of the minima."""
 
@@ -187,7 +229,7 @@ def agreeing(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sign_a", "sign_b").mapInArrow(estimated, "a long, b long")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+def verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
     """Pairs whose exact shingle sets have a Jaccard similarity of at least ``similarity``.
 
     The sets of the first side are sent once to each distinct partner, as digests.
@@ -202,8 +244,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
                 kept.append(both >= similarity * (len(a) + len(b) - both))
             yield frame.loc[kept, ["a", "b"]]
 
-    sets = shingle_table(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), size)
-    side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
+    side = lambda c: shingles.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInPandas(compare, "a long, b long")
 
 
@@ -233,8 +274,8 @@ def similar_classes(
     Documents with equal shingle sets are one node; verified links join nodes to
     classes.  Returns document (key of id and text), doc_id, ``class_id`` (the
     smallest document id in the class), ``first`` (whether the row is the one to
-    keep: smallest id, then smallest hash of the text) and ``n_links``, the
-    verified links of the document's node to other nodes.  Texts without words are
+    keep: smallest id, then smallest hash of the text) and ``n_links``, the number
+    of other nodes in the class whose sets are similar to the document's own.  Texts without words are
     classes of their own.  One row per input row.
     """
     keys = keyed(docs, id_col, text_col)
@@ -248,12 +289,11 @@ def similar_classes(
     pairs, members = candidates(signs, similarity, recall)
     texts = keys.select("document", "text").join(nodes.select("document", "node"), "document").dropDuplicates(["node"])
     pairs = written(agreeing(pairs, signs, similarity - 0.16), "pairs")
-    links = written(verified(pairs, texts, shingle, similarity), "links")
-    classes = components(links)
-    more = links_between_classes(members, classes, nodes, texts, shingle, similarity)
+    shingles = shingle_table(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(members.select("node")), shingle)
+    classes = components(verified(pairs, shingles, similarity))
+    more = links_between_classes(members, classes, nodes, shingles, similarity)
     classes = components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
-    links = links.unionByName(more).distinct()
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    counts = link_counts(classes, nodes, shingles, similarity)
     roots = nodes.join(classes, "node", "left").join(counts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     heads = roots.groupBy("root").agg(F.min("document").alias("head"))
     classes = spread_join(roots, heads, ["root"]).select("n", "one", "two", "head", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))

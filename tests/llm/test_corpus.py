@@ -114,6 +114,23 @@ def test_large_group_of_near_copies_has_the_classes_of_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == want and 1 < len(set(want)) < len(texts)
 
 
+@pytest.mark.parametrize("cell", [near_duplicates.CELL_SETS, 16])
+def test_links_of_a_large_group_are_all_counted(spark, monkeypatch, cell):
+    """Every text counts all its similar partners, whether its group fills one cell or many."""
+    monkeypatch.setattr(near_duplicates, "CELL_SETS", cell)
+    pick, texts = random.Random(5), []
+    for i in range(60):
+        copy = BASE.split()
+        for at in pick.sample(range(200), pick.choice([1, 2, 3, 4])):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for t in texts]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    docs = spark.createDataFrame([*enumerate(texts), (60, texts[0]), (61, "alone")], "doc_id long, text string")
+    got = {r["doc_id"]: r["n_links"] for r in near_duplicates.similar_classes(docs).collect()}
+    assert [got[i] for i in range(62)] == [*want, want[0], 0] and 12 < max(want) and min(want) < 59
+
+
 def test_repeated_lines_go_and_offsets_fit(docs, rows, none):
     got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[5]["text"] == rows[5][1] and got[6]["text"] == "" and got[8]["text"] is None
