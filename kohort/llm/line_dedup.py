@@ -1,8 +1,9 @@
 """Remove lines that an earlier document or line already has.
 
 Lines are compared by the digest of their words, so case, spacing and
-punctuation do not matter.  Of equal lines the one in the lowest-ranked document
-(by id), and there the first, stays.
+punctuation do not matter.  Short lines are compared in runs: a passage of many
+short lines is as much a repeat as one long line.  Of equal lines or runs the one in
+the lowest-ranked document (by id), and there the first, stays.
 """
 
 from __future__ import annotations
@@ -21,8 +22,30 @@ LEAST_WORDS = 20
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
+def line_runs(first: np.ndarray, last: np.ndarray, new: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of every long line and of the shortest runs of short lines with ``least`` words.
+
+    Lines are given by their first word and the one behind their last; ``new``
+    marks those that start a text.  A run starts and one ends at every short line
+    with words, so each line of a longer repeated run is in a repeated shortest one.
+    """
+    size = last - first
+    long, lines = size >= least, np.arange(len(size))
+    breaks = new | long
+    breaks[1:] |= long[:-1]
+    part = np.cumsum(breaks)
+    short = lines[(size > 0) & ~long]
+    ends = np.searchsorted(last, first[short] + least)
+    begins = np.searchsorted(first, last[short] - least, "right") - 1
+    ahead = part[np.minimum(ends, len(size) - 1)] == part[short]
+    ahead &= ends < len(size)
+    back = (begins >= 0) & (part[begins] == part[short])
+    runs = np.stack([np.concatenate([lines[long], short[ahead], begins[back]]), np.concatenate([lines[long], ends[ahead], short[back]])])
+    return tuple(np.unique(runs, axis=1))
+
+
 def line_digests(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Byte range and two digests of every line of at least ``least`` words."""
+    """Byte range and two digests of every line, or run of short lines, of at least ``least`` words."""
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         starts, ends = word_spans(data, offsets)
@@ -30,36 +53,52 @@ def line_digests(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
         cuts = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
         begins, stops = cuts[:-1], cuts[1:]
         first, last = np.searchsorted(starts, begins), np.searchsorted(starts, stops)
-        long = np.flatnonzero(last - first >= least)
-        row = np.searchsorted(offsets, begins[long], "right") - 1
+        top, bottom = line_runs(first, last, np.isin(begins, offsets), least)
+        row = np.searchsorted(offsets, begins[top], "right") - 1
         columns = [
             batch.column("document").take(pa.array(row)),
-            pa.array(begins[long] - offsets[row]),
-            pa.array(stops[long] - offsets[row]),
-            pa.array(Rolling(words).digests(first[long], last[long]).view(np.int64)),
-            pa.array(Rolling(words ^ (words >> np.uint64(7))).digests(first[long], last[long]).view(np.int64)),
+            pa.array(begins[top] - offsets[row]),
+            pa.array(stops[bottom] - offsets[row]),
+            pa.array(Rolling(words).digests(first[top], last[bottom]).view(np.int64)),
+            pa.array(Rolling(words ^ (words >> np.uint64(7))).digests(first[top], last[bottom]).view(np.int64)),
         ]
         yield pa.RecordBatch.from_arrays(columns, ["document", "start", "end", "digest", "second"])
 
 
+def single_lines(data: bytes, runs: list[dict[str, int]]) -> list[dict[str, int]]:
+    """The lines of sorted runs, which may overlap, each once."""
+    lines, at = [], 0
+    for run in runs:
+        at = max(at, run["start"])
+        while at < run["end"]:
+            end = data.find(b"\n", at) + 1 or len(data)
+            lines.append({"start": at, "end": end})
+            at = end
+    return lines
+
+
 def without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the lines of ``spans`` from the text, and list them one by one."""
     for batch in slices(batches, "text"):
         texts, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
         for i, (text, cuts) in enumerate(zip(texts, spans)):
             if cuts:
                 data, parts, at = text.encode(), [], 0
-                for cut in cuts:
+                spans[i] = single_lines(data, cuts)
+                for cut in spans[i]:
                     parts.append(data[at : cut["start"]])
                     at = cut["end"]
                 kept = b"".join([*parts, data[at:]])
                 texts[i] = (kept[:-1] if at == len(data) and kept.endswith(b"\n") else kept).decode()
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        yield batch.set_column(batch.schema.get_field_index("spans"), "spans", pa.array(spans, batch.schema.field("spans").type))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated lines cut from the text, and ``spans``, the byte ranges removed from the original.
 
-    Lines under ``least_words`` words stay.  All other columns pass through.  A
+    Lines under ``least_words`` words stay, unless they stand in a run of short lines
+    that repeats and has as many words.  All other columns pass through.  A
     null text stays null; rows that are equal in id and text are one document
     and keep the same lines.
     """
