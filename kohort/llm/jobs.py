@@ -16,7 +16,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def token_ranks() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names on every executor."""
+    """The vocabulary file in the folder that TOKENIZER_DIR names on every executor; its JSON file lies beside it."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 

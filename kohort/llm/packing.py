@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -32,12 +33,14 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def load_encoder(path: str):
-    """A byte-level encoder from a file of token ranks; special strings in a text are ordinary text."""
+    """A byte-level encoder from a file of token ranks, with the added tokens of the tokenizer's JSON file beside it."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut_points(n: int, capacity: int, piece: int) -> np.ndarray:
@@ -58,7 +61,8 @@ def token_pieces(
 ) -> DataFrame:
     """Pieces of every document: id, start, length, CRC-32 of the ids, the document's tokens.
 
-    ``ranks_path`` must exist on every executor.  A null text is an empty one,
+    ``ranks_path`` and the JSON file of the same name must exist on every executor.
+    An added token in a text, such as an end mark, is one token.  A null text is an empty one,
     which leaves the separator alone; repeated rows are documents of their own.
     With ``tokens`` the ids themselves come along as an array column.
     """
@@ -70,7 +74,7 @@ def token_pieces(
                 part = batch.slice(at, 256)
                 rows, starts, lengths, checks, totals, ids = [], [], [], [], [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
-                    encoded = np.array([*encoder.encode_ordinary(text or ""), separator], "<u4")
+                    encoded = np.array([*encoder.encode(text or "", allowed_special="all"), separator], "<u4")
                     cuts = cut_points(len(encoded), capacity, piece)
                     for start, end in zip(cuts[:-1], cuts[1:]):
                         rows.append(row)
