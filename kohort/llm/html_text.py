@@ -27,21 +27,25 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|ifra
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HOLDERS = set("article aside blockquote body details dialog div fieldset figure footer form head header main menu nav ol section table title ul".split())
 FURNITURE = set("aside dialog footer form head header menu nav select button title".split())
+#: A furniture word in a name, unless the name tells what an element has or lacks, such as has-sidebar.
 FURNITURE_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)\b",
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![\w-])(?!(?:\w+-+)*(?:has|have|no|with|without)-)(?:\w+-+)*(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)\b",
     re.I,
 )
 
 
 def page_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """Text, words, words in links, and whether each block is in page furniture and in the article."""
-    blocks, parts, linked, stack, link, at = [], [], 0, [], False, 0
+    """Text, words, words in links, and whether each block is in page furniture and in the article.
+
+    The page itself is no furniture, nor is what wraps its main part or first
+    article, whatever its name, or a form around the page's heading.
+    """
+    blocks, parts, linked, stack, link, at, articles = [], [], 0, [], False, 0, 0
 
     def close() -> None:
         nonlocal parts, linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            names = {name for name, _ in stack}
-            blocks.append((text, text.count(" ") + 1, linked, any(f for _, f in stack), bool(names & {"article", "main"})))
+            blocks.append((text, text.count(" ") + 1, linked, [*stack], any(name in ("article", "main") for name, _ in stack)))
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -68,12 +72,19 @@ def page_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             continue
         if stack and stack[-1][0] == name == "p":
             stack.pop()
-        furniture = name in FURNITURE or bool(FURNITURE_NAME.search(token[4]))
+        articles += name == "article"
+        if name == "main" or name == "article" and articles == 1:
+            wrappers = [element for element in stack if element[0] == "form" or element[0] not in FURNITURE]
+        else:
+            wrappers = [element for element in stack if element[0] == "form"] if name == "h1" else []
+        for element in wrappers:
+            element[1] = False
+        furniture = name in FURNITURE or name not in ("html", "body", "main") and bool(FURNITURE_NAME.search(token[4]))
         if name in HOLDERS or furniture:
-            stack.append((name, furniture))
+            stack.append([name, furniture])
     add(page[at:])
     close()
-    return blocks
+    return [(text, words, linked, any(f for _, f in around), inside) for text, words, linked, around, inside in blocks]
 
 
 def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
