@@ -31,7 +31,7 @@ SEQUENCES = 1 << 20
 LANDMARKS = 512
 TRAINING_DOCS = 6000
 TRAINING_WORDS = 6000
-LEAST_TOXIC = 0.015
+CHANCE = 1.0
 COST = 1e3
 MINING_ROUNDS = 4
 
@@ -124,8 +124,9 @@ def worst_words(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarra
 def word_machine(labelled: DataFrame, most: int) -> tuple[np.ndarray, float] | None:
     """Sequence weights and bias from a bounded sample of labelled texts, or nothing if no word marks toxic ones.
 
-    A word marks toxic texts if a share of at least ``LEAST_TOXIC`` have it, four
-    or more, and at most a twentieth as large a share of the clean ones do.  Other
+    A word marks toxic texts if four or more have it, at most a twentieth as large
+    a share of the clean ones do, and its counts are significant: by the Chernoff
+    bound on the binomial tail, at most ``CHANCE`` of all words tested pass by luck.  Other
     words of clean texts stand against them, at first frequent and random ones,
     then in each round also those that the machine took for toxic.
     """
@@ -133,8 +134,13 @@ def word_machine(labelled: DataFrame, most: int) -> tuple[np.ndarray, float] | N
     count = lambda c: F.coalesce(F.sum(F.when(c, 1)), F.lit(0))
     totals = labelled.agg(count(F.col("toxic") == 1).alias("bad"), count(F.col("toxic") == 0).alias("good")).first()
     counts = words.groupBy("word").agg(count(F.col("toxic") == 1).alias("bad"), count(F.col("toxic") == 0).alias("good"))
-    marks = (F.col("bad") >= max(4, LEAST_TOXIC * totals["bad"])) & (F.col("good") * max(1, totals["bad"]) * 20 <= F.col("bad") * max(1, totals["good"]))
-    vocabulary = written(counts.withColumn("marks", marks), "vocabulary")
+    vocabulary = written(counts, "vocabulary")
+    tested = vocabulary.filter("bad + good >= 4").count()
+    share = max(1, totals["bad"]) / max(2, totals["bad"] + totals["good"])
+    excess = lambda n, part: F.when(n > 0, n * F.log(n / ((F.col("bad") + F.col("good")) * part))).otherwise(0.0)
+    significant = excess(F.col("bad"), share) + excess(F.col("good"), 1 - share) >= float(np.log(max(1, tested) / CHANCE))
+    rare = F.col("good") * max(1, totals["bad"]) * 20 <= F.col("bad") * max(1, totals["good"])
+    vocabulary = vocabulary.withColumn("marks", (F.col("bad") >= 4) & rare & significant)
     clean = vocabulary.filter("good > 0 and not marks")
     order = F.xxhash64("word")
     top = lambda rows, *by: {r["word"]: max(r["good"], r["bad"]) for r in rows.orderBy(*by, order).limit(most // 3).collect()}
