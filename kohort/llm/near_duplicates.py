@@ -2,9 +2,9 @@
 
 Every distinct shingle set gets a signature, read as ``TREES`` labels of
 ``DEPTH`` minima each.  Sorted labels are a prefix tree: two similar sets share
-long prefixes in some tree.  Matching starts from whole labels and shortens the
-prefix to the depth at which sets at the threshold meet in some tree with the
-target recall.  Subtrees that stay small are compared in full; in larger ones
+long prefixes in some tree.  Sets are matched at one fixed depth, the longest prefix
+at which sets at the threshold meet in some tree with the target recall; longer
+prefixes only thin out the comparisons in large subtrees.  Subtrees that stay small are compared in full; in larger ones
 every set is compared with the subtree's first and last member at each depth,
 which links a group of copies without listing its pairs.  Candidates are verified
 on the exact sets, and links are joined to classes.  In large subtrees that still
