@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kohort.llm import decontamination, html_text, language, line_dedup, near_duplicates, packing, quality, suffix_dedup, toxicity, warc
+from kohort.llm import alignment, decontamination, fingerprints, html_text, language, line_dedup, near_duplicates, packing, quality, suffix_dedup, toxicity, warc
 from kohort.sources.storage import new_output_path
 
 
@@ -20,6 +20,11 @@ def token_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def token_pieces() -> str:
+    """The sentence-piece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def held_out(folds: int, fold: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
@@ -86,3 +91,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of each document's tokens in training sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, root, "documents"), token_ranks())
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Groups in which two tokenizers cut each document, and how usual the corpus finds their links."""
+    aligned = alignment.align_texts(table(spark, root, "documents"), token_ranks(), token_pieces())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of documents that fingerprints few bits apart join."""
+    groups = fingerprints.fingerprint_groups(table(spark, root, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
