@@ -144,14 +144,16 @@ def dechunked(body: bytes) -> bytes:
 RECORD = "record_id string, origin_id string, type string, refers_to string, digest string, segment int, total long, block binary"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per WARC record of the archives under ``path``."""
+def read_records(spark: SparkSession, path: str, segmented: bool) -> DataFrame:
+    """One row per WARC record of the archives under ``path``: segments of records, or the whole ones."""
 
     def records(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for content in frame["content"]:
                 rows = []
                 for f, block in parsed_records(gzip.decompress(content)):
+                    if ("WARC-Segment-Number" in f) != segmented:
+                        continue
                     key = f["WARC-Record-ID"]
                     rows.append((key, f.get("WARC-Segment-Origin-ID", key), f["WARC-Type"], f.get("WARC-Refers-To"), f.get("WARC-Payload-Digest"), int(f.get("WARC-Segment-Number", 1)), int(f.get("WARC-Segment-Total-Length", 0)), block))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
@@ -180,7 +182,8 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     A revisit has a null payload, and the size and digest its record states.  A
     record with a missing segment, a wrong length or digest or broken framing
-    comes back with ``complete`` false and a null payload.
+    comes back with ``complete`` false and a null payload.  Whole records are
+    decoded where they are read; only segments are brought together.
     """
     page = lambda key: key.removeprefix("<urn:page:").rsplit(":", 2)[0] or None if key else None
 
@@ -208,4 +211,6 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
                 yield out.astype({"payload_bytes": "Int64"})
 
     schema = "page_id string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to string, complete boolean"
-    return reassembled(read_records(spark, path)).mapInPandas(captures, schema)
+    whole = read_records(spark, path, segmented=False).withColumn("complete", F.lit(True))
+    joined = reassembled(read_records(spark, path, segmented=True))
+    return joined.unionByName(whole.select(*joined.columns)).mapInPandas(captures, schema)
