@@ -36,8 +36,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long lines that an earlier document has, and drop documents of which nothing is left."""
-    cut = line_dedup.drop_repeated_lines(docs).filter("size(spans) = 0 or trim(text) != ''").drop("spans")
+    """Cut long passages that an earlier document has, and drop documents of which nothing is left."""
+    spans = max(docs.columns, key=len) + "_"
+    cut = line_dedup.drop_repeated_lines(docs, spans_col=spans)
+    cut = cut.filter((F.size(spans) == 0) | (F.trim("text") != "")).drop(spans)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

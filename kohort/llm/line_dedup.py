@@ -1,9 +1,12 @@
-"""Remove lines that an earlier document or line already has.
-
-Lines are compared by the digest of their words, so case, spacing and
-punctuation do not matter.  Short lines are compared in runs: a passage of many
-short lines is as much a repeat as one long line.  Of equal lines or runs the one in
-the lowest-ranked document (by id), and there the first, stays.
+"""Remove passages that an earlier document or line already has.
+
+Lines are cut into phrases, which end at the line's end and behind marked words, a
+fixed fifth of the vocabulary, so equal passages have equal phrases wherever they
+begin.  A run is the fewest phrases from one on that have enough words.  Runs are
+compared by a digest of their words, so case, spacing and punctuation do not
+matter, and of equal runs the one in the lowest-ranked document (by id), and there
+the first, stays.  Whole lines that repeat go whole; of a passage that begins inside
+a line, a few words may stay at either end.
 """
 
 from __future__ import annotations
@@ -15,64 +18,97 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kohort.llm.tables import keyed, spread_join
+from kohort.llm.tables import keyed, written
 from kohort.llm.textarrays import LOWER_CODES, Rolling, slices, text_bytes, word_spans
 
 LEAST_WORDS = 20
+PHRASE_WORDS = 5
 SPANS = "array<struct<start: bigint, end: bigint>>"
+REPEAT, FIRST, LAST = 0, 1, 2
 
 
-def line_runs(first: np.ndarray, last: np.ndarray, new: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last line of every long line and of the shortest runs of short lines with ``least`` words.
+def phrase_runs(cuts: np.ndarray, lines: np.ndarray, texts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word of every run, and the word behind its last.
 
-    Lines are given by their first word and the one behind their last; ``new``
-    marks those that start a text.  A run starts and one ends at every short line
-    with words, so each line of a longer repeated run is in a repeated shortest one.
+    ``cuts`` are the words that begin phrases, ``lines`` and ``texts`` those of them that
+    begin lines and texts; each ends with the number of words.  One run begins at every
+    phrase and one ends at every line's end, so whole lines are covered to both ends.
     """
-    size = last - first
-    long, lines = size >= least, np.arange(len(size))
-    breaks = new | long
-    breaks[1:] |= long[:-1]
-    part = np.cumsum(breaks)
-    short = lines[(size > 0) & ~long]
-    ends = np.searchsorted(last, first[short] + least)
-    begins = np.searchsorted(first, last[short] - least, "right") - 1
-    ahead = part[np.minimum(ends, len(size) - 1)] == part[short]
-    ahead &= ends < len(size)
-    back = (begins >= 0) & (part[begins] == part[short])
-    runs = np.stack([np.concatenate([lines[long], short[ahead], begins[back]]), np.concatenate([lines[long], ends[ahead], short[back]])])
+    starts, ends = cuts[:-1], lines[1:]
+    behind, before = np.searchsorted(cuts, starts + least), np.searchsorted(cuts, ends - least, "right") - 1
+    ahead = behind < len(cuts)
+    ahead[ahead] = cuts[behind[ahead]] <= texts[np.searchsorted(texts, starts[ahead], "right")]
+    back = (before >= 0) & (cuts[before] >= texts[np.searchsorted(texts, ends) - 1])
+    runs = np.stack([np.concatenate([starts[ahead], cuts[before[back]]]), np.concatenate([cuts[behind[ahead]], ends[back]])])
     return tuple(np.unique(runs, axis=1))
 
 
-def line_digests(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Byte range and two digests of every line, or run of short lines, of at least ``least`` words."""
+def run_digests(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Byte range and digest of every run of phrases with at least ``least`` words."""
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         starts, ends = word_spans(data, offsets)
-        words = Rolling(LOWER_CODES[data]).digests(starts, ends)
-        cuts = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
-        begins, stops = cuts[:-1], cuts[1:]
-        first, last = np.searchsorted(starts, begins), np.searchsorted(starts, stops)
-        top, bottom = line_runs(first, last, np.isin(begins, offsets), least)
-        row = np.searchsorted(offsets, begins[top], "right") - 1
-        columns = [
-            batch.column("document").take(pa.array(row)),
-            pa.array(begins[top] - offsets[row]),
-            pa.array(stops[bottom] - offsets[row]),
-            pa.array(Rolling(words).digests(first[top], last[bottom]).view(np.int64)),
-            pa.array(Rolling(words ^ (words >> np.uint64(7))).digests(first[top], last[bottom]).view(np.int64)),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["document", "start", "end", "digest", "second"])
+        if not len(starts):
+            continue
+        words, count = Rolling(LOWER_CODES[data]).digests(starts, ends), [len(starts)]
+        breaks = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
+        line = np.searchsorted(breaks, starts, "right") - 1
+        row = np.searchsorted(offsets, starts, "right") - 1
+        new_line, new_text = (np.concatenate([[True], x[1:] != x[:-1]]) for x in (line, row))
+        marked = np.concatenate([[True], words[:-1] % np.uint64(PHRASE_WORDS) == 0])
+        cuts, lines, texts = (np.concatenate([np.flatnonzero(x), count]) for x in (marked | new_line, new_line, new_text))
+        first, last = phrase_runs(cuts, lines, texts, least)
+        begin = np.where(new_line[first], breaks[line[first]], starts[first])
+        whole = np.append(new_line, True)[last]
+        end = np.where(whole, breaks[line[last - 1] + 1], np.append(starts, 0)[last])
+        base, digest = offsets[row[first]], Rolling(words).digests(first, last)
+        columns = [batch.column("document").take(pa.array(row[first])), pa.array(begin - base, pa.int32()), pa.array(end - base, pa.int32()), pa.array(digest.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["document", "start", "end", "digest"])
+
+
+def repeats_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted runs those that follow an equal one, and the first and last run of the partition."""
+    before, last = None, None
+    for batch in batches:
+        if batch.num_rows:
+            digest = batch.column("digest").to_numpy()
+            again = np.concatenate([[digest[0] == before], digest[1:] == digest[:-1]])
+            marks = [(np.flatnonzero(again), REPEAT)] + [(np.array([0]), FIRST)] * (before is None)
+            for rows, mark in marks:
+                yield batch.take(pa.array(rows)).append_column("mark", pa.array(np.full(len(rows), mark, np.int32)))
+            before, last = digest[-1], batch.slice(batch.num_rows - 1)
+    if last is not None:
+        yield last.append_column("mark", pa.array([LAST], pa.int32()))
+
+
+def repeated_runs(runs: DataFrame) -> DataFrame:
+    """All runs but the first of each digest.
+
+    Runs are sorted by digest and place over the whole cluster, so a passage that very
+    many documents share is spread over tasks.  Whether the first run of a partition
+    repeats one before it is told by the last runs of the others.
+    """
+    order = ["digest", "document", "start"]
+    ranged = runs.repartitionByRange(*order).sortWithinPartitions(*order)
+    kind = runs.schema["document"].dataType.simpleString()
+    found = written(ranged.mapInArrow(repeats_in_order, f"document {kind}, start int, end int, digest long, mark int"), "repeated-runs")
+    place = F.struct("document", "start")
+    ends = found.filter(F.col("mark") == LAST).groupBy("digest").agg(F.min(place).alias("earlier"))
+    first = found.filter(F.col("mark") == FIRST).join(ends, "digest").filter(place > F.col("earlier"))
+    return found.filter(F.col("mark") == REPEAT).select("document", "start", "end").unionByName(first.select("document", "start", "end"))
 
 
 def single_lines(data: bytes, runs: list[dict[str, int]]) -> list[dict[str, int]]:
-    """The lines of sorted runs, which may overlap, each once."""
+    """What sorted runs, which may overlap, cover of each line."""
     lines, at = [], 0
     for run in runs:
         at = max(at, run["start"])
         while at < run["end"]:
-            end = data.find(b"\n", at) + 1 or len(data)
-            lines.append({"start": at, "end": end})
+            end = data.find(b"\n", at, run["end"]) + 1 or run["end"]
+            if lines and lines[-1]["end"] == at and data[at - 1 : at] != b"\n":
+                lines[-1]["end"] = end
+            else:
+                lines.append({"start": at, "end": end})
             at = end
     return lines
 
@@ -94,23 +130,18 @@ def without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.set_column(batch.schema.get_field_index("spans"), "spans", pa.array(spans, batch.schema.field("spans").type))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with repeated lines cut from the text, and ``spans``, the byte ranges removed from the original.
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS, spans_col: str = "spans") -> DataFrame:
+    """``docs`` with repeated passages cut from the text, and the byte ranges removed from the original.
 
-    Lines under ``least_words`` words stay, unless they stand in a run of short lines
-    that repeats and has as many words.  All other columns pass through.  A
-    null text stays null; rows that are equal in id and text are one document
-    and keep the same lines.
+    Passages under ``least_words`` words stay.  The ranges are in ``spans_col``, which
+    replaces a column of that name; all others pass through.  A null text stays null;
+    rows that are equal in id and text are one document and keep the same passages.
     """
     keys = keyed(docs, id_col, text_col)
     kind = keys.schema["document"].dataType.simpleString()
-    lines = keys.select("document", "text").mapInArrow(
-        lambda batches: line_digests(batches, least_words), f"document {kind}, start long, end long, digest long, second long"
-    )
-    place = F.struct("document", "start")
-    firsts = lines.groupBy("digest", "second").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = spread_join(lines, firsts, ["digest", "second"]).filter(place > F.col("first"))
-    spans = later.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    runs = keys.select("document", "text").mapInArrow(lambda batches: run_digests(batches, least_words), f"document {kind}, start int, end int, digest long")
+    span = F.struct(F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"))
+    spans = repeated_runs(runs).groupBy("document").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     whole = docs.select(F.struct(*docs.columns).alias("all"), F.struct(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("hash")).alias("document"))
     cut = whole.join(spans, "document", "left").select(
         F.col("all").dropFields(text_col).alias("all") if len(docs.columns) > 1 else F.lit(None).alias("all"),
@@ -118,4 +149,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"),
     )
     cut = cut.mapInArrow(without_spans, cut.schema)
-    return cut.select(*[F.col("text").alias(c) if c == text_col else F.col("all").getField(c).alias(c) for c in docs.columns], "spans")
+    kept = [F.col("text").alias(c) if c == text_col else F.col("all").getField(c).alias(c) for c in docs.columns if c != spans_col]
+    return cut.select(*kept, F.col("spans").alias(spans_col))
