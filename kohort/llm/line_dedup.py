@@ -1,7 +1,7 @@
 """Remove passages that an earlier document or line already has.
 
 Lines are cut into phrases, which end at the line's end and behind marked words, a
-fixed fifth of the vocabulary, so equal passages have equal phrases wherever they
+fixed third of the vocabulary, so equal passages have equal phrases wherever they
 begin.  A run is the fewest phrases from one on that have enough words.  Runs are
 compared by a digest of their words, so case, spacing and punctuation do not
 matter, and of equal runs the one in the lowest-ranked document (by id), and there
@@ -22,7 +22,7 @@ from kohort.llm.tables import keyed, written
 from kohort.llm.textarrays import LOWER_CODES, Rolling, slices, text_bytes, word_spans
 
 LEAST_WORDS = 20
-PHRASE_WORDS = 5
+PHRASE_WORDS = 3
 SPANS = "array<struct<start: bigint, end: bigint>>"
 REPEAT, FIRST, LAST = 0, 1, 2
 
