@@ -25,14 +25,14 @@ def is_bad_ymd(col: str | Column) -> Column:
 def completed_years(birth: str | Column, at: str | Column) -> Column:
     """Completed calendar years from ``birth`` to ``at``.
 
-    The year difference, less one when the month and day of ``at`` come before
-    those of ``birth``; someone born on 29 February becomes a year older on
-    1 March in non-leap years.  NULL if either date is NULL.
+    The year difference, less one when ``at`` comes before the birthday in its
+    year; someone born on 29 February has it on 28 February in non-leap years.
+    NULL if either date is NULL.
     """
     b = F.col(birth) if isinstance(birth, str) else birth
     a = F.col(at) if isinstance(at, str) else at
-    before = (F.month(a) * 100 + F.dayofmonth(a)) < (F.month(b) * 100 + F.dayofmonth(b))
-    return (F.year(a) - F.year(b) - before.cast("int")).cast("int")
+    years = F.year(a) - F.year(b)
+    return (years - (a < F.add_months(b, years * 12)).cast("int")).cast("int")
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:

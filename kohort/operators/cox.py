@@ -145,7 +145,12 @@ def tied_sums(risk: np.ndarray, tied: np.ndarray, deaths: np.ndarray, ties: str
 
 
 def _likelihood(design: DataFrame, betas: dict, means: dict, p: int, ties: str) -> dict:
-    """Log partial likelihood, score and information of every model.
+    """Log partial likelihood, score and information of every model."""
+    return {key: sums[0] for key, sums in _weighted_likelihood(design, betas, means, p, ties, (0,)).items()}
+
+
+def _weighted_likelihood(design: DataFrame, betas: dict, means: dict, p: int, ties: str, powers: Sequence[int]) -> dict:
+    """For each power, every model's likelihood, score and information with each death day counted ``day ** power`` times.
 
     A task holds the daily sums of one stratum, so its memory depends on the
     calendar and the number of terms only.
@@ -158,25 +163,29 @@ def _likelihood(design: DataFrame, betas: dict, means: dict, p: int, ties: str)
         sums = np.zeros((len(days), 2 * q + 2 + p))
         sums[day, rows["i"]] = rows["v"]
         sums[:, :q] = np.cumsum(sums[:, :q], axis=0)
-        sums = sums[sums[:, 2 * q] > 0]
+        days, sums = -days[sums[:, 2 * q] > 0], sums[sums[:, 2 * q] > 0]
         risk, tied, (deaths, eta) = sums[:, :q], sums[:, q : 2 * q], sums[:, 2 * q : 2 * q + 2].T
-        logs, a1, ca1, a2, ca2, cca2 = tied_sums(risk[:, 0], tied[:, 0], deaths, ties)
         r, t = risk[:, 1 : p + 1], tied[:, 1 : p + 1]
-        info = np.zeros((p, p))
-        info[upper] = a1 @ risk[:, p + 1 :] - ca1 @ tied[:, p + 1 :]
-        info = info + np.triu(info, 1).T
-        cross = (r * ca2[:, None]).T @ t
-        info -= (r * a2[:, None]).T @ r - cross - cross.T + (t * cca2[:, None]).T @ t
-        score = sums[:, 2 * q + 2 :].sum(0) - a1 @ r + ca1 @ t
-        values = np.concatenate([[(eta - logs).sum()], score, info.ravel()])
+        logs, *shares = tied_sums(risk[:, 0], tied[:, 0], deaths, ties)
+        values = []
+        for weight in (days.astype(float) ** power for power in powers):
+            a1, ca1, a2, ca2, cca2 = (share * weight for share in shares)
+            info = np.zeros((p, p))
+            info[upper] = a1 @ risk[:, p + 1 :] - ca1 @ tied[:, p + 1 :]
+            info = info + np.triu(info, 1).T
+            cross = (r * ca2[:, None]).T @ t
+            info -= (r * a2[:, None]).T @ r - cross - cross.T + (t * cca2[:, None]).T @ t
+            score = weight @ sums[:, 2 * q + 2 :] - a1 @ r + ca1 @ t
+            values += [[weight @ (eta - logs)], score, info.ravel()]
+        values = np.concatenate(values)
         return pd.DataFrame({"__model": rows["__model"].iloc[0], "i": np.arange(len(values), dtype=np.int32), "v": values})
 
     schema = StructType([design.schema["__model"], StructField("i", IntegerType()), StructField("v", DoubleType())])
     parts = _day_sums(design, betas, means, p).groupBy("__model", "__stratum").applyInPandas(stratum, schema)
     out = {}
     for key, rows in parts.groupBy("__model", "i").agg(F.sum("v").alias("v")).toPandas().groupby("__model"):
-        values = rows.sort_values("i")["v"].to_numpy()
-        out[key] = values[0], values[1 : p + 1], values[p + 1 :].reshape(p, p)
+        values = rows.sort_values("i")["v"].to_numpy().reshape(len(powers), -1)
+        out[key] = [(v[0], v[1 : p + 1], v[p + 1 :].reshape(p, p)) for v in values]
     return out
 
 
@@ -354,9 +363,26 @@ def model_tests(spark: SparkSession, models: dict) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def short_report(report: DataFrame) -> DataFrame:
-    """The compact form of a hazard-ratio report: term, HR and its interval."""
-    return report.select("term", F.col("hr").alias("HR"), "lower", "upper")
+def proportionality_tests(df: DataFrame, models: dict, time: str, event: str, strata: str | None = None, model: str | None = None, ties: str = "efron") -> DataFrame:
+    """Whether effects stay constant: score tests for adding each term times the day of follow-up, and all of them at once.
+
+    The added coefficients are 0 and the fitted ones at their optimum, so one pass
+    gives every sum, weighted by the day and its square.  A singular test is NaN.
+    """
+    terms = next(iter(models.values())).terms if models else []
+    design = compress_design(df, time, event, terms, strata, model)
+    betas = {key: m.coef for key, m in models.items()}
+    means = {r["__model"]: np.array(r[1:], float) for r in design.groupBy("__model").agg(*[F.avg(f"__x{j}") for j in range(len(terms))]).collect()} if terms else {}
+    rows = []
+    for key, sums in (_weighted_likelihood(design, betas, means, len(terms), ties, (0, 1, 2)) if terms else {}).items():
+        (_, _, plain), (_, score, mixed), (_, _, squared) = sums
+        with np.errstate(all="ignore"):
+            left = squared - mixed @ np.linalg.pinv(plain, hermitian=True) @ mixed
+            single = np.where(np.diag(left) > 0, score**2 / np.diag(left), np.nan)
+        every = float(score @ np.linalg.pinv(left, hermitian=True) @ score)
+        for term, chisq, dof in [*zip(terms, single, [1] * len(terms)), ("GLOBAL", every, len(terms))]:
+            rows.append((str(key), term, float(chisq), dof, float(chi2_sf(chisq, dof)) if chisq == chisq else float("nan")))
+    return df.sparkSession.createDataFrame(rows, "model string, term string, chisq double, dof int, p_value double")
 
 
 @F.pandas_udf(DoubleType())

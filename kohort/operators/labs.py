@@ -28,7 +28,8 @@ def nearest_draws(index: DataFrame, labs: DataFrame, max_days_after: int = 2, mi
 
     Nearest is the smallest absolute gap, ties to the later draw, then the
     larger lab name, then the larger raw value, then the later extraction.
-    Repeated rows count once.  Only rows of the chosen day are looked up again.
+    Repeated rows count once, and a single draw is one row however often its name is
+    spelled.  Only rows of the chosen day are looked up again.
     """
     known = labs.filter(F.col("lab_name").isNotNull() & F.col("draw_date").isNotNull())
     last = F.struct("lab_name", "value_text", "extracted_at")
@@ -36,7 +37,7 @@ def nearest_draws(index: DataFrame, labs: DataFrame, max_days_after: int = 2, mi
     nearest = F.max(F.struct((-F.abs("gap")).alias("near"), "gap", "draw_date", "last")).alias("day")
     chosen = days.groupBy("patient_id", "stay_id").agg(nearest).select("patient_id", "stay_id", "day.gap", "day.draw_date", "day.last")
     rows = known.join(chosen, ["patient_id", "draw_date"]).filter((F.col("gap") == 0) | last.eqNullSafe(F.col("last")))
-    return rows.drop("last").distinct()
+    return rows.drop("last").withColumn("analyte_desc", F.when(F.col("gap") == 0, F.col("analyte_desc"))).distinct()
 
 
 def nearest_per_analyte(index: DataFrame, labs: DataFrame, max_days_after: int = 2, min_days_before: int | None = None) -> DataFrame:

@@ -9,4 +9,4 @@ pat AS (
     SELECT patient_id, sex_code, try_strptime(CAST(birth_date AS VARCHAR), '%Y%m%d')::DATE AS birth_d, try_strptime(CAST(death_date AS VARCHAR), '%Y%m%d')::DATE AS death_d
     FROM patients
 )
-SELECT a.stay_id, (year(a.adm_d) - year(p.birth_d) - CASE WHEN month(a.adm_d) * 100 + day(a.adm_d) < month(p.birth_d) * 100 + day(p.birth_d) THEN 1 ELSE 0 END) AS age FROM adm a JOIN pat p USING (patient_id)
+SELECT a.stay_id, (year(a.adm_d) - year(p.birth_d) - CASE WHEN a.adm_d < p.birth_d + to_years(CAST(year(a.adm_d) - year(p.birth_d) AS INTEGER)) THEN 1 ELSE 0 END) AS age FROM adm a JOIN pat p USING (patient_id)

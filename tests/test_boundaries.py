@@ -27,8 +27,8 @@ def test_dates_parse_and_reject(spark):
 
 
 def test_age_on_leap_day_birthdays(spark):
-    df = spark.createDataFrame([(dt.date(2000, 2, 29), dt.date(2020, 2, 28)), (dt.date(2000, 2, 29), dt.date(2021, 2, 28)), (dt.date(2000, 2, 29), dt.date(2021, 3, 1))], "b date, a date")
-    assert [r[0] for r in df.select(completed_years("b", "a")).collect()] == [19, 20, 21]
+    df = spark.createDataFrame([(dt.date(2000, 2, 29), dt.date(2020, 2, 28)), (dt.date(2000, 2, 29), dt.date(2021, 2, 28)), (dt.date(2000, 2, 29), dt.date(2021, 2, 27)), (dt.date(1999, 2, 28), dt.date(2020, 2, 28))], "b date, a date")
+    assert [r[0] for r in df.select(completed_years("b", "a")).collect()] == [19, 21, 20, 21]
 
 
 def test_decimal_comma_values(spark):
