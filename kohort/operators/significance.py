@@ -67,7 +67,11 @@ def kruskal_wallis_test(df: DataFrame, col: str, by: str) -> DataFrame:
     (:func:`kohort.operators.ranks.prefix_counts`), never over rows.
     """
     d = df.select(F.col(col).cast("double").alias("v"), F.col(by).alias("g")).filter(F.col("v").isNotNull())
-    cg = d.groupBy("v", "g").agg(F.count(F.lit(1)).alias("c"))
+    return kruskal_wallis_from_counts(d.groupBy("v", "g").agg(F.count(F.lit(1)).alias("c")), col)
+
+
+def kruskal_wallis_from_counts(cg: DataFrame, variable: str) -> DataFrame:
+    """The test of :func:`kruskal_wallis_test` from counts ``c`` of every value ``v`` in every group ``g``."""
     cv = cg.groupBy("v").agg(F.sum("c").alias("t"))
     ranks = prefix_counts(cv, "v", "t").withColumn("midrank", F.col("below") + (F.col("t") + 1) / 2.0)
     # sum over groups of c * (t^2 - 1) equals t^3 - t for each distinct value
@@ -86,7 +90,7 @@ def kruskal_wallis_test(df: DataFrame, col: str, by: str) -> DataFrame:
     h_raw = F.lit(12.0) / (N * (N + 1)) * F.col("s") - 3 * (N + 1)
     corr = F.lit(1.0) - F.col("tt") / (N * N * N - N)
     out = sums.select(
-        F.lit(col).alias("variable"), (h_raw / corr).alias("h"), (F.col("k") - 1).cast("int").alias("dof")
+        F.lit(variable).alias("variable"), F.try_divide(h_raw, corr).alias("h"), (F.col("k") - 1).cast("int").alias("dof")
     )
     return out.withColumn("p_value", chi2_sf_udf(F.col("h"), F.col("dof").cast("double")))
 
