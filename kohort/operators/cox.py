@@ -48,6 +48,7 @@ class CoxModel:
     iterations: int
     converged: bool
     info: np.ndarray = field(repr=False, default=None)
+    active: np.ndarray = field(repr=False, default=None)
 
     @property
     def se(self) -> np.ndarray:
@@ -195,13 +196,15 @@ def fit_cox(
     ties: str = "efron",
     max_iter: int = 20,
     eps: float = 1e-9,
+    active_terms: dict | None = None,
 ) -> dict:
     """Newton-Raphson fit of every model in a compressed design; returns ``{model key: CoxModel}``.
 
     Covariates are centred on their (weighted) means for numerical stability;
     coefficients do not depend on it.  A step that lowers the likelihood is
     halved.  Convergence is a relative change of the log-likelihood below
-    ``eps``, as in the common reference implementations.
+    ``eps``, as in the common reference implementations.  ``active_terms`` names the
+    terms of each model; the others keep coefficient 0, as if they were not in it.
     """
     p = len(terms)
     design = design.sortWithinPartitions(*DAY).persist()
@@ -216,6 +219,12 @@ def fit_cox(
         means = {r["__model"]: np.array([r[f"m{j}"] for j in range(p)], dtype=float) for r in base}
         counts = {r["__model"]: (float(r["n"]), float(r["events"])) for r in base}
         betas = {k: np.zeros(p) for k in means}
+        used = {k: np.flatnonzero([active_terms is None or t in active_terms[k] for t in terms]) for k in means}
+
+        def solved(k, info, score):
+            out = np.zeros(p)
+            out[used[k]] = np.linalg.solve(info[np.ix_(used[k], used[k])], score[used[k]])
+            return out
 
         evaluate = lambda bs: _likelihood(design, bs, means, p, ties)
         state = evaluate(betas)
@@ -234,7 +243,7 @@ def fit_cox(
                     continue
                 _, U, info = state[k]
                 try:
-                    proposal[k] = betas[k] + np.linalg.solve(info, U)
+                    proposal[k] = betas[k] + solved(k, info, U)
                 except np.linalg.LinAlgError:
                     # a singular information matrix (a constant or separating term in this model):
                     # stop this model where it is; its errors are reported as NaN
@@ -260,17 +269,18 @@ def fit_cox(
         for k in betas:
             l0, u0, i0 = start[k]
             lk, _, ik = state[k]
+            var, own = np.full((p, p), np.nan), np.ix_(used[k], used[k])
             try:
-                var = np.linalg.inv(ik)
+                var[own] = np.linalg.inv(ik[own])
             except np.linalg.LinAlgError:
-                var = np.full((p, p), np.nan)
+                pass
             try:
-                score = float(u0 @ np.linalg.solve(i0, u0)) if p else 0.0
+                score = float(u0 @ solved(k, i0, u0))
             except np.linalg.LinAlgError:
                 score = float("nan")
             models[k] = CoxModel(
                 key=k, terms=list(terms), coef=betas[k], var=var, n=counts[k][0], events=counts[k][1],
-                loglik0=l0, loglik=lk, score=score, iterations=iters[k], converged=done[k] and k not in failed, info=ik,
+                loglik0=l0, loglik=lk, score=score, iterations=iters[k], converged=done[k] and k not in failed, info=ik, active=used[k],
             )
         return models
     finally:
@@ -285,9 +295,10 @@ def cox(
     strata: str | None = None,
     model: str | None = None,
     ties: str = "efron",
+    active_terms: dict | None = None,
 ) -> dict:
     """Compress and fit in one call; returns ``{model key: CoxModel}``."""
-    return fit_cox(compress_design(df, time, event, covariates, strata, model), covariates, ties)
+    return fit_cox(compress_design(df, time, event, covariates, strata, model), covariates, ties, active_terms=active_terms)
 
 
 # ----------------------------------------------------------------------------- reports
@@ -339,7 +350,7 @@ def hazard_ratio_report(spark: SparkSession, models: dict, z: float = Z95, label
         se = m.se
         zs = m.coef / se
         ps = normal_two_sided(zs)
-        for j, term in enumerate(m.terms):
+        for j, term in ((j, m.terms[j]) for j in m.active):
             lo, hi = _safe_exp(m.coef[j] - z * se[j]), _safe_exp(m.coef[j] + z * se[j])
             rows.append(
                 (str(key), labels.get(term, term), int(round(m.n)), int(round(m.events)), float(m.coef[j]), _safe_exp(m.coef[j]),
@@ -352,7 +363,7 @@ def model_tests(spark: SparkSession, models: dict) -> DataFrame:
     """Likelihood-ratio, Wald and score tests of each model against the null model."""
     rows = []
     for key, m in models.items():
-        p = len(m.terms)
+        p = len(m.active)
         lr = 2.0 * (m.loglik - m.loglik0)
         wald = float(m.coef @ m.info @ m.coef)
         rows.append(
@@ -376,11 +387,13 @@ def proportionality_tests(df: DataFrame, models: dict, time: str, event: str, st
     rows = []
     for key, sums in (_weighted_likelihood(design, betas, means, len(terms), ties, (0, 1, 2)) if terms else {}).items():
         (_, _, plain), (_, score, mixed), (_, _, squared) = sums
+        on = models[key].active
+        plain, mixed, squared, score = (x[np.ix_(on, on)] if x.ndim == 2 else x[on] for x in (plain, mixed, squared, score))
         with np.errstate(all="ignore"):
             left = squared - mixed @ np.linalg.pinv(plain, hermitian=True) @ mixed
             single = np.where(np.diag(left) > 0, score**2 / np.diag(left), np.nan)
         every = float(score @ np.linalg.pinv(left, hermitian=True) @ score)
-        for term, chisq, dof in [*zip(terms, single, [1] * len(terms)), ("GLOBAL", every, len(terms))]:
+        for term, chisq, dof in [*zip([terms[j] for j in on], single, [1] * len(on)), ("GLOBAL", every, len(on))]:
             rows.append((str(key), term, float(chisq), dof, float(chi2_sf(chisq, dof)) if chisq == chisq else float("nan")))
     return df.sparkSession.createDataFrame(rows, "model string, term string, chisq double, dof int, p_value double")
 

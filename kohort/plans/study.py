@@ -102,9 +102,14 @@ def _cohort_columns(df: DataFrame) -> DataFrame:
     return df.select(*fixed, *family("wave_"), *family("pmhx_"), *family("lab_"))
 
 
+def cohort_table(t: Tables) -> DataFrame:
+    """The cohort's fixed columns, then its families of flags."""
+    return _cohort_columns(cohort(t))
+
+
 def build_cohort(spark: SparkSession, root: str) -> DataFrame:
     """The analysis cohort without laboratory values."""
-    return _cohort_columns(cohort(Tables(spark, root)))
+    return cohort_table(Tables(spark, root))
 
 
 def build_cohort_with_labs(spark: SparkSession, root: str) -> DataFrame:
@@ -159,34 +164,62 @@ def protection_frame(t: Tables, frame: DataFrame) -> DataFrame:
     return f.persist()
 
 
-def protection_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Hazard ratios of Protected and Incomplete against Unprotected, adjusted for the study covariates."""
-    t = Tables(spark, root)
-    f = protection_frame(t, analysis_table(spark, root))
-    exposure = [c for c in f.columns if c.startswith("status_")]
-    f, terms = model_covariates(f, exposure)
-    models = cx.cox(f, "followup_days", "hospital_outcome", terms)
-    return cx.hazard_ratio_report(spark, models).drop("model")
+def protection_results(t: Tables, frame: DataFrame, horizon: int = 90) -> DataFrame:
+    """Hazard ratios of the protection levels, one row per term, and adjusted survival per level, one row per day."""
+    f = protection_frame(t, frame)
+    return _protection_report(f).unionByName(_protection_curves(f, horizon), allowMissingColumns=True)
 
 
-def protection_survival_curves(spark: SparkSession, root: str, horizon: int = 90) -> DataFrame:
-    """Adjusted survival per protection level: a model stratified by level, averaged over the cohort."""
-    t = Tables(spark, root)
-    f = protection_frame(t, analysis_table(spark, root))
+def _protection_report(f: DataFrame) -> DataFrame:
+    f, terms = model_covariates(f, [c for c in f.columns if c.startswith("status_")])
+    return cx.hazard_ratio_report(f.sparkSession, cx.cox(f, "followup_days", "hospital_outcome", terms)).drop("model")
+
+
+def _protection_curves(f: DataFrame, horizon: int) -> DataFrame:
     f, terms = model_covariates(f, [])
     m = cx.cox(f, "followup_days", "hospital_outcome", terms, strata="status")[0]
     h = cx.baseline_hazard(f, m, "followup_days", "hospital_outcome", terms, strata="status")
     return cx.adjusted_survival(f, m, h, terms, horizon=horizon).withColumnRenamed("stratum", "status")
 
 
+def protection_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Hazard ratios of Protected and Incomplete against Unprotected, adjusted for the study covariates, and the levels' survival curves."""
+    return protection_results(Tables(spark, root), analysis_table(spark, root))
+
+
+def protection_survival_curves(spark: SparkSession, root: str, horizon: int = 90) -> DataFrame:
+    """Adjusted survival per protection level: a model stratified by level, averaged over the cohort."""
+    return _protection_curves(protection_frame(Tables(spark, root), analysis_table(spark, root)), horizon)
+
+
+def subgroup_results(frame: DataFrame, alpha: float = 0.05, horizon: int = 90) -> DataFrame:
+    """Full and refined model of each eligibility subgroup, one row per term, and its survival by vaccination, one row per day.
+
+    Each subgroup drops the history flags with p >= ``alpha`` in its own full model and
+    is refitted; the ``refined_`` columns of dropped terms are NULL.  The curves come from the
+    refined terms, with a baseline hazard for each vaccination status.  All subgroups
+    are fitted in the same passes.
+    """
+    time, died, group = "followup_days", "hospital_outcome", "min_age"
+    f, terms = model_covariates(eligibility_membership(frame, ELIGIBILITY_GROUPS), ["vaccinated"])
+    f = f.select(group, time, died, "vaccinated", *[c for c in terms if c != "vaccinated"]).persist()
+    full = cx.cox(f, time, died, terms, model=group)
+    kept = {k: [t for t, p in zip(terms, cx.normal_two_sided(m.coef / m.se)) if p < alpha or not t.startswith("pmhx_")] for k, m in full.items()}
+    refined = cx.cox(f, time, died, terms, model=group, active_terms=kept)
+    values = ["coef", "hr", "p_value", "lower", "upper", "effect"]
+    short = cx.hazard_ratio_report(f.sparkSession, refined).select("model", "term", *[F.col(c).alias(f"refined_{c}") for c in values])
+    report = cx.hazard_ratio_report(f.sparkSession, full).join(short, ["model", "term"], "left").withColumn(group, F.col("model").cast("int")).drop("model")
+    rest = [t for t in terms if t != "vaccinated"]
+    models = cx.cox(f, time, died, rest, strata="vaccinated", model=group, active_terms=kept)
+    hazard = cx.baseline_hazard_by_model(f, models, time, died, rest, strata="vaccinated", model=group)
+    curves = cx.adjusted_survival_by_model(f, models, hazard, rest, model=group, horizon=horizon)
+    curves = curves.select(F.col("model").cast("int").alias(group), F.col("stratum").alias("vaccinated"), "time", "surv")
+    return report.unionByName(curves, allowMissingColumns=True)
+
+
 def subgroup_survival_study(spark: SparkSession, root: str) -> DataFrame:
-    """Vaccination hazard ratios refitted within each age and eligibility-date subgroup (one pass per step)."""
-    frame = analysis_table(spark, root)
-    f = eligibility_membership(frame, ELIGIBILITY_GROUPS)
-    f, terms = model_covariates(f, ["vaccinated"])
-    models = cx.cox(f, "followup_days", "hospital_outcome", terms, model="min_age")
-    rep = cx.hazard_ratio_report(spark, models)
-    return rep.withColumn("min_age", F.col("model").cast("int")).drop("model")
+    """Vaccination hazard ratios and survival curves within each age and eligibility-date subgroup, each with its own refined model."""
+    return subgroup_results(analysis_table(spark, root))
 
 
 def cox_refine(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
@@ -286,7 +319,10 @@ def _per_analyte(t: Tables) -> DataFrame:
 
 def lab_panel_wide(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per index stay, each analyte taken from its own nearest draw."""
-    t = Tables(spark, root)
+    return lab_panel(Tables(spark, root))
+
+
+def lab_panel(t: Tables) -> DataFrame:
     return lb.pivot_panel(_per_analyte(t), lb.lab_names(t.analytes))
 
 
