@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from kohort.llm.textarrays import slices
 
 BLOCKS_FILE = Path(__file__).with_name("html_blocks.csv")
-#: Comments, elements whose content is not text, declarations, and tags.
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)([^>]*)>", re.S | re.I)
+#: Comments, elements whose content is not text, declarations, and tags, whose quoted attributes may hold a closing bracket.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]{0,9999}\"|'[^']{0,9999}')*+(?=>)|[^>]*)>", re.S | re.I)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HOLDERS = set("article aside blockquote body details dialog div fieldset figure footer form head header main menu nav ol section table title ul".split())
 FURNITURE = set("aside dialog footer form head header menu nav select button title".split())
@@ -38,7 +38,8 @@ def page_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Text, words, words in links, and whether each block is in page furniture and in the article.
 
     The page itself is no furniture, nor is what wraps its main part or first
-    article, whatever its name, or a form around the page's heading.
+    article, whatever its name, a form around the page's heading, or the header of
+    an article, which holds its headline.
     """
     blocks, parts, linked, stack, link, at, articles = [], [], 0, [], False, 0, 0
 
@@ -79,7 +80,10 @@ def page_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             wrappers = [element for element in stack if element[0] == "form"] if name == "h1" else []
         for element in wrappers:
             element[1] = False
-        furniture = name in FURNITURE or name not in ("html", "body", "main") and bool(FURNITURE_NAME.search(token[4]))
+        within = any(open_name in ("article", "main") for open_name, _ in stack)
+        names = re.sub("header", "", token[4], flags=re.I) if within else token[4]
+        furniture = name in FURNITURE and not (within and name == "header")
+        furniture |= name not in ("html", "body", "main") and bool(FURNITURE_NAME.search(names))
         if name in HOLDERS or furniture:
             stack.append([name, furniture])
     add(page[at:])
