@@ -14,7 +14,7 @@ from kohort.operators.columns import coerce_types
 from kohort.operators.outliers import trim_upper_tail
 from kohort.plans.study import build_cohort
 from kohort.sources.extracts import EXTRACTS, SCHEMAS, Tables, read_delimited
-from kohort.sources.storage import export_table, new_output_path
+from kohort.sources.storage import export_table, new_output_path, staging_path
 from kohort.streaming.incremental import stage_incrementally, staged_rows
 
 EVENT_DATES = {"admissions": "admission_date", "chronic_conditions": "onset_date", "lab_results": "draw_date", "vaccinations": "dose_date"}
@@ -46,10 +46,13 @@ def read_delimited_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_lab_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the lab extract as a stream, every distinct row once, and count staged rows and patients per month of arrival."""
-    path = new_output_path(spark, "staged-labs")
+    """Stage the lab extract as a stream, every distinct row once, and count staged rows and patients per month of arrival.
+
+    Rows and progress have a fixed place for each source, so a later call takes only files that arrived since.
+    """
+    path = staging_path(spark, root, "arriving_lab_results")
     source = f"{root.rstrip('/')}/lab_results.parque[t]"  # as a pattern it may be one file or a folder
-    stage_incrementally(spark, source, "lab_results", f"{path}/rows", f"{path}/progress")
+    stage_incrementally(spark, source, "lab_results", f"{path}/rows", f"{path}/progress", month_of="extracted_at")
     arrived = F.to_utc_timestamp("extracted_at", F.current_timezone())
     return staged_rows(spark, f"{path}/rows", "lab_results").groupBy(F.date_format(arrived, "yyyy-MM").alias("month")).agg(
         F.count("*").alias("staged_rows"), F.count_distinct("patient_id").alias("patients")
