@@ -23,6 +23,7 @@ from kohort.operators.design import treatment_contrasts
 from kohort.operators.impute import iterative_impute as _impute
 from kohort.operators.lookups import maybe_broadcast
 from kohort.operators.outliers import clip_limits, trim_upper_tail, winsorize
+from kohort.operators.percentiles import exact_percentiles
 from kohort.plans.cohort_jobs import ELIGIBILITY_GROUPS, PRE_VACCINE_WAVES, eligibility_membership, typed_labs
 from kohort.sources import storage
 from kohort.sources.extracts import EXTRACTS, SCHEMAS, Tables
@@ -328,12 +329,9 @@ def lab_panel(t: Tables) -> DataFrame:
 
 def lab_clip_limits(spark: SparkSession, root: str, coverage: float = 0.95) -> DataFrame:
     """Per analyte: patients with a value and the 2.5th and 97.5th percentiles of those values."""
-    t = Tables(spark, root)
     lo, hi = (1 - coverage) / 2, 1 - (1 - coverage) / 2
-    q = F.percentile(F.col("value"), [lo, hi])
-    return _per_analyte(t).groupBy("lab_name").agg(F.count("value").alias("n"), q.alias("__q")).select(
-        "lab_name", "n", F.col("__q")[0].alias("lower"), F.col("__q")[1].alias("upper")
-    )
+    limits = exact_percentiles(_per_analyte(Tables(spark, root)), [lo, hi], by="lab_name")
+    return limits.select("lab_name", "n", F.col("percentiles")[0].alias("lower"), F.col("percentiles")[1].alias("upper"))
 
 
 def lab_value_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
