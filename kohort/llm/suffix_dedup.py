@@ -1,18 +1,18 @@
 """Remove every byte inside a long string that also starts earlier in the corpus.
 
-In suffix order, suffixes that share their first ``LENGTH`` bytes are
-neighbours.  Sorted by position among themselves, a suffix has a longest
-previous factor of that length exactly if a smaller position stands before it.
-Sorting every suffix of a corpus would move each byte a hundred times, so only
-suffixes that can have such a neighbour get that far:
-
-1. Every window of ``LENGTH`` bytes is named by its smallest gram digest, and
-   runs of windows named by the same gram are segments.  Equal windows have the same
-   name.  A segment that is equal to an earlier one is removed as a whole; one
-   whose name nobody else has is kept.
+A byte goes exactly if a suffix around it has a longest previous factor of
+``LENGTH`` bytes or more.  An array of all suffixes would tell, but to sort them
+moves each byte a hundred times.  Only one question has to be answered: does an equal
+window of ``LENGTH`` bytes start at a smaller position?  So no suffixes are sorted;
+windows are brought together by digests, in ever finer groups:
+
+1. Every window is named by its smallest gram digest, and runs of windows named by
+   the same gram are segments.  Equal windows have the same name.  A segment that is
+   equal to an earlier one is removed as a whole; one whose name nobody else has is kept.
 2. The windows of what is left, the edges of shared passages and of short common
    phrases, are named again by longer grams, which fewer unequal windows share.
-3. The suffixes that are left then are put in order and looked up one by one.
+3. The windows that are left then are named by all their bytes, and all but the
+   smallest position of each name are removed.
 """
 
 from __future__ import annotations
