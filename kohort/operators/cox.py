@@ -49,6 +49,18 @@ class CoxModel:
     converged: bool
     info: np.ndarray = field(repr=False, default=None)
     active: np.ndarray = field(repr=False, default=None)
+    step: np.ndarray = field(repr=False, default=None)
+    scale: np.ndarray = field(repr=False, default=None)
+
+    @property
+    def has_optimum(self) -> bool:
+        """False where the likelihood has no maximum: a term is constant, or it keeps rising as a coefficient grows.
+
+        At a maximum the next Newton step is next to nothing beside the coefficient
+        and its error at the start.
+        """
+        j = self.active
+        return bool(self.converged and np.all(np.abs(self.step[j]) <= 1e-3 * np.maximum(np.abs(self.coef[j]), self.scale[j])))
 
     @property
     def se(self) -> np.ndarray:
@@ -62,11 +74,13 @@ def compress_design(
     covariates: Sequence[str],
     strata: str | None = None,
     model: str | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Weighted distinct rows (model, stratum, time, event, x...) of the complete cases.
 
     Rows with a NULL in any used column are dropped.  The count ``w`` makes the
-    fit exactly equal to one on the original rows.
+    fit exactly equal to one on the original rows.  ``count`` names a column that
+    tells how many rows each row stands for.
     """
     used = [time, event, *covariates] + ([strata] if strata else []) + ([model] if model else [])
     d = df.dropna(subset=used)
@@ -76,7 +90,7 @@ def compress_design(
         F.col(time).cast("int").alias("__time"),
         F.col(event).cast("int").alias("__event"),
     ] + [F.col(c).cast("double").alias(f"__x{i}") for i, c in enumerate(covariates)]
-    return d.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("__w"))
+    return d.groupBy(*keys).agg(F.sum(F.col(count) if count else F.lit(1)).cast("double").alias("__w"))
 
 
 def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
@@ -268,12 +282,16 @@ def fit_cox(
         models = {}
         for k in betas:
             l0, u0, i0 = start[k]
-            lk, _, ik = state[k]
+            lk, uk, ik = state[k]
             var, own = np.full((p, p), np.nan), np.ix_(used[k], used[k])
             try:
                 var[own] = np.linalg.inv(ik[own])
             except np.linalg.LinAlgError:
                 pass
+            try:
+                step = solved(k, ik, uk)
+            except np.linalg.LinAlgError:
+                step = np.full(p, np.nan)
             try:
                 score = float(u0 @ solved(k, i0, u0))
             except np.linalg.LinAlgError:
@@ -281,6 +299,7 @@ def fit_cox(
             models[k] = CoxModel(
                 key=k, terms=list(terms), coef=betas[k], var=var, n=counts[k][0], events=counts[k][1],
                 loglik0=l0, loglik=lk, score=score, iterations=iters[k], converged=done[k] and k not in failed, info=ik, active=used[k],
+                step=step, scale=np.diag(i0).clip(1e-300) ** -0.5,
             )
         return models
     finally:
@@ -403,7 +422,7 @@ def _efron_increment(risk: pd.Series, tied: pd.Series, deaths: pd.Series) -> pd.
     return pd.Series(tied_sums(*[c.to_numpy(float) for c in (risk, tied, deaths)])[1])
 
 
-def _with_predictor(df: DataFrame, models: dict, covariates: Sequence[str], model: str) -> DataFrame:
+def with_predictor(df: DataFrame, models: dict, covariates: Sequence[str], model: str) -> DataFrame:
     """Complete rows of the fitted models with ``__risk``, exp(b'x) on the original (uncentred) covariates.
 
     Coefficients come from a broadcast table with one row per model.
@@ -416,17 +435,20 @@ def _with_predictor(df: DataFrame, models: dict, covariates: Sequence[str], mode
 
 
 def baseline_hazard_by_model(
-    df: DataFrame, models: dict, time: str, event: str, covariates: Sequence[str], strata: str, model: str, ties: str = "efron"
+    df: DataFrame, models: dict, time: str, event: str, covariates: Sequence[str], strata: str, model: str, ties: str = "efron", count: str | None = None
 ) -> DataFrame:
     """Cumulative baseline hazard per (model, stratum, death day) for many models fitted together.
 
     One aggregate gives the sums of every day; running sums over the days of a
-    stratum give the risk sets and the hazard.
+    stratum give the risk sets and the hazard.  ``count`` names a column that tells
+    how many rows each row stands for.
     """
-    died = F.col(event) == 1
-    per = _with_predictor(df.dropna(subset=[time, event, strata]), models, covariates, model).groupBy(
+    died, n = F.col(event) == 1, F.col(count) if count else F.lit(1)
+    per = with_predictor(df.dropna(subset=[time, event, strata]), models, covariates, model).groupBy(
         F.col(model).alias("model"), F.col(strata).alias("stratum"), F.col(time).cast("int").alias("time")
-    ).agg(F.sum("__risk").alias("s0"), F.sum(F.when(died, F.col("__risk")).otherwise(0.0)).alias("d0"), F.count(F.when(died, 1)).cast("double").alias("d"))
+    ).agg(
+        F.sum(n * F.col("__risk")).alias("s0"), F.sum(F.when(died, n * F.col("__risk")).otherwise(0.0)).alias("d0"), F.sum(F.when(died, n).otherwise(0)).cast("double").alias("d")
+    )
     days = Window.partitionBy("model", "stratum").rowsBetween(Window.unboundedPreceding, 0)
     per = per.withColumn("risk", F.sum("s0").over(days.orderBy(F.desc("time")))).filter("d > 0")
     step = _efron_increment("risk", "d0", "d") if ties == "efron" else F.col("d") / F.col("risk")
@@ -442,7 +464,7 @@ def adjusted_survival_by_model(
     curves, one row per stratum, dealt over ``ways`` partitions, and the products
     are added up as they arise.
     """
-    counts = _with_predictor(df, models, covariates, model).groupBy(F.col(model).alias("model"), F.col("__risk").alias("risk")).agg(F.count("*").alias("n"))
+    counts = with_predictor(df, models, covariates, model).groupBy(F.col(model).alias("model"), F.col("__risk").alias("risk")).agg(F.count("*").alias("n"))
     points = hazard if horizon is None else hazard.filter(F.col("time") <= horizon)
     curves = points.groupBy("model", "stratum").agg(F.collect_list(F.struct("time", "cum_hazard")).alias("curve"))
     curves = curves.withColumn("way", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ways - 1).cast("long"))))

@@ -69,6 +69,15 @@ SCHEMAS: dict[str, StructType] = {
     "hospital_aliases": _schema(("alias_name", StringType()), ("center_name", StringType())),
     "condition_groups": _schema(("condition_desc", StringType()), ("group_name", StringType())),
     "analytes": _schema(("analyte_desc", StringType()), ("lab_name", StringType())),
+    "partner_labs": _schema(
+        ("result_id", LongType()),
+        ("patient_id", StringType()),
+        ("draw_date", IntegerType()),
+        ("analyte_desc", StringType()),
+        ("value_text", StringType()),
+        ("unit_text", StringType()),
+    ),
+    "lab_units": _schema(("lab_name", StringType()), ("standard_unit", StringType()), ("other_unit", StringType()), ("factor", DoubleType())),
 }
 
 EXTRACTS = ("patients", "admissions", "chronic_conditions", "lab_results", "vaccinations")

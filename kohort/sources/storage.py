@@ -78,6 +78,13 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/kohort-exports/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, so that several readers share one run and lost executors cost nothing."""
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 EMPTY_TEXT = "\u0000"
 NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint", "double", "float"}
 

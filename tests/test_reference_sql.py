@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kohort.plans import analysis_jobs, cohort_jobs, review_jobs, study
+from kohort.plans import analysis_jobs, cohort_jobs, lab_jobs, population_jobs, review_jobs, study
 from kohort.plans.reference_sql import load_reference_sql
 from tests.compare import assert_same_rows, duck_tables
 
@@ -12,7 +12,7 @@ SQL = load_reference_sql()
 
 
 def _job(name):
-    for mod in (cohort_jobs, analysis_jobs, study, review_jobs):
+    for mod in (cohort_jobs, analysis_jobs, study, review_jobs, lab_jobs, population_jobs):
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
