@@ -19,7 +19,7 @@ from kohort.operators.columns import frequency_table
 from kohort.plans import study
 from kohort.plans.baseline_table import WAVES, baseline_rows
 from kohort.sources import storage
-from kohort.sources.extracts import SCHEMAS, Tables
+from kohort.sources.extracts import EXTRACTS, LOOKUPS, Tables
 
 Results = dict[str, DataFrame]
 
@@ -62,7 +62,7 @@ STEPS: list[tuple[tuple[str, ...], Callable[[Tables, Results], Results]]] = [
 def extracts_version(spark: SparkSession, root: str) -> str:
     """A name that changes with the place, size or time of any extract file."""
     fs, folder = storage.file_system(spark, root)
-    files = [s for s in fs.listStatus(folder) if s.getPath().getName().split(".")[0] in SCHEMAS]
+    files = [s for s in fs.listStatus(folder) if s.getPath().getName().split(".")[0] in (*EXTRACTS, *LOOKUPS)]
     facts = sorted(f"{s.getPath()} {fs.getContentSummary(s.getPath()).getLength()} {s.getModificationTime()}" for s in files)
     return hashlib.sha1("\n".join(facts).encode()).hexdigest()[:16]
 
