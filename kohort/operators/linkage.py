@@ -1,13 +1,13 @@
 """Joins of stays and patients to hospitals, waves, conditions and doses.
 
 Dictionary tables are broadcast only after a size check
-(:mod:`kohort.operators.lookups`); the wave range join becomes one CASE
-expression evaluated inside whole-stage codegen, with no shuffle at all.
+(:mod:`kohort.operators.lookups`); waves join on equal dates through a table
+with one row per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kohort.functions.dates import ymd_date
@@ -66,24 +66,21 @@ def center_name_map(admissions: DataFrame, aliases: DataFrame, hospitals: DataFr
 # ----------------------------------------------------------------------------- waves
 
 
-def wave_label(waves: DataFrame, date_col: str | Column, unknown: str | None = "Unknown") -> Column:
-    """Label of the wave whose inclusive [start, end] holds the date.
+def with_wave(df: DataFrame, waves: DataFrame, date_col: str = "admission_date", unknown: str | None = "Unknown") -> DataFrame:
+    """Add ``wave``, the label of the period whose inclusive [start, end] holds the date.
 
-    The label is the second word of ``period_name``.  When intervals overlap the
-    earliest start wins, which is the order of the CASE branches.  The wave table
-    is a bounded dictionary, checked before it is turned into an expression.
+    The label is the second word of ``period_name``, or the name if it has one word.
+    Where periods overlap, the earliest start wins.  Periods are first turned into one
+    row per day, so that any number of them joins on equal dates and the table that is
+    joined grows with the calendar only.
     """
-    d = F.col(date_col) if isinstance(date_col, str) else date_col
-    rows = sorted(collect_lookup(waves.select("period_name", "start_date", "end_date")), key=lambda r: (r.start_date, r.period_name))
-    expr = None
-    for r in rows:
-        words = r.period_name.split()
-        label = words[1] if len(words) > 1 else r.period_name
-        cond = (d >= F.lit(r.start_date)) & (d <= F.lit(r.end_date))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    if expr is None:
-        return F.lit(unknown).cast("string")
-    return expr.otherwise(F.lit(unknown)) if unknown is not None else expr
+    label = F.coalesce(F.get(F.split(F.trim("period_name"), r"\s+"), F.lit(1)), F.col("period_name"))
+    each = waves.filter("start_date <= end_date").select(
+        F.explode(F.sequence("start_date", "end_date")).alias("__day"), F.struct("start_date", "period_name", label.alias("label")).alias("period")
+    )
+    days = each.groupBy("__day").agg(F.min("period")["label"].alias("__wave"))
+    joined = df.join(maybe_broadcast(days), F.col(date_col) == F.col("__day"), "left")
+    return joined.withColumn("wave", F.coalesce("__wave", F.lit(unknown))).drop("__day", "__wave")
 
 
 def wave_labels(waves: DataFrame) -> list[str]:
@@ -100,7 +97,7 @@ def wave_labels(waves: DataFrame) -> list[str]:
 
 def assign_wave(df: DataFrame, waves: DataFrame, date_col: str = "admission_date", flags: bool = True, prefix: str = "wave_") -> DataFrame:
     """Add the wave label and, optionally, one 0/1 column per wave."""
-    out = df.withColumn("wave", wave_label(waves, date_col))
+    out = with_wave(df, waves, date_col)
     if flags:
         out = out.withColumns({f"{prefix}{lab}": (F.col("wave") == lab).cast("int") for lab in wave_labels(waves)})
     return out

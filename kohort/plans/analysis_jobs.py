@@ -40,7 +40,7 @@ def frame(spark: SparkSession, root: str) -> DataFrame:
 
 def _wave_frame(t: Tables) -> DataFrame:
     f = survival_frame(t.admissions, t.patients)
-    return f.withColumn("wave", lk.wave_label(t.waves, "admission_date")).filter(F.col("wave") != "Unknown")
+    return lk.with_wave(f, t.waves).filter(F.col("wave") != "Unknown")
 
 
 def mortality_by_wave(spark: SparkSession, root: str) -> DataFrame:

@@ -181,7 +181,7 @@ def cohort_sanity(spark: SparkSession, root: str) -> DataFrame:
     """Rows, admission range, missing dates and hospitals per wave and overall."""
     t = Tables(spark, root)
     a = ep.typed_admissions(t.admissions)
-    a = a.withColumn("wave", lk.wave_label(t.waves, "admission_date"))
+    a = lk.with_wave(a, t.waves)
     return qa.cohort_sanity(a, "wave", "admission_date", "discharge_date", "center")
 
 
@@ -294,7 +294,7 @@ def _eligibility_rules(waves_col: str = "wave"):
 def apply_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """Index stays that pass every eligibility rule, with age, wave and outcome."""
     t = Tables(spark, root)
-    idx = ep.with_patient_facts(_index(t), t.patients).withColumn("wave", lk.wave_label(t.waves, "admission_date"))
+    idx = lk.with_wave(ep.with_patient_facts(_index(t), t.patients), t.waves)
     keep = None
     for _, cond in _eligibility_rules():
         keep = cond if keep is None else keep & cond
@@ -306,7 +306,7 @@ def apply_exclusions(spark: SparkSession, root: str) -> DataFrame:
 def attrition_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows removed and left after each ordered eligibility rule."""
     t = Tables(spark, root)
-    idx = ep.with_patient_facts(_index(t), t.patients).withColumn("wave", lk.wave_label(t.waves, "admission_date"))
+    idx = lk.with_wave(ep.with_patient_facts(_index(t), t.patients), t.waves)
     return qa.attrition_report(idx, _eligibility_rules())
 
 

@@ -68,6 +68,15 @@ def test_wave_edges(spark):
     assert [r.wave for r in lk.assign_wave(df, waves).collect()] == ["2", "3", "Unknown"]
 
 
+def test_any_number_of_periods(spark):
+    """100,000 periods of three days, each beginning a day after the one before: the earliest that holds a date counts."""
+    first = F.date_from_unix_date(F.col("id").cast("int"))
+    periods = spark.range(100_000).select(F.concat(F.lit("Period "), F.col("id")).alias("period_name"), first.alias("start_date"), F.date_add(first, 2).alias("end_date"))
+    dates = spark.createDataFrame([(0,), (1,), (70_000,), (100_001,), (100_002,), (None,)], "n int").withColumn("admission_date", F.date_from_unix_date("n"))
+    got = {r["n"]: r["wave"] for r in lk.with_wave(dates, periods).collect()}
+    assert got == {0: "0", 1: "0", 70_000: "69998", 100_001: "99999", 100_002: "Unknown", None: "Unknown"}
+
+
 def test_prior_dose_lag_and_protection_levels(spark):
     adm = dt.date(2022, 6, 30)
     idx = spark.createDataFrame([(p, p + "_s", adm) for p in ["P3a", "P3b", "P2a", "P2b", "N", "L14", "L15"]], "patient_id string, stay_id string, admission_date date")
