@@ -1,25 +1,26 @@
 """Chained-equation imputation with Bayesian ridge regressions fitted from Gram matrices.
 
 Each column with gaps is regressed on the others over the rows where it is
-observed.  The regression needs only ``X'X``, ``X'y``, ``y'y`` and the means,
-which one Spark aggregate returns (p-by-p numbers, independent of the row
-count); the evidence maximisation of the Bayesian ridge runs on that small
-matrix.  The partial sums are computed inside the tasks with NumPy, and
-lineage is cut after each round with a reliable checkpoint.
+observed.  A regression needs only sums of products.  One pass takes these for a
+block of columns, apart for each pattern of missing values in the block; from them
+follow all regressions of the block, although each depends on the one before.  The
+sums have a bounded size, however many rows there are.  Tasks replay all earlier
+regressions on the rows they read, so nothing is written between rounds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kohort.sources.storage import shared_dir
 
+BLOCK = 8
+
 
 def bayesian_ridge_from_moments(xtx, xty, yty, x_mean, y_mean, n, max_iter=300, tol=1e-3, a1=1e-6, a2=1e-6, l1=1e-6, l2=1e-6):
     """Evidence-maximising ridge fit from centred moments; returns (intercept, coef)."""
@@ -47,105 +48,117 @@ def bayesian_ridge_from_moments(xtx, xty, yty, x_mean, y_mean, n, max_iter=300,
     return float(y_mean - x_mean @ coef), coef
 
 
-def _apply(pdf: pd.DataFrame, updates: list, min_value) -> pd.DataFrame:
-    """Replay the column updates of the current round on one batch, in order."""
-    for target, b0, coef, predictors in updates:
-        x = pdf[list(predictors)].to_numpy(float)
-        pred = b0 + x @ coef
-        if min_value is not None:
-            pred = np.maximum(pred, min_value)
-        miss = ~pdf[f"__obs_{target}"].to_numpy(bool)
-        col = pdf[target].to_numpy(float).copy()
-        col[miss] = pred[miss]
-        pdf[target] = col
-    return pdf
-
-
-def _apply_together(pdf: pd.DataFrame, updates: list, min_value) -> pd.DataFrame:
-    """Apply every update from the same starting values (no update sees another's result)."""
-    start = pdf.copy()
-    for target, b0, coef, predictors in updates:
-        pred = b0 + start[list(predictors)].to_numpy(float) @ coef
-        if min_value is not None:
-            pred = np.maximum(pred, min_value)
-        miss = ~start[f"__obs_{target}"].to_numpy(bool)
-        col = start[target].to_numpy(float).copy()
-        col[miss] = pred[miss]
-        pdf[target] = col
-    return pdf
-
-
-def _moments(df: DataFrame, target: str, predictors: Sequence[str], updates: list, min_value):
-    """Centred Gram matrix of (predictors, target) over rows where the target is observed.
-
-    Each partition replays this round's earlier updates on its rows and emits
-    its partial sums; the partials are summed by index on the cluster.
+def _regression(gram: np.ndarray, at: int) -> np.ndarray:
+    """Weights of column ``at`` on all others from the sums of products; column 0 is 1, so its weight is the intercept."""
+    weights, n = np.zeros(len(gram)), gram[0, 0]
+    others = np.delete(np.arange(1, len(gram)), at - 1)
+    mean = gram[0] / max(n, 1.0)
+    centred = gram - n * np.outer(mean, mean)
+    weights[0], weights[others] = bayesian_ridge_from_moments(
+        centred[np.ix_(others, others)], centred[others, at], centred[at, at], mean[others], mean[at], n)
+    return weights
+
+
+def _chained_regressions(grams: dict[int, np.ndarray], columns: Sequence[int]) -> list[np.ndarray]:
+    """Weights of ``columns``, each fitted after the gaps of those before it were filled.
+
+    ``grams`` has the sums of products per pattern: bit i is set where the i-th of
+    ``columns`` is missing.  A prediction is linear in the row, so filling a column
+    changes the sums of a pattern by a matrix product, without another look at the rows.
+    Rows that meet a floor are not linear; key ``-2 - i`` has their sums for the i-th column.
+    """
+    found = []
+    for i, at in enumerate(columns):
+        size = len(next(iter(grams.values())))
+        observed = sum((g for p, g in grams.items() if p == -2 - i or p >= 0 and not p >> i & 1), np.zeros((size, size)))
+        weights = _regression(observed, at)
+        fill = np.eye(size)
+        fill[at] = weights
+        grams = {p: fill @ g @ fill.T if p >= 0 and p >> i & 1 else g for p, g in grams.items()}
+        found.append(weights)
+    return found
+
+
+class _Rows:
+    """The numeric columns of a batch behind a column of ones, and the replay of all regressions so far on them."""
+
+    def __init__(self, names: Sequence[str], gaps: Sequence[str], min_value: float | None, sequential: bool):
+        self.names, self.flags = list(names), [f"__obs_{c}" for c in gaps]
+        self.at = [self.names.index(c) + 1 for c in gaps]
+        self.min_value, self.sequential = min_value, sequential
+
+    def filled(self, pdf: pd.DataFrame, rounds: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, float]:
+        """Values after ``rounds``, where columns with gaps are missing, and the largest change in the last round."""
+        z = np.column_stack([np.ones(len(pdf)), pdf[self.names].to_numpy(float)])
+        missing = ~pdf[self.flags].to_numpy(bool)
+        before = z
+        for fits in rounds:
+            before = z.copy()
+            for at, gap, weights in zip(self.at, missing.T, fits):
+                predicted = (z if self.sequential else before)[gap] @ weights
+                z[gap, at] = predicted if self.min_value is None else np.maximum(predicted, self.min_value)
+        return z, missing, float(np.abs(z - before).max(initial=0.0))
+
+    def fill(self, z: np.ndarray, gap: np.ndarray, at: int, weights: np.ndarray) -> np.ndarray:
+        """Fill column ``at`` where it is missing; returns which rows the floor changed."""
+        predicted = z[gap] @ weights
+        z[gap, at] = np.maximum(predicted, self.min_value)
+        low = np.zeros(len(z), bool)
+        low[gap] = predicted < self.min_value
+        return low
+
+    def floored(self, z: np.ndarray, missing: np.ndarray, block: range, fits: list[np.ndarray]) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+        """Rows that meet a floor within ``block`` if its columns have the weights ``fits``, and their sums at each column's turn."""
+        trial, low, found = z.copy(), np.zeros(len(z), bool), []
+        for column, weights in zip(block, fits):
+            low |= self.fill(trial, missing[:, column], self.at[column], weights)
+        some, absent = z[low], missing[low]
+        for i, (column, weights) in enumerate(zip(block, fits)):
+            seen = some[~absent[:, column]]
+            found.append((-2 - i, seen.T @ seen))
+            self.fill(some, absent[:, column], self.at[column], weights)
+        return low, found
+
+
+def _sums(df: DataFrame, rows: _Rows, rounds: list[list[np.ndarray]], block: range, first: list[np.ndarray]) -> tuple[dict[int, np.ndarray], float]:
+    """Sums of products per pattern of missing values in ``block``, and the largest change in the last of ``rounds``.
+
+    Rows that meet a floor within the block are summed apart, filled with the weights that a ``first`` pass gave.
+    Without chaining, the sums are those of the rows where each column of the block is observed.
     """
-    cols = [*predictors, target]
-    k = len(cols)
-    needed = sorted({c for u in updates for c in (u[0], *u[3])} | set(cols) | {f"__obs_{u[0]}" for u in updates} | {f"__obs_{target}"})
-
-    def partial(batches):
-        n = 0.0
-        sums = np.zeros(k)
-        cross = np.zeros((k, k))
+    upper = np.triu_indices(len(rows.names) + 1)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, most = {}, 0.0
         for pdf in batches:
-            pdf = _apply(pdf, updates, min_value)
-            obs = pdf[f"__obs_{target}"].to_numpy(bool)
-            z = pdf.loc[obs, cols].to_numpy(float)
-            n += len(z)
-            sums += z.sum(axis=0)
-            cross += z.T @ z
-        vals = np.concatenate([[n], sums, cross.ravel()])
-        yield pd.DataFrame({"i": np.arange(len(vals), dtype=np.int32), "v": vals})
-
-    parts = df.select(*needed).mapInPandas(partial, "i int, v double")
-    tot = parts.groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")["v"].to_numpy()
-    n = tot[0]
-    if n == 0:
-        return np.zeros((k - 1, k - 1)), np.zeros(k - 1), 0.0, np.zeros(k - 1), 0.0, 0.0
-    m = tot[1 : 1 + k] / n
-    cross = tot[1 + k :].reshape(k, k)
-    centred = cross - n * np.outer(m, m)
-    p = k - 1
-    return centred[:p, :p], centred[:p, p], centred[p, p], m[:p], m[p], n
-
-
-def _all_moments(df: DataFrame, targets: Sequence[str], cols: Sequence[str], extra: Sequence[str]) -> dict:
-    """Gram matrices of every target on its predictors in one pass (rows where the target is observed)."""
-    allc = list(dict.fromkeys([*cols, *extra]))
-    k = len(allc)
-    idx = {c: i for i, c in enumerate(allc)}
-    needed = [*allc, *[f"__obs_{t}" for t in targets]]
-
-    def partial(batches):
-        acc = np.zeros((len(targets), 1 + k + k * k))
+            z, missing, change = rows.filled(pdf, rounds)
+            most, part = max(most, change), missing[:, block.start : block.stop]
+            if rows.sequential:
+                pattern = part @ (1 << np.arange(len(block)))
+                low, found = rows.floored(z, missing, block, first) if first and rows.min_value is not None else (np.zeros(len(z), bool), [])
+                z, pattern = z[~low], pattern[~low]
+                found += [(int(p), z[pattern == p].T @ z[pattern == p]) for p in np.unique(pattern)]
+            else:
+                found = [(i, z[~part[:, i]].T @ z[~part[:, i]]) for i in range(len(block))]
+            for key, products in found:
+                sums[key] = sums.get(key, 0.0) + products[upper]
+        yield pd.DataFrame({"pattern": [-1, *sums], "sums": [np.array([most]), *sums.values()]})
+
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
         for pdf in batches:
-            z = pdf[allc].to_numpy(float)
-            for ti, t in enumerate(targets):
-                zz = z[pdf[f"__obs_{t}"].to_numpy(bool)]
-                acc[ti, 0] += len(zz)
-                acc[ti, 1 : 1 + k] += zz.sum(axis=0)
-                acc[ti, 1 + k :] += (zz.T @ zz).ravel()
-        flat = acc.ravel()
-        yield pd.DataFrame({"i": np.arange(len(flat), dtype=np.int32), "v": flat})
-
-    tot = df.select(*needed).mapInPandas(partial, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
-    arr = tot.sort_values("i")["v"].to_numpy().reshape(len(targets), 1 + k + k * k)
-    out = {}
-    for ti, t in enumerate(targets):
-        n = arr[ti, 0]
-        preds = [x for x in cols if x != t] + list(extra)
-        sel = [idx[c] for c in preds] + [idx[t]]
-        if n == 0:
-            out[t] = (np.zeros((len(preds), len(preds))), np.zeros(len(preds)), 0.0, np.zeros(len(preds)), 0.0, 0.0, preds)
-            continue
-        m = arr[ti, 1 : 1 + k] / n
-        cross = arr[ti, 1 + k :].reshape(k, k)
-        c = (cross - n * np.outer(m, m))[np.ix_(sel, sel)]
-        p = len(preds)
-        out[t] = (c[:p, :p], c[:p, p], c[p, p], m[sel[:p]], m[sel[p]], n, preds)
-    return out
+            for key, values in zip(pdf["pattern"], pdf["sums"]):
+                sums[key] = values if key not in sums else np.maximum(sums[key], values) if key == -1 else sums[key] + values
+        yield pd.DataFrame({"pattern": list(sums), "sums": list(sums.values())})
+
+    schema = "pattern int, sums array<double>"
+    found = {r["pattern"]: np.array(r["sums"]) for r in df.mapInPandas(partial, schema).repartition("pattern").mapInPandas(total, schema).collect()}
+    change, grams = found.pop(-1, np.zeros(1))[0], {}
+    for pattern, values in found.items():
+        half = np.zeros((len(rows.names) + 1,) * 2)
+        half[upper] = values
+        grams[pattern] = half + np.triu(half, 1).T
+    return grams, change
 
 
 def iterative_impute(
@@ -160,21 +173,17 @@ def iterative_impute(
 ) -> DataFrame:
     """Fill NULLs of ``cols`` by rounds of Bayesian ridge regressions, fewest-missing column first.
 
-    ``sequential=False`` fits every column of a round from the round's
-    starting values in a single pass and applies them together (two passes per
-    round instead of one per column), for very large tables; its values are
-    close to, not equal to, the chained ones.
-
-    Starts from the column means; observed values never change.  Within a
-    round each regression sees the values imputed by the previous ones (the
-    updates are replayed inside the tasks, so the plan stays flat), and the
-    round's result is checkpointed to the shared folder.  Stops after
-    ``max_iter`` rounds or when no imputed value moves by more than ``tol``
-    times the largest observed magnitude.  Imputed values are floored at
-    ``min_value`` and rounded to ``decimals``.
+    Starts from the column means; observed values never change.  Within a round each
+    regression sees the values imputed by the ones before it.  One pass over the rows
+    serves ``BLOCK`` columns, and a second one corrects for predictions below the floor.
+    Stops after ``max_iter`` rounds or when no imputed value moves by more than ``tol``
+    times the largest observed magnitude.  Imputed values are floored at ``min_value``
+    and rounded to ``decimals``.
+
+    ``sequential=False`` fits every column from the values at the start of the round, in
+    one pass for all; the result is close to the chained one, not equal.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
+    shared_dir(df.sparkSession)
     cols = list(cols)
     stats = df.agg(
         *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"miss_{c}") for c in cols],
@@ -184,38 +193,37 @@ def iterative_impute(
     gaps = sorted([c for c in cols if stats[f"miss_{c}"] > 0], key=lambda c: (stats[f"miss_{c}"], cols.index(c)))
     work = df.withColumns({f"__obs_{c}": F.col(c).isNotNull() for c in gaps})
     work = work.withColumns({c: F.coalesce(F.col(c), F.lit(float(stats[f"mean_{c}"] or 0.0))).cast("double") for c in gaps})
-    work = work.checkpoint()
-    threshold = tol * float(stats["__absmax"] or 0.0)
-    schema = work.schema
-    for _ in range(max_iter if gaps else 0):
-        updates = []
-        if sequential:
-            for c in gaps:
-                predictors = [x for x in cols if x != c] + list(extra_predictors)
-                xtx, xty, yty, xm, ym, n = _moments(work, c, predictors, updates, min_value)
-                b0, b = bayesian_ridge_from_moments(xtx, xty, yty, xm, ym, n)
-                updates.append((c, b0, np.asarray(b, float), tuple(predictors)))
-        else:
-            grams = _all_moments(work, gaps, cols, extra_predictors)
-            for c in gaps:
-                xtx, xty, yty, xm, ym, n, predictors = grams[c]
-                b0, b = bayesian_ridge_from_moments(xtx, xty, yty, xm, ym, n)
-                updates.append((c, b0, np.asarray(b, float), tuple(predictors)))
-        frozen = list(updates)
-
-        def step(batches, frozen=frozen, together=not sequential):
+    if gaps:
+        work = work.checkpoint()
+        rows = _Rows(list(dict.fromkeys([*cols, *extra_predictors])), gaps, min_value, sequential)
+        needed = work.select(*rows.names, *rows.flags)
+        threshold = tol * float(stats["__absmax"] or 0.0)
+        size = BLOCK if sequential else len(gaps)
+        rounds: list[list[np.ndarray]] = []
+        while len(rounds) < max_iter:
+            fits: list[np.ndarray] = []
+            for start in range(0, len(gaps), size):
+                block = range(start, min(start + size, len(gaps)))
+                grams, change = _sums(needed, rows, [*rounds, fits] if fits else rounds, block, [])
+                if rounds and not fits and change < threshold:
+                    break
+                at = [rows.at[i] for i in block]
+                if not sequential:
+                    fits = [_regression(grams[i], c) for i, c in enumerate(at)]
+                    continue
+                found = _chained_regressions(grams, at)
+                if min_value is not None and len(block) > 1:
+                    grams, _ = _sums(needed, rows, [*rounds, fits] if fits else rounds, block, found)
+                    found = _chained_regressions(grams, at)
+                fits += found
+            if not fits:
+                break
+            rounds.append(fits)
+
+        def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                before = pdf[gaps].to_numpy(float).copy()
-                out = _apply_together(pdf, frozen, min_value) if together else _apply(pdf, frozen, min_value)
-                out["__change"] = np.abs(out[gaps].to_numpy(float) - before).max(axis=1) if len(out) else []
-                yield out
-
-        nxt = work.mapInPandas(step, StructType(schema.fields + [StructField("__change", DoubleType())])).checkpoint()
-        change = nxt.agg(F.max("__change")).first()[0]
-        work = nxt.drop("__change")
-        if change is not None and change < threshold:
-            break
-    out = work.drop(*[f"__obs_{c}" for c in gaps])
-    if decimals is not None:
-        out = out.withColumns({c: F.round(F.col(c), decimals) for c in gaps})
-    return out
+                z, _, _ = rows.filled(pdf, rounds)
+                yield pdf.assign(**{c: z[:, at] for c, at in zip(gaps, rows.at)})
+
+        work = work.mapInPandas(fill, work.schema).checkpoint().drop(*rows.flags)
+    return work if decimals is None else work.withColumns({c: F.round(F.col(c), decimals) for c in gaps})

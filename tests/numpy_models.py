@@ -69,3 +69,37 @@ def kaplan_meier(time, event):
         s *= 1 - d / n
         out[int(t)] = s
     return out
+
+
+def bayesian_ridge(x: np.ndarray, y: np.ndarray, max_iter: int = 300, tol: float = 1e-3) -> tuple[float, np.ndarray]:
+    """Intercept and weights of a ridge regression whose noise and weight precisions maximise the evidence, from the rows."""
+    middle, level = x.mean(0), y.mean()
+    x, y = x - middle, y - level
+    noise, prior, before, small = 1 / (y.var() + np.finfo(float).eps), 1.0, np.zeros(x.shape[1]), 1e-6
+    solve = lambda: np.linalg.solve(x.T @ x + prior / noise * np.eye(x.shape[1]), x.T @ y)
+    for _ in range(max_iter):
+        weights = solve()
+        freedom = x.shape[1] - prior * np.trace(np.linalg.inv(noise * x.T @ x + prior * np.eye(x.shape[1])))
+        prior = (freedom + 2 * small) / (weights @ weights + 2 * small)
+        noise = (len(y) - freedom + 2 * small) / (((y - x @ weights) ** 2).sum() + 2 * small)
+        if np.abs(weights - before).sum() < tol:
+            break
+        before = weights
+    weights = solve()
+    return level - middle @ weights, weights
+
+
+def chained_imputation(values: np.ndarray, rounds: int, tol: float, floor: float) -> np.ndarray:
+    """Gaps filled column by column, each regression fitted after the columns before it were filled."""
+    gaps = np.isnan(values)
+    out = np.where(gaps, np.nanmean(values, 0), values)
+    order = [c for c in np.argsort(gaps.sum(0), kind="stable") if gaps[:, c].any()]
+    for _ in range(rounds):
+        before = out.copy()
+        for c in order:
+            others, missing = np.delete(out, c, 1), gaps[:, c]
+            level, weights = bayesian_ridge(others[~missing], out[~missing, c])
+            out[missing, c] = np.maximum(level + others[missing] @ weights, floor)
+        if np.abs(out - before).max() < tol * np.nanmax(np.abs(values)):
+            break
+    return out
