@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from kohort.functions.distributions import chi2_sf, normal_two_sided
 
@@ -94,34 +94,54 @@ def compress_design(
 
 
 def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
-    """Moments of every (model, stratum, day) at the given coefficients, as rows of index ``i`` and value ``v``.
+    """Moments of every (model, stratum, day) at the given coefficients, one array ``sums`` for each.
 
     In order: sums of ``w * exp(eta)`` times 1, x and the upper triangle of
     ``x x'`` over all rows, the same over deaths, then the deaths, their ``eta``
-    and their x.  Tasks reduce slices of bounded size; zeros are left out.
+    and their x.  The rows of a day meet in matrix products, and tasks pass on sums
+    of days, so what is shuffled depends on the calendar and not on the rows.
     """
-    upper = np.triu_indices(p)
-    width = 2 * (1 + p + len(upper[0])) + 2 + p
+    upper = np.triu_indices(p + 1)
+    schema = StructType([*[design.schema[c] for c in DAY], StructField("sums", ArrayType(DoubleType()))])
+
+    def table(sums: dict) -> pd.DataFrame:
+        return pd.DataFrame(list(sums), columns=DAY).assign(sums=list(sums.values()))
 
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        step = max(1, SLICE_CELLS // width)
-        for rows in (frame.iloc[at : at + step] for frame in frames for at in range(0, len(frame), step)):
+        found = {}
+        for rows in frames:
+            if rows.empty:
+                continue
             code, kinds = pd.factorize(rows["__model"])
             x = rows[[f"__x{j}" for j in range(p)]].to_numpy(float) - np.stack([means[k] for k in kinds])[code]
             eta = (x * np.stack([betas[k] for k in kinds])[code]).sum(1)
             w = rows["__w"].to_numpy(float)
             dead = w * rows["__event"].to_numpy(float)
-            moments = np.column_stack([np.ones(len(x)), x, x[:, upper[0]] * x[:, upper[1]]]) * np.exp(eta)[:, None]
-            values = np.column_stack([moments * w[:, None], moments * dead[:, None], dead, dead * eta, x * dead[:, None]])
+            x, risk = np.column_stack([np.ones(len(x)), x]), np.exp(eta)
             day = rows.groupby(DAY, sort=False).ngroup().to_numpy()
             order = np.argsort(day, kind="stable")
             firsts = np.flatnonzero(np.diff(day[order], prepend=-1))
-            sums = np.add.reduceat(values[order], firsts)
-            at, i = np.nonzero(sums)
-            yield rows[DAY].iloc[order[firsts][at]].assign(i=i.astype(np.int32), v=sums[at, i])
-
-    schema = StructType([*[design.schema[c] for c in DAY], StructField("i", IntegerType()), StructField("v", DoubleType())])
-    return design.mapInPandas(partial, schema).groupBy(*DAY, "i").agg(F.sum("v").alias("v"))
+            for key, own in zip(rows[DAY].iloc[order[firsts]].itertuples(index=False, name=None), np.split(order, firsts[1:])):
+                died = own[dead[own] > 0]
+                every, tied = ((x[at].T * (n[at] * risk[at])) @ x[at] for at, n in ((own, w), (died, dead)))
+                sums = np.concatenate([every[upper], tied[upper], [dead[died].sum(), dead[died] @ eta[died]], dead[died] @ x[died, 1:]])
+                found[key] = found[key] + sums if key in found else sums
+            if len(found) * len(sums) > SLICE_CELLS:
+                yield table(found)
+                found = {}
+        if found:
+            yield table(found)
+
+    def total(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = {}
+        for rows in frames:
+            for *key, sums in rows.itertuples(index=False, name=None):
+                key = tuple(key)
+                found[key] = found[key] + sums if key in found else sums
+        if found:
+            yield table(found)
+
+    return design.mapInPandas(partial, schema).repartition(*DAY).mapInPandas(total, schema)
 
 
 def tied_sums(risk: np.ndarray, tied: np.ndarray, deaths: np.ndarray, ties: str = "efron") -> list[np.ndarray]:
@@ -174,11 +194,10 @@ def _weighted_likelihood(design: DataFrame, betas: dict, means: dict, p: int, ti
     q = 1 + p + len(upper[0])
 
     def stratum(rows: pd.DataFrame) -> pd.DataFrame:
-        days, day = np.unique(-rows["__time"].to_numpy(np.int64), return_inverse=True)
-        sums = np.zeros((len(days), 2 * q + 2 + p))
-        sums[day, rows["i"]] = rows["v"]
+        rows = rows.sort_values("__time", ascending=False)
+        days, sums = rows["__time"].to_numpy(np.int64), np.stack(rows["sums"])
         sums[:, :q] = np.cumsum(sums[:, :q], axis=0)
-        days, sums = -days[sums[:, 2 * q] > 0], sums[sums[:, 2 * q] > 0]
+        days, sums = days[sums[:, 2 * q] > 0], sums[sums[:, 2 * q] > 0]
         risk, tied, (deaths, eta) = sums[:, :q], sums[:, q : 2 * q], sums[:, 2 * q : 2 * q + 2].T
         r, t = risk[:, 1 : p + 1], tied[:, 1 : p + 1]
         logs, *shares = tied_sums(risk[:, 0], tied[:, 0], deaths, ties)

@@ -283,3 +283,16 @@ def test_every_subgroup_model_matches_its_own_numpy_fit(spark, sf001):
             np.testing.assert_allclose([got[age, t]["coef"] for t in terms], beta, rtol=1e-4, atol=1e-6)
             compared += 1
     assert compared
+
+
+def test_tasks_pass_on_one_row_of_sums_per_day(spark):
+    """However many distinct rows a day has, one array leaves for it, equal to sums over its rows."""
+    rows = [(i % 3 + 1, int(i % 4 == 0), i / 50.0) for i in range(300)]
+    design = cx.compress_design(spark.createDataFrame(rows, "t int, e int, x double"), "t", "e", ["x"]).repartition(4)
+    got = {r["__time"]: r["sums"] for r in cx._day_sums(design, {0: np.array([0.3])}, {0: np.array([1.0])}, 1).collect()}
+    assert sorted(got) == [1, 2, 3]
+    for day, sums in got.items():
+        x, e = np.array([(x - 1.0, e) for t, e, x in rows if t == day]).T
+        r = np.exp(0.3 * x)
+        expected = [r.sum(), r @ x, r @ x**2, r @ e, r @ (x * e), r @ (x**2 * e), e.sum(), 0.3 * (x @ e), x @ e]
+        np.testing.assert_allclose(sums, expected, atol=1e-9)
