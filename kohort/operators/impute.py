@@ -80,47 +80,67 @@ def _chained_regressions(grams: dict[int, np.ndarray], columns: Sequence[int]) -
 
 
 class _Rows:
-    """The numeric columns of a batch behind a column of ones, and the replay of all regressions so far on them."""
+    """The numeric columns of a batch under a row of ones, one row of the array for each, and the replay of all regressions so far on them."""
 
     def __init__(self, names: Sequence[str], gaps: Sequence[str], min_value: float | None, sequential: bool):
         self.names, self.flags = list(names), [f"__obs_{c}" for c in gaps]
         self.at = [self.names.index(c) + 1 for c in gaps]
         self.min_value, self.sequential = min_value, sequential
 
-    def filled(self, pdf: pd.DataFrame, rounds: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, float]:
-        """Values after ``rounds``, where columns with gaps are missing, and the largest change in the last round."""
-        z = np.column_stack([np.ones(len(pdf)), pdf[self.names].to_numpy(float)])
-        missing = ~pdf[self.flags].to_numpy(bool)
+    def arrays(self, pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Values, and where columns with gaps are missing."""
+        z = np.vstack([np.ones(len(pdf)), pdf[self.names].to_numpy(float).T])
+        return z, np.ascontiguousarray(~pdf[self.flags].to_numpy(bool).T)
+
+    def packed(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One row of bytes per batch, so that later passes need not convert single values."""
+        for pdf in batches:
+            z, missing = self.arrays(pdf)
+            yield pd.DataFrame({"z": [z.tobytes()], "missing": [missing.tobytes()]})
+
+    def unpacked(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for pdf in batches:
+            for z, missing in zip(pdf["z"], pdf["missing"]):
+                yield np.frombuffer(z).reshape(len(self.names) + 1, -1).copy(), np.frombuffer(missing, bool).reshape(len(self.at), -1)
+
+    def filled(self, z: np.ndarray, missing: np.ndarray, rounds: list[list[np.ndarray]]) -> float:
+        """Bring ``z`` to its values after ``rounds``; returns the largest change in the last round."""
         before = z
         for fits in rounds:
             before = z.copy()
-            for at, gap, weights in zip(self.at, missing.T, fits):
-                predicted = (z if self.sequential else before)[gap] @ weights
-                z[gap, at] = predicted if self.min_value is None else np.maximum(predicted, self.min_value)
-        return z, missing, float(np.abs(z - before).max(initial=0.0))
+            for at, gap, weights in zip(self.at, missing, fits):
+                predicted = weights @ (z if self.sequential else before)
+                np.copyto(z[at], predicted if self.min_value is None else np.maximum(predicted, self.min_value), where=gap)
+        return float(np.abs(z - before).max(initial=0.0))
 
     def fill(self, z: np.ndarray, gap: np.ndarray, at: int, weights: np.ndarray) -> np.ndarray:
         """Fill column ``at`` where it is missing; returns which rows the floor changed."""
-        predicted = z[gap] @ weights
-        z[gap, at] = np.maximum(predicted, self.min_value)
-        low = np.zeros(len(z), bool)
-        low[gap] = predicted < self.min_value
-        return low
+        predicted = weights @ z
+        np.copyto(z[at], np.maximum(predicted, self.min_value), where=gap)
+        return gap & (predicted < self.min_value)
 
     def floored(self, z: np.ndarray, missing: np.ndarray, block: range, fits: list[np.ndarray]) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
         """Rows that meet a floor within ``block`` if its columns have the weights ``fits``, and their sums at each column's turn."""
-        trial, low, found = z.copy(), np.zeros(len(z), bool), []
+        trial, low, found = z.copy(), np.zeros(z.shape[1], bool), []
         for column, weights in zip(block, fits):
-            low |= self.fill(trial, missing[:, column], self.at[column], weights)
-        some, absent = z[low], missing[low]
+            low |= self.fill(trial, missing[column], self.at[column], weights)
+        some, absent = z[:, low], missing[:, low]
         for i, (column, weights) in enumerate(zip(block, fits)):
-            seen = some[~absent[:, column]]
-            found.append((-2 - i, seen.T @ seen))
-            self.fill(some, absent[:, column], self.at[column], weights)
+            seen = some[:, ~absent[column]]
+            found.append((-2 - i, seen @ seen.T))
+            self.fill(some, absent[column], self.at[column], weights)
         return low, found
 
 
-def _sums(df: DataFrame, rows: _Rows, rounds: list[list[np.ndarray]], block: range, first: list[np.ndarray]) -> tuple[dict[int, np.ndarray], float]:
+def _pattern_sums(z: np.ndarray, pattern: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Sums of products of the rows of each pattern."""
+    order = np.argsort(pattern, kind="stable")
+    z, pattern = z[:, order], pattern[order]
+    firsts = np.flatnonzero(np.diff(pattern, prepend=-1))
+    return [(int(pattern[a]), z[:, a:b] @ z[:, a:b].T) for a, b in zip(firsts, [*firsts[1:], len(pattern)])]
+
+
+def _sums(packed: DataFrame, rows: _Rows, rounds: list[list[np.ndarray]], block: range, first: list[np.ndarray]) -> tuple[dict[int, np.ndarray], float]:
     """Sums of products per pattern of missing values in ``block``, and the largest change in the last of ``rounds``.
 
     Rows that meet a floor within the block are summed apart, filled with the weights that a ``first`` pass gave.
@@ -130,19 +150,19 @@ def _sums(df: DataFrame, rows: _Rows, rounds: list[list[np.ndarray]], block: ran
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums, most = {}, 0.0
-        for pdf in batches:
-            z, missing, change = rows.filled(pdf, rounds)
-            most, part = max(most, change), missing[:, block.start : block.stop]
+        for z, missing in rows.unpacked(batches):
+            most, part = max(most, rows.filled(z, missing, rounds)), missing[block.start : block.stop]
             if rows.sequential:
-                pattern = part @ (1 << np.arange(len(block)))
-                low, found = rows.floored(z, missing, block, first) if first and rows.min_value is not None else (np.zeros(len(z), bool), [])
-                z, pattern = z[~low], pattern[~low]
-                found += [(int(p), z[pattern == p].T @ z[pattern == p]) for p in np.unique(pattern)]
+                pattern, found = (1 << np.arange(len(block))) @ part, []
+                if first and rows.min_value is not None:
+                    low, found = rows.floored(z, missing, block, first)
+                    z, pattern = z[:, ~low], pattern[~low]
+                found += _pattern_sums(z, pattern)
             else:
-                found = [(i, z[~part[:, i]].T @ z[~part[:, i]]) for i in range(len(block))]
+                found = [(i, z[:, ~gap] @ z[:, ~gap].T) for i, gap in enumerate(part)]
             for key, products in found:
-                sums[key] = sums.get(key, 0.0) + products[upper]
-        yield pd.DataFrame({"pattern": [-1, *sums], "sums": [np.array([most]), *sums.values()]})
+                sums[key] = sums[key] + products if key in sums else products
+        yield pd.DataFrame({"pattern": [-1, *sums], "sums": [np.array([most]), *(products[upper] for products in sums.values())]})
 
     def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = {}
@@ -152,7 +172,7 @@ def _sums(df: DataFrame, rows: _Rows, rounds: list[list[np.ndarray]], block: ran
         yield pd.DataFrame({"pattern": list(sums), "sums": list(sums.values())})
 
     schema = "pattern int, sums array<double>"
-    found = {r["pattern"]: np.array(r["sums"]) for r in df.mapInPandas(partial, schema).repartition("pattern").mapInPandas(total, schema).collect()}
+    found = {r["pattern"]: np.array(r["sums"]) for r in packed.mapInPandas(partial, schema).repartition("pattern").mapInPandas(total, schema).collect()}
     change, grams = found.pop(-1, np.zeros(1))[0], {}
     for pattern, values in found.items():
         half = np.zeros((len(rows.names) + 1,) * 2)
@@ -196,7 +216,7 @@ def iterative_impute(
     if gaps:
         work = work.checkpoint()
         rows = _Rows(list(dict.fromkeys([*cols, *extra_predictors])), gaps, min_value, sequential)
-        needed = work.select(*rows.names, *rows.flags)
+        packed = work.select(*rows.names, *rows.flags).mapInPandas(rows.packed, "z binary, missing binary").persist()
         threshold = tol * float(stats["__absmax"] or 0.0)
         size = BLOCK if sequential else len(gaps)
         rounds: list[list[np.ndarray]] = []
@@ -204,7 +224,7 @@ def iterative_impute(
             fits: list[np.ndarray] = []
             for start in range(0, len(gaps), size):
                 block = range(start, min(start + size, len(gaps)))
-                grams, change = _sums(needed, rows, [*rounds, fits] if fits else rounds, block, [])
+                grams, change = _sums(packed, rows, [*rounds, fits] if fits else rounds, block, [])
                 if rounds and not fits and change < threshold:
                     break
                 at = [rows.at[i] for i in block]
@@ -213,17 +233,19 @@ def iterative_impute(
                     continue
                 found = _chained_regressions(grams, at)
                 if min_value is not None and len(block) > 1:
-                    grams, _ = _sums(needed, rows, [*rounds, fits] if fits else rounds, block, found)
+                    grams, _ = _sums(packed, rows, [*rounds, fits] if fits else rounds, block, found)
                     found = _chained_regressions(grams, at)
                 fits += found
             if not fits:
                 break
             rounds.append(fits)
+        packed.unpersist()
 
         def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                z, _, _ = rows.filled(pdf, rounds)
-                yield pdf.assign(**{c: z[:, at] for c, at in zip(gaps, rows.at)})
+                z, missing = rows.arrays(pdf)
+                rows.filled(z, missing, rounds)
+                yield pdf.assign(**{c: z[at] for c, at in zip(gaps, rows.at)})
 
         work = work.mapInPandas(fill, work.schema).checkpoint().drop(*rows.flags)
     return work if decimals is None else work.withColumns({c: F.round(F.col(c), decimals) for c in gaps})
