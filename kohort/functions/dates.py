@@ -12,8 +12,10 @@ def ymd_date(col: str | Column) -> Column:
     NULL, the ``-1`` "none" sentinel and impossible dates (30 February, month 13)
     all become NULL instead of failing the job.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_date(c.cast("string"), "yyyyMMdd")
+    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    # nearly all values take the first branch or are -1: a date pattern is slower, most of all where it does not match
+    return F.when(F.length(text) == 8, dashed.try_cast("date")).when(text != "-1", F.try_to_date(text, "yyyyMMdd"))
 
 
 def is_bad_ymd(col: str | Column) -> Column:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 # A plain decimal number after the decimal comma has been read as a point:
-# optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# digits with an optional fraction, or a bare fraction; only zero may have a minus.
+DECIMAL_PATTERN = r"^([+]?([0-9]+([.][0-9]*)?|[.][0-9]+)|-(0+([.]0*)?|[.]0+))$"
 
 
 def trimmed(col: str | Column) -> Column:
     """Remove leading and trailing white space; case and inner spaces are kept."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def decimal_comma_value(col: str | Column) -> Column:
@@ -23,9 +25,8 @@ def decimal_comma_value(col: str | Column) -> Column:
     (``"-"``), NaN and negative values; surrounding white space is allowed.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = trimmed(F.regexp_replace(c, ",", "."))
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(value >= 0, value)
+    text = trimmed(F.translate(c, ",", "."))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def nan_to_null(col: str | Column) -> Column:

@@ -116,10 +116,14 @@ def build_cohort(spark: SparkSession, root: str) -> DataFrame:
 def build_cohort_with_labs(spark: SparkSession, root: str) -> DataFrame:
     """The cohort with admission labs, clipped to their central 95% and imputed."""
     t = Tables(spark, root)
-    c = _cohort_columns(cohort(t, with_labs=True))
-    labs = [x for x in c.columns if x.startswith("lab_")]
-    c = winsorize(c, clip_limits(c, labs))
-    return _impute(c, labs, max_iter=10)
+    return _imputed_labs(_cohort_columns(cohort(t, with_labs=True)))
+
+
+def _imputed_labs(df: DataFrame) -> DataFrame:
+    """Lab columns clipped to their central 95%, then imputed; ``df`` is written first, since each step reads it again."""
+    df = storage.written(df, "admission-labs")
+    labs = [c for c in df.columns if c.startswith("lab_")]
+    return _impute(winsorize(df, clip_limits(df, labs)), labs, max_iter=10)
 
 
 # ----------------------------------------------------------------------------- analysis frame
@@ -226,9 +230,8 @@ def subgroup_survival_study(spark: SparkSession, root: str) -> DataFrame:
 def cox_refine(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
     """Full model with labs, then one pruning pass: labs with p >= alpha are removed and the model refitted."""
     t = Tables(spark, root)
-    c = _cohort_columns(cohort(t, with_labs=True))
+    c = _imputed_labs(_cohort_columns(cohort(t, with_labs=True)))
     labs = [x for x in c.columns if x.startswith("lab_")]
-    c = _impute(winsorize(c, clip_limits(c, labs)), labs, max_iter=10)
     frame = survival_table(c).persist()
     frame, base = model_covariates(frame, ["vaccinated"])
     spread = frame.agg(*[(F.max(x) - F.min(x)).alias(x) for x in labs]).first()
@@ -346,9 +349,7 @@ def lab_value_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 1
 
 def iterative_impute(spark: SparkSession, root: str) -> DataFrame:
     """Admission lab panel of the index stays with gaps filled by chained Bayesian ridge regressions."""
-    panel = lab_panel_wide(spark, root)
-    labs = [c for c in panel.columns if c.startswith("lab_")]
-    return _impute(winsorize(panel, clip_limits(panel, labs)), labs, max_iter=10)
+    return _imputed_labs(lab_panel_wide(spark, root))
 
 
 # ----------------------------------------------------------------------------- episodes and staging
