@@ -86,6 +86,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 EMPTY_TEXT = "\u0000"
+FILE_CHARS = 1 << 25
 NUMERIC_TYPES = {"int", "bigint", "smallint", "tinyint", "double", "float"}
 
 
@@ -101,19 +102,30 @@ def export_table(df: DataFrame, path: str, sep: str = ",", quote_text: bool = Tr
 
     Lines are built by JVM expressions: text (and dates) in double quotes with
     inner quotes doubled, numbers bare, NULL as an empty unquoted field.  Each
-    task then puts the header in front of its own lines, so every output file
-    reads on its own, and :func:`read_exported` gives back the same values,
-    delimiters, quotes and line breaks inside text included.
+    task then cuts its lines into files of about ``FILE_CHARS`` and puts the header
+    in front of each, so every output file reads on its own.  A file with line breaks
+    inside text is read by one task, whose work is bounded by that size.
+    :func:`read_exported` gives back the same values, delimiters, quotes and line
+    breaks inside text included.
     """
     numeric = [(not quote_text) or (t in NUMERIC_TYPES or t.startswith("decimal")) for _, t in df.dtypes]
     line = F.concat_ws(sep, *[_text_field(c, n) for c, n in zip(df.columns, numeric)]).alias("value")
-    header = sep.join(df.columns)
-
-    def with_header(batches):
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
-
-    df.select(line).mapInPandas(with_header, "value string").write.mode("errorifexists").option("lineSep", "\n").text(path)
+    header, most = sep.join(df.columns), FILE_CHARS
+
+    def files(batches):
+        lines, size, first = [header], 0, True
+        for value in (value for batch in batches for value in batch["value"]):
+            lines.append(value)
+            size += len(value)
+            if size >= most:
+                yield pd.DataFrame({"value": ["\n".join(lines)]})
+                lines, size, first = [header], 0, False
+        if first or size:
+            yield pd.DataFrame({"value": ["\n".join(lines)]})
+
+    # each record is the whole text of one file
+    writer = df.select(line).mapInPandas(files, "value string").write.mode("errorifexists")
+    writer.option("lineSep", "\n").option("maxRecordsPerFile", 1).text(path)
 
 
 def read_exported(spark: SparkSession, path: str, schema: StructType, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:

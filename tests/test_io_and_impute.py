@@ -96,3 +96,26 @@ def test_one_pass_rounds_land_near_the_chained_result(spark):
     for col, spread in (("a", a.std()), ("b", b.std()), ("c", c.std())):
         diffs = [abs(getattr(seq[k], col) - getattr(one[k], col)) for k, *vals in rows if vals["abc".index(col)] is None]
         assert np.mean(diffs) < 0.1 * spread
+
+
+def test_export_cuts_long_tables_into_files_of_bounded_size(spark, monkeypatch):
+    """Each file has its own header, and line breaks inside text never part a row."""
+    monkeypatch.setattr(storage, "FILE_CHARS", 400)
+    df = spark.range(200, numPartitions=1).select("id", F.concat(F.lit("one\ntwo;"), F.col("id").cast("string")).alias("note"))
+    path = storage.new_output_path(spark, "bounded-files")
+    storage.export_table(df, path, ";")
+    sizes = [r["length"] for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) > 5 and max(sizes) < 500
+    assert sorted(map(tuple, storage.read_exported(spark, path, df.schema, ";").collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_labs_are_clipped_and_imputed_from_one_run_of_their_plan(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def value(i):
+        seen.add(1)
+        return None if i % 5 == 0 else float(i)
+
+    df = spark.range(100).select("id", F.udf(value, "double")("id").alias("lab_a"), (F.col("id") % 7).cast("double").alias("lab_b"))
+    out = study._imputed_labs(df)
+    assert out.filter("lab_a is null").count() == 0 and seen.value == 100
