@@ -12,10 +12,14 @@ def ymd_date(col: str | Column) -> Column:
     NULL, the ``-1`` "none" sentinel and impossible dates (30 February, month 13)
     all become NULL instead of failing the job.
     """
-    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    c = F.col(col) if isinstance(col, str) else col
+    month, day = F.call_function("div", c, F.lit(100)) % 100, c % 100
+    # days that every month has need no look at the calendar; a date pattern is slower than a cast, most of all where it does not match
+    usual = c.between(10000101, 99991231) & month.between(1, 12) & day.between(1, 28)
+    text = c.cast("string")
     dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    # nearly all values take the first branch or are -1: a date pattern is slower, most of all where it does not match
-    return F.when(F.length(text) == 8, dashed.try_cast("date")).when(text != "-1", F.try_to_date(text, "yyyyMMdd"))
+    plain = F.make_date(F.call_function("div", c, F.lit(10000)).cast("int"), month.cast("int"), day.cast("int"))
+    return F.when(usual, plain).when(c != -1, F.when(F.length(text) == 8, dashed.try_cast("date")).otherwise(F.try_to_date(text, "yyyyMMdd")))
 
 
 def is_bad_ymd(col: str | Column) -> Column:

@@ -112,22 +112,21 @@ def condition_groups_of(chronic_conditions: DataFrame, groups: DataFrame) -> Dat
     return chronic_conditions.select("patient_id", "condition_desc").join(g, "condition_desc").select("patient_id", "group_name").distinct()
 
 
-def comorbidity_flags(patients: DataFrame, chronic_conditions: DataFrame, groups: DataFrame, group_names: list[str] | None = None) -> DataFrame:
-    """One 0/1 column per condition group for every patient; no record means absent.
+def with_comorbidity_flags(df: DataFrame, chronic_conditions: DataFrame, groups: DataFrame, group_names: list[str] | None = None) -> DataFrame:
+    """Add one 0/1 column per condition group to rows with a ``patient_id``; no record means absent.
 
-    Pairs are reduced to distinct (patient, group) before the pivot, so the wide
-    aggregate sees at most one row per patient and group.
+    Tasks combine their records to one row per patient before anything is shuffled.
     """
     names = group_names or sorted({r.group_name for r in collect_lookup(groups.select("group_name"))})
-    pairs = condition_groups_of(chronic_conditions, groups)
-    wide = pairs.groupBy("patient_id").agg(*[F.max((F.col("group_name") == n).cast("int")).alias(n) for n in names])
-    return (
-        patients.select("patient_id")
-        .distinct()
-        .join(wide, "patient_id", "left")
-        .fillna(0, subset=names)
-        .select("patient_id", *[F.col(n).cast("int").alias(n) for n in names])
-    )
+    g = maybe_broadcast(groups.select("condition_desc", "group_name"))
+    records = chronic_conditions.select("patient_id", "condition_desc").join(g, "condition_desc")
+    wide = records.groupBy("patient_id").agg(*[F.max((F.col("group_name") == n).cast("int")).alias(n) for n in names])
+    return df.join(wide, "patient_id", "left").fillna(0, subset=names)
+
+
+def comorbidity_flags(patients: DataFrame, chronic_conditions: DataFrame, groups: DataFrame, group_names: list[str] | None = None) -> DataFrame:
+    """One 0/1 column per condition group for every patient; no record means absent."""
+    return with_comorbidity_flags(patients.select("patient_id").distinct(), chronic_conditions, groups, group_names)
 
 
 # ----------------------------------------------------------------------------- vaccine doses

@@ -51,20 +51,19 @@ def cohort(t: Tables, with_labs: bool = False, max_missing_pct: float = COVERAGE
     the table after each step is recorded in it under the step's name.
     """
     stages = {} if stages is None else stages
-    # the deduplicated extracts and the index stays feed several branches: keep them once
-    patients = t.patients.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    admissions = t.admissions.distinct()
-    conditions = t.chronic_conditions.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    stages["linked_stays"] = ep.typed_admissions(admissions).join(patients.select("patient_id"), "patient_id")
-    idx = lk.map_province(ep.index_stays(admissions, patients), t.hospitals).persist(StorageLevel.MEMORY_AND_DISK)
+    # dealt by patient, as the joins need it, before repeated rows are dropped
+    patients = t.patients.repartition("patient_id").distinct()
+    stages["linked_stays"] = ep.typed_admissions(t.admissions.distinct()).join(patients.select("patient_id"), "patient_id")
+    # repeated rows change no last stay, only the count of stays; two branches read the index stays: keep them once
+    idx = ep.index_stays(t.admissions, t.patients).drop("stays")
+    idx = lk.map_province(idx, t.hospitals).persist(StorageLevel.MEMORY_AND_DISK)
     stages["last_stay_per_patient"] = idx
-    coverage = qa.coverage_by_group(idx.select("patient_id", "center", "province"), conditions, "center", max_missing_pct)
+    coverage = qa.coverage_by_group(idx.select("patient_id", "center", "province"), t.chronic_conditions, "center", max_missing_pct)
     poorly_covered = maybe_broadcast(coverage.filter(F.col("dropped") == 1).select("center"))
     idx = idx.join(poorly_covered, "center", "left_anti")
     stages["hospitals_with_condition_records"] = idx
     idx = ep.with_patient_facts(idx, patients)
-    flags = lk.comorbidity_flags(patients, conditions, t.condition_groups)
-    idx = idx.join(flags, "patient_id", "left")
+    idx = lk.with_comorbidity_flags(idx, t.chronic_conditions, t.condition_groups)
     idx = lk.assign_wave(idx, t.waves)
     idx = ep.length_of_stay(ep.outcome_window(idx))
     stages["death_window"] = idx
@@ -130,20 +129,23 @@ def _imputed_labs(df: DataFrame) -> DataFrame:
 
 
 def survival_table(cohort_df: DataFrame, tail_pct: float = 99.5, tail_days: int = 30) -> DataFrame:
-    """Cohort to analysis table: waves 3 onwards, vaccinated flag, follow-up, upper tail trimmed."""
-    f = cohort_df.filter(~F.col("wave").isin(*PRE_VACCINE_WAVES) & (F.col("wave") != "Unknown")).persist()
+    """Cohort to analysis table: waves 3 onwards, vaccinated flag, follow-up, upper tail trimmed.
+
+    The rows before the trim are kept in memory, since the limit and the table both read them.
+    """
+    f = cohort_df.filter(~F.col("wave").isin(*PRE_VACCINE_WAVES) & (F.col("wave") != "Unknown"))
     f = f.drop(*[f"wave_{w}" for w in PRE_VACCINE_WAVES])
     died = F.col("hospital_outcome") == 1
     f = f.withColumn("vaccinated", (F.col("num_shots") > 0).cast("int"))
     f = f.withColumn("death_date", F.when(died, F.col("death_date"))).withColumn("delta_days_death", F.when(died, F.col("delta_days_death")))
     f = f.withColumn("followup_days", F.coalesce(F.col("delta_days_death"), F.col("inpatient_days") + tail_days))
-    kept, _ = trim_upper_tail(f, "followup_days", tail_pct)
+    kept, _ = trim_upper_tail(f.persist(), "followup_days", tail_pct)
     return kept
 
 
 def analysis_table(spark: SparkSession, root: str) -> DataFrame:
-    """The trimmed analysis table, kept in memory (and recomputable) for jobs that read it several times."""
-    return survival_table(build_cohort(spark, root)).persist()
+    """The trimmed analysis table, read from the rows that :func:`survival_table` keeps in memory (and can recompute)."""
+    return survival_table(build_cohort(spark, root))
 
 
 def prepare_survival_frame(spark: SparkSession, root: str) -> DataFrame:
