@@ -132,42 +132,31 @@ def comorbidity_flags(patients: DataFrame, chronic_conditions: DataFrame, groups
 # ----------------------------------------------------------------------------- vaccine doses
 
 
-def distinct_doses(vaccinations: DataFrame) -> DataFrame:
-    """Distinct (patient, dose date) pairs; a dose sent twice counts once."""
-    return vaccinations.select("patient_id", ymd_date("dose_date").alias("dose_date")).distinct()
+def with_prior_doses(stays: DataFrame, vaccinations: DataFrame, lag_days: int = 14, date_col: str = "admission_date") -> DataFrame:
+    """Add ``num_shots`` and ``last_dose``, the doses given more than ``lag_days`` before each stay, and ``dosed``, whether any is on record.
 
-
-def prior_doses(keys: DataFrame, doses: DataFrame, lag_days: int = 14, date_col: str = "admission_date") -> DataFrame:
-    """Doses given more than ``lag_days`` before each distinct (patient, date) key.
-
-    Keys and doses are reduced to distinct (patient, date) pairs first, so the
-    per-patient join is bounded by the calendar (days with a stay times days
-    with a dose), whatever the number of raw rows of one patient.  Returns
-    patient_id, the date, ``num_shots``, ``last_dose`` and ``dose_records``
-    (dose records of the patient at all, dated or not).
+    A dose sent twice counts once.  Each patient's doses become one list of days,
+    no longer than the calendar, so stays join one row each, on the patient alone.
     """
-    k = keys.select("patient_id", F.col(date_col).alias("__at")).distinct()
-    j = k.join(doses.withColumn("__rec", F.lit(1)), "patient_id", "left")
-    counted = F.col("dose_date").isNotNull() & F.col("__at").isNotNull() & (F.date_add("dose_date", lag_days) < F.col("__at"))
+    given = vaccinations.select("patient_id", ymd_date("dose_date").alias("__dose")).groupBy("patient_id").agg(F.collect_set("__dose").alias("__doses"))
+    # a stay without a date has no doses before it, nor any record
+    doses = F.when(F.col(date_col).isNotNull(), F.col("__doses"))
+    before = F.filter(doses, lambda day: F.date_add(day, lag_days) < F.col(date_col))
     return (
-        j.groupBy("patient_id", "__at")
-        .agg(
-            F.count(F.when(counted, 1)).alias("num_shots"),
-            F.max(F.when(counted, F.col("dose_date"))).alias("last_dose"),
-            F.count("__rec").alias("dose_records"),
-        )
-        .withColumnRenamed("__at", date_col)
+        stays.join(given, "patient_id", "left")
+        .withColumn("__before", before)
+        .withColumns({
+            "num_shots": F.coalesce(F.array_size("__before"), F.lit(0)).cast("long"),
+            "last_dose": F.array_max("__before"),
+            "dosed": doses.isNotNull(),
+        })
+        .drop("__doses", "__before")
     )
 
 
 def count_prior_doses(stays: DataFrame, vaccinations: DataFrame, lag_days: int = 14) -> DataFrame:
     """Per stay: doses more than ``lag_days`` before admission and a vaccinated flag."""
-    counts = prior_doses(stays, distinct_doses(vaccinations), lag_days)
-    return (
-        stays.join(counts.drop("dose_records"), ["patient_id", "admission_date"], "left")
-        .withColumn("num_shots", F.coalesce(F.col("num_shots"), F.lit(0)).cast("long"))
-        .withColumn("vaccinated", (F.col("num_shots") > 0).cast("int"))
-    )
+    return with_prior_doses(stays, vaccinations, lag_days).drop("dosed").withColumn("vaccinated", (F.col("num_shots") > 0).cast("int"))
 
 
 def protection_status(
@@ -183,21 +172,13 @@ def protection_status(
     counted doses, the last within ``recent_days`` of admission.  Incomplete:
     fewer counted doses (but some), the last more than ``recent_days`` before.
     """
-    doses = distinct_doses(vaccinations)
-    counts = prior_doses(index, doses, lag_days)
     gap = F.datediff(F.col("admission_date"), F.col("last_dose"))
     status = (
-        F.when(F.coalesce(F.col("dose_records"), F.lit(0)) == 0, "Unprotected")
+        F.when(~F.col("dosed"), "Unprotected")
         .when((F.col("num_shots") >= min_doses) & (gap <= recent_days), "Protected")
         .when((F.col("num_shots") >= 1) & (F.col("num_shots") < min_doses) & (gap > recent_days), "Incomplete")
     )
-    return (
-        index.join(counts, ["patient_id", "admission_date"], "left")
-        .withColumn("num_shots", F.coalesce(F.col("num_shots"), F.lit(0)).cast("long"))
-        .withColumn("status", status)
-        .filter(F.col("status").isNotNull())
-        .drop("dose_records")
-    )
+    return with_prior_doses(index, vaccinations, lag_days).withColumn("status", status).filter(F.col("status").isNotNull()).drop("dosed")
 
 
 # ----------------------------------------------------------------------------- linkage audit

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+
 from kohort.functions.dates import ymd_date
+from kohort.operators import linkage as lk
 from kohort.plans import study
 from kohort.sources.extracts import Tables
 
@@ -30,3 +32,19 @@ def test_cohort_neither_drops_repeats_of_whole_records_nor_keeps_them(spark, sf0
     """Stays and conditions are reduced per patient, so no table of distinct whole records is made or kept."""
     plan = study.cohort_table(Tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "onset_date" not in plan and "center_code" not in plan
+
+
+def test_stays_meet_one_row_of_doses_per_patient(spark):
+    """Doses repeated and on many days: stays join on the patient alone, and each keeps one row."""
+    stays = spark.createDataFrame([("a", dt.date(2021, 6, 1)), ("a", dt.date(2021, 1, 20)), ("b", dt.date(2021, 6, 1)), ("a", None), (None, dt.date(2021, 6, 1))], "patient_id string, admission_date date")
+    doses = spark.createDataFrame([("a", 20210101), ("a", 20210101), ("a", 20210105), ("a", 20210518), ("b", None), (None, 20210101)], "patient_id string, dose_date int")
+    out = lk.with_prior_doses(stays, doses)
+    got = {(r.patient_id, r.admission_date): (r.num_shots, r.last_dose, r.dosed) for r in out.collect()}
+    assert got == {
+        ("a", dt.date(2021, 6, 1)): (2, dt.date(2021, 1, 5), True),
+        ("a", dt.date(2021, 1, 20)): (2, dt.date(2021, 1, 5), True),
+        ("b", dt.date(2021, 6, 1)): (0, None, True),
+        ("a", None): (0, None, False),
+        (None, dt.date(2021, 6, 1)): (0, None, False),
+    }
+    assert _plan(out).count("Join") == 1
