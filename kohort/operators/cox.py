@@ -22,13 +22,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from kohort.functions.distributions import chi2_sf, normal_two_sided
 
 Z95 = 1.959964
 LAST_DEATHS = 32
 SLICE_CELLS = 1 << 22
+DAY_PARTS = 8
 DAY = ["__model", "__stratum", "__time"]
 
 
@@ -93,39 +94,61 @@ def compress_design(
     return d.groupBy(*keys).agg(F.sum(F.col(count) if count else F.lit(1)).cast("double").alias("__w"))
 
 
+def packed_design(design: DataFrame, p: int) -> DataFrame:
+    """The rows of a compressed design in blocks, each of one (model, stratum, day), for many passes over them.
+
+    A block is a matrix of weight, event and ``p`` covariates in the smallest type that
+    holds its values exactly.  The blocks of a day lie in at most ``DAY_PARTS``
+    partitions, so the number of daily sums does not grow with the rows.
+    """
+    values = ["__w", "__event", *[f"__x{j}" for j in range(p)]]
+    schema = StructType([*[design.schema[c] for c in DAY], StructField("part", IntegerType()), StructField("kind", StringType()), StructField("block", BinaryType())])
+
+    def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = 0
+        for rows in frames:
+            if rows.empty:
+                continue
+            cells = rows[values].to_numpy(float)
+            firsts = np.flatnonzero(np.diff(rows.groupby(DAY, sort=False).ngroup(), prepend=-1))
+            kind = next(k for k in ("i1", "i2", "f8") if k == "f8" or (np.abs(cells).max() < 1 << 8 * int(k[1]) - 1 and (cells == np.rint(cells)).all()))
+            part = (part + 1) % DAY_PARTS
+            packed = [own.tobytes() for own in np.split(cells.astype(kind), firsts[1:])]
+            yield rows[DAY].iloc[firsts].assign(part=part, kind=kind, block=packed)
+
+    return design.sortWithinPartitions(*DAY).mapInPandas(blocks, schema).repartition(*DAY, "part")
+
+
 def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
-    """Moments of every (model, stratum, day) at the given coefficients, one array ``sums`` for each.
+    """Moments of every (model, stratum, day) of a design, packed or not, at the given coefficients, one array ``sums`` for each.
 
     In order: sums of ``w * exp(eta)`` times 1, x and the upper triangle of
     ``x x'`` over all rows, the same over deaths, then the deaths, their ``eta``
-    and their x.  The rows of a day meet in matrix products, and tasks pass on sums
+    and their x.  The rows of a block meet in matrix products, and tasks pass on sums
     of days, so what is shuffled depends on the calendar and not on the rows.
     """
+    packed = design if "block" in design.columns else packed_design(design, p)
     upper = np.triu_indices(p + 1)
-    schema = StructType([*[design.schema[c] for c in DAY], StructField("sums", ArrayType(DoubleType()))])
+    schema = StructType([*[packed.schema[c] for c in DAY], StructField("sums", ArrayType(DoubleType()))])
 
     def table(sums: dict) -> pd.DataFrame:
         return pd.DataFrame(list(sums), columns=DAY).assign(sums=list(sums.values()))
 
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = {}
-        for rows in frames:
-            if rows.empty:
-                continue
-            code, kinds = pd.factorize(rows["__model"])
-            x = rows[[f"__x{j}" for j in range(p)]].to_numpy(float) - np.stack([means[k] for k in kinds])[code]
-            eta = (x * np.stack([betas[k] for k in kinds])[code]).sum(1)
-            w = rows["__w"].to_numpy(float)
-            dead = w * rows["__event"].to_numpy(float)
-            x, risk = np.column_stack([np.ones(len(x)), x]), np.exp(eta)
-            day = rows.groupby(DAY, sort=False).ngroup().to_numpy()
-            order = np.argsort(day, kind="stable")
-            firsts = np.flatnonzero(np.diff(day[order], prepend=-1))
-            for key, own in zip(rows[DAY].iloc[order[firsts]].itertuples(index=False, name=None), np.split(order, firsts[1:])):
-                died = own[dead[own] > 0]
-                every, tied = ((x[at].T * (n[at] * risk[at])) @ x[at] for at, n in ((own, w), (died, dead)))
-                sums = np.concatenate([every[upper], tied[upper], [dead[died].sum(), dead[died] @ eta[died]], dead[died] @ x[died, 1:]])
-                found[key] = found[key] + sums if key in found else sums
+        for *key, kind, block in (row for rows in frames for row in rows.itertuples(index=False, name=None)):
+            key = tuple(key)
+            cells = np.frombuffer(block, kind).reshape(-1, p + 2).astype(float)
+            w, died = cells[:, 0].copy(), cells[:, 1] > 0
+            x = cells[:, 1:]
+            x[:, 0] = 1.0
+            x[:, 1:] -= means[key[0]]
+            eta = x[:, 1:] @ betas[key[0]]
+            risk = w * np.exp(eta)
+            every, last, dead = (x.T * risk) @ x, x[died], w[died]
+            tied = (last.T * risk[died]) @ last
+            sums = np.concatenate([every[upper], tied[upper], [dead.sum(), dead @ eta[died]], dead @ last[:, 1:]])
+            found[key] = found[key] + sums if key in found else sums
             if len(found) * len(sums) > SLICE_CELLS:
                 yield table(found)
                 found = {}
@@ -134,14 +157,13 @@ def _day_sums(design: DataFrame, betas: dict, means: dict, p: int) -> DataFrame:
 
     def total(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = {}
-        for rows in frames:
-            for *key, sums in rows.itertuples(index=False, name=None):
-                key = tuple(key)
-                found[key] = found[key] + sums if key in found else sums
+        for *key, sums in (row for rows in frames for row in rows.itertuples(index=False, name=None)):
+            key = tuple(key)
+            found[key] = found[key] + sums if key in found else sums
         if found:
             yield table(found)
 
-    return design.mapInPandas(partial, schema).repartition(*DAY).mapInPandas(total, schema)
+    return packed.select(*DAY, "kind", "block").mapInPandas(partial, schema).repartition(*DAY).mapInPandas(total, schema)
 
 
 def tied_sums(risk: np.ndarray, tied: np.ndarray, deaths: np.ndarray, ties: str = "efron") -> list[np.ndarray]:
@@ -240,7 +262,8 @@ def fit_cox(
     terms of each model; the others keep coefficient 0, as if they were not in it.
     """
     p = len(terms)
-    design = design.sortWithinPartitions(*DAY).persist()
+    design = design.persist()
+    packed = packed_design(design, p).persist()
     try:
         base = design.groupBy("__model").agg(
             F.sum("__w").alias("n"),
@@ -259,7 +282,7 @@ def fit_cox(
             out[used[k]] = np.linalg.solve(info[np.ix_(used[k], used[k])], score[used[k]])
             return out
 
-        evaluate = lambda bs: _likelihood(design, bs, means, p, ties)
+        evaluate = lambda bs: _likelihood(packed, bs, means, p, ties)
         state = evaluate(betas)
         start = dict(state)
         iters = {k: 0 for k in betas}
@@ -322,6 +345,7 @@ def fit_cox(
             )
         return models
     finally:
+        packed.unpersist()
         design.unpersist()
 
 

@@ -210,9 +210,10 @@ def subgroup_results(frame: DataFrame, alpha: float = 0.05, horizon: int = 90) -
     time, died, group = "followup_days", "hospital_outcome", "min_age"
     f, terms = model_covariates(eligibility_membership(frame, ELIGIBILITY_GROUPS), ["vaccinated"])
     f = f.select(group, time, died, "vaccinated", *[c for c in terms if c != "vaccinated"]).persist()
-    full = cx.cox(f, time, died, terms, model=group)
+    design = cx.compress_design(f, time, died, terms, model=group).persist()
+    full = cx.fit_cox(design, terms)
     kept = {k: [t for t, p in zip(terms, cx.normal_two_sided(m.coef / m.se)) if p < alpha or not t.startswith("pmhx_")] for k, m in full.items()}
-    refined = cx.cox(f, time, died, terms, model=group, active_terms=kept)
+    refined = cx.fit_cox(design, terms, active_terms=kept)
     values = ["coef", "hr", "p_value", "lower", "upper", "effect"]
     short = cx.hazard_ratio_report(f.sparkSession, refined).select("model", "term", *[F.col(c).alias(f"refined_{c}") for c in values])
     report = cx.hazard_ratio_report(f.sparkSession, full).join(short, ["model", "term"], "left").withColumn(group, F.col("model").cast("int")).drop("model")

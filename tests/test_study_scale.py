@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
+from pyspark.sql import functions as F
 
 from kohort.functions.dates import ymd_date
+from kohort.operators import cox as cx
 from kohort.operators import linkage as lk
 from kohort.plans import study
 from kohort.sources.extracts import Tables
@@ -48,3 +51,13 @@ def test_stays_meet_one_row_of_doses_per_patient(spark):
         (None, dt.date(2021, 6, 1)): (0, None, False),
     }
     assert _plan(out).count("Join") == 1
+
+
+def test_blocks_of_a_day_lie_in_few_partitions(spark):
+    """Rows of one day from 40 tasks: their sums leave at most ``DAY_PARTS`` tasks, and whole numbers take one byte each."""
+    rows = spark.range(4000).select((F.col("id") % 2 + 1).cast("int").alias("t"), F.lit(1).alias("e"), (F.col("id") % 90).alias("x"), (F.col("id") % 7).alias("y"))
+    packed = cx.packed_design(cx.compress_design(rows, "t", "e", ["x", "y"]).repartition(40), 2)
+    tasks = packed.withColumn("task", F.spark_partition_id()).groupBy("__time").agg(F.countDistinct("task").alias("n")).collect()
+    assert len(tasks) == 2 and all(r.n <= cx.DAY_PARTS for r in tasks)
+    cells = np.concatenate([np.frombuffer(r.block, r.kind).reshape(-1, 4) for r in packed.collect()])
+    assert set(packed.select("kind").distinct().toPandas()["kind"]) == {"i1"} and cells[:, 0].sum() == 4000
