@@ -9,7 +9,7 @@ from kohort.functions.dates import ymd_date
 from kohort.operators import cox as cx
 from kohort.operators import linkage as lk
 from kohort.plans import study
-from kohort.sources.extracts import Tables
+from kohort.sources.extracts import SCHEMAS, Tables
 
 
 def _plan(df) -> str:
@@ -31,9 +31,12 @@ def test_usual_days_are_dates_without_text(spark):
     assert "make_date" in _plan(df)
 
 
-def test_cohort_neither_drops_repeats_of_whole_records_nor_keeps_them(spark, sf001):
+def test_cohort_neither_drops_repeats_of_whole_records_nor_keeps_them(spark, tmp_path):
     """Stays and conditions are reduced per patient, so no table of distinct whole records is made or kept."""
-    plan = study.cohort_table(Tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    for name, schema in SCHEMAS.items():
+        rows = [("Asthma", "pmhx_asthma")] if name == "condition_groups" else []
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    plan = study.cohort_table(Tables(spark, str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
     assert "onset_date" not in plan and "center_code" not in plan
 
 
